@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import abs_quantity, coerce_price as coerce, is_negative, standardize_date as std_date
 from tillroll.operators import clean as ops
-from tillroll.plans.inputs import basic_sales, batch_sales, checked_sales, raw_sales
+from tillroll.plans.inputs import (
+    BASIC_SALES_SQL,
+    BATCH_SALES_SQL,
+    CHECKED_SALES_SQL,
+    basic_sales,
+    batch_sales,
+    checked_sales,
+    raw_sales,
+    sql_price,
+    sql_standard_date,
+)
 from tillroll.schemas import CLEAN_COLUMNS, SALES_COLUMNS, UNKNOWN_CUSTOMER
 
 
@@ -81,3 +91,64 @@ def clean_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_checked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records cleaned with the default preset (15 columns)."""
     return checked_sales(spark, base_dir, keep=()).select(*CLEAN_COLUMNS)
+
+
+# --- DuckDB SQL over the stored tables stating what each job returns.
+
+_SALES_COLS = ", ".join(SALES_COLUMNS)
+_CLEAN_COLS = ", ".join(CLEAN_COLUMNS)
+
+FLATTEN_PRODUCT_SQL = """
+SELECT transaction_id, customer_id, product.id AS product_id, product.name AS product_name,
+       product.category AS category, product.price AS price, quantity, date, region
+FROM txn_raw
+"""
+
+STANDARDIZE_DATE_SQL = f"""
+SELECT date, {sql_standard_date("date")} AS date_std
+FROM (SELECT DISTINCT date FROM txn_raw WHERE date IS NOT NULL) d
+"""
+
+COERCE_PRICE_SQL = f"""
+SELECT price_text, {sql_price("price_text")} AS price
+FROM (SELECT DISTINCT product.price AS price_text FROM txn_raw WHERE product.price IS NOT NULL) p
+"""
+
+NORMALIZE_QUANTITY_SQL = """
+SELECT raw_quantity,
+       CASE WHEN raw_quantity = -2147483648 THEN NULL ELSE abs(raw_quantity::BIGINT)::INTEGER END AS quantity,
+       coalesce(raw_quantity < 0, false) AS had_negative_quantity
+FROM (SELECT DISTINCT quantity AS raw_quantity FROM txn_raw) q
+"""
+
+FILL_CUSTOMER_SENTINEL_SQL = """
+SELECT transaction_id, coalesce(customer_id, 'Unknown') AS customer_id, customer_id IS NULL AS has_missing_customer
+FROM txn_raw
+"""
+
+FLAG_DATE_REFORMATTED_SQL = f"""
+SELECT date, date_std, coalesce(date <> strftime(date_std, '%Y-%m-%d'), true) AS had_date_format_issue
+FROM (SELECT date, {sql_standard_date("date")} AS date_std FROM (SELECT DISTINCT date FROM txn_raw) d) s
+"""
+
+_SQL_TEXT_LIMITS = [
+    ("transaction_id", 50),
+    ("customer_id", 50),
+    ("product_id", 30),
+    ("product_name", 150),
+    ("category", 100),
+    ("date", 100),
+    ("region", 100),
+]
+
+CONFORM_SALES_TYPES_SQL = (
+    "SELECT transaction_id, reasons FROM (SELECT transaction_id, list_filter(["
+    + ", ".join(f"CASE WHEN length({c}) > {n} THEN '{c}' END" for c, n in _SQL_TEXT_LIMITS)
+    + ", CASE WHEN price IS NOT NULL AND try_cast(price AS DECIMAL(10,2)) IS NULL THEN 'price' END"
+    + ", CASE WHEN total_value IS NOT NULL AND try_cast(total_value AS DECIMAL(12,2)) IS NULL THEN 'total_value' END"
+    + f"], lambda x: x IS NOT NULL) AS reasons FROM ({CHECKED_SALES_SQL}) c) r WHERE len(reasons) > 0"
+)
+
+CLEAN_BASIC_SQL = f"SELECT {_SALES_COLS} FROM ({BASIC_SALES_SQL}) c"
+CLEAN_BATCH_SQL = f"SELECT {_CLEAN_COLS} FROM ({BATCH_SALES_SQL}) c"
+CLEAN_CHECKED_SQL = f"SELECT {_CLEAN_COLS} FROM ({CHECKED_SALES_SQL}) c"

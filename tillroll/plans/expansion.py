@@ -89,3 +89,36 @@ def expand_dataset_rounds(spark: SparkSession, base_dir: str, rounds: int = 3, n
 
     shared_dir(spark)
     return expand_rounds(sample_records(spark, base_dir), rounds, num_records, seed)
+
+
+# --- DuckDB SQL over the stored tables stating what each job returns.
+SAMPLE_PRODUCT_CATALOG_SQL = """
+SELECT * FROM (SELECT DISTINCT product.id AS id, product.name AS name, product.category AS category,
+                      product.price AS price, 'sample' AS origin
+               FROM txn_sample WHERE product IS NOT NULL) s
+UNION ALL
+SELECT * FROM (VALUES
+  ('P04', 'Keyboard', 'Accessories', '49.99', 'extra'),
+  ('P05', 'Headphones', 'Audio', '129.99', 'extra'),
+  ('P06', 'Smartphone', 'Electronics', '799.99', 'extra'),
+  ('P07', 'Tablet', 'Electronics', '499.99', 'extra'),
+  ('P08', 'USB Drive', 'Storage', '15.99', 'extra'),
+  ('P09', 'External HDD', 'Storage', '89.99', 'extra'),
+  ('P10', 'Camera', 'Electronics', '349.99', 'extra'),
+  ('P11', 'Printer', 'Office', '199.99', 'extra'),
+  ('P12', 'Speaker', 'Audio', '79.99', 'extra'),
+  ('P13', 'Router', 'Networking', '59.99', 'extra')) e(id, name, category, price, origin)
+"""
+
+SAMPLE_REGIONS_SQL = """
+SELECT DISTINCT region FROM txn_sample WHERE region IS NOT NULL AND region <> ''
+UNION ALL
+SELECT region FROM (VALUES ('North'), ('South'), ('East'), ('West')) f(region)
+WHERE NOT EXISTS (SELECT 1 FROM txn_sample WHERE region IS NOT NULL AND region <> '')
+"""
+
+SAMPLE_NEXT_ID_SQL = """
+SELECT next_id, 'T' || lpad(next_id::VARCHAR, CAST(greatest(3, length(next_id::VARCHAR)) AS INTEGER), '0') AS next_label
+FROM (SELECT coalesce(max(try_cast(substr(transaction_id, 2) AS DECIMAL(38,0))) + 1, 1)::BIGINT AS next_id
+      FROM txn_sample WHERE regexp_full_match(transaction_id, 'T[0-9]+')) t
+"""

@@ -47,3 +47,100 @@ def basic_sales(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
 def batch_sales(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
     """``txn_raw`` cleaned the way the batch load does."""
     return clean(raw_sales(spark, base_dir), BATCH, keep=keep)
+
+
+# --- DuckDB SQL stating the cleaned tables, used by tests as a second opinion.
+# Each standard-date pattern as (DuckDB format, shape the whole text must have).
+SQL_DATE_PATTERNS = [
+    ("%Y-%m-%d", r"^\d{4}-\d{1,2}-\d{1,2}$"),
+    ("%m/%d/%Y", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("%d/%m/%Y", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    ("%Y %m %d", r"^\d{4} \d{1,2} \d{1,2}$"),
+    ("%Y/%m/%d", r"^\d{4}/\d{1,2}/\d{1,2}$"),
+    ("%m-%d-%Y", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("%d-%m-%Y", r"^\d{1,2}-\d{1,2}-\d{4}$"),
+    ("%Y%m%d", r"^\d{8}$"),
+    ("%B %d, %Y", r"^[A-Za-z]+ \d{1,2}, \d{4}$"),
+    ("%b %d, %Y", r"^[A-Za-z]+ \d{1,2}, \d{4}$"),
+    ("%d %B %Y", r"^\d{1,2} [A-Za-z]+ \d{4}$"),
+    ("%d %b %Y", r"^\d{1,2} [A-Za-z]+ \d{4}$"),
+]
+
+
+def sql_trim(e: str) -> str:
+    return rf"regexp_replace({e}, '^\s+|\s+$', '', 'g')"
+
+
+def sql_strip_time(e: str) -> str:
+    return rf"regexp_replace({e}, '[T ]\d{{1,2}}:\d{{2}}.*$', '')"
+
+
+def sql_repair(e: str) -> str:
+    joined = rf"regexp_replace({e}, '(\d{{2}})\s+(\d{{2}})([-/\s])', '\1\2\3', 'g')"
+    return rf"regexp_replace({joined}, '\s+', '-', 'g')"
+
+
+def sql_parse(e: str) -> str:
+    tries = [
+        f"CASE WHEN regexp_matches({e}, '{shape}') THEN try_strptime({e}, '{fmt}')::DATE END"
+        for fmt, shape in SQL_DATE_PATTERNS
+    ]
+    return "coalesce(" + ", ".join(tries) + ")"
+
+
+def sql_standard_date(e: str) -> str:
+    """DuckDB expression of the standard date of date text ``e``."""
+    t = sql_trim(e)
+    return f"coalesce({sql_parse(sql_strip_time(t))}, {sql_parse(sql_strip_time(sql_repair(t)))})"
+
+
+def sql_price(e: str) -> str:
+    """DuckDB expression of the coerced price of price text ``e``."""
+    t = sql_trim(e)
+    return (
+        rf"CASE WHEN regexp_matches({t}, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$') "
+        f"THEN try_cast({t} AS DECIMAL(18,6)) END"
+    )
+
+
+# Row-level cleaned columns of txn_raw before presets apply.
+_SQL_PREPARED = f"""
+SELECT transaction_id, customer_id, product, quantity AS raw_quantity, date, region, src_file, ingested_at,
+       product.id AS product_id, product.name AS product_name, product.category AS category,
+       {sql_price("product.price")} AS price,
+       CASE WHEN quantity = -2147483648 THEN NULL ELSE abs(quantity::BIGINT)::INTEGER END AS quantity,
+       {sql_standard_date("date")} AS date_std,
+       coalesce(quantity < 0, false) AS had_negative_quantity
+FROM txn_raw
+"""
+
+
+def _sql_clean(customer: str, missing: str, total_quantity: str, date_flag: str, extra: str = "") -> str:
+    return f"""
+SELECT transaction_id, {customer} AS customer_id, product_id, product_name, category, price, quantity, date,
+       date_std, region, total_value, {missing} AS has_missing_customer, had_negative_quantity,
+       {date_flag} AS had_date_format_issue,
+       coalesce(quantity > 1000, false) OR coalesce(price < 0.01, false) OR coalesce(total_value > 100000, false)
+         AS has_suspicious_values,
+       src_file, ingested_at{extra}
+FROM (SELECT *, CAST({total_quantity} * price AS DECIMAL(29,6)) AS total_value FROM ({_SQL_PREPARED}) p) q
+"""
+
+
+_SQL_REFORMATTED = "coalesce(date <> strftime(date_std, '%Y-%m-%d'), true)"
+
+# txn_raw cleaned with the default (checked) preset, plus src_file and ingested_at.
+CHECKED_SALES_SQL = _sql_clean("coalesce(customer_id, 'Unknown')", "customer_id IS NULL", "quantity", _SQL_REFORMATTED)
+
+# txn_raw cleaned the way the basic load does (customers stay null).
+BASIC_SALES_SQL = _sql_clean("customer_id", "customer_id IS NULL", "quantity", _SQL_REFORMATTED)
+
+# txn_raw cleaned the way the batch load does: GUEST first, signed totals and
+# the input-wide date flag.
+BATCH_SALES_SQL = _sql_clean(
+    "coalesce(customer_id, 'GUEST')",
+    "false",
+    "raw_quantity",
+    f"""CASE WHEN (SELECT bool_or(date IS NOT NULL AND {sql_standard_date("date")} IS NULL) FROM txn_raw)
+         THEN date IS NOT NULL AND date_std IS NULL ELSE {_SQL_REFORMATTED} END""",
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports as ops
-from tillroll.plans.inputs import batch_sales, checked_sales, product_catalog, raw_sales
+from tillroll.plans.inputs import BATCH_SALES_SQL, CHECKED_SALES_SQL, batch_sales, checked_sales, product_catalog, raw_sales
 
 
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,3 +65,80 @@ def approx_distinct_customers_by_region(spark: SparkSession, base_dir: str) -> D
 def approx_sale_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and upper quantiles of sale totals per region."""
     return ops.approx_sale_value_quantiles(checked_sales(spark, base_dir, keep=()))
+
+
+# --- DuckDB SQL over the stored tables stating what each job returns.
+_ROW_TOTAL = "try_cast(total_value AS DECIMAL(12,2))"
+
+ENRICH_FACT_WITH_PRODUCTS_SQL = f"""
+SELECT c.transaction_id, c.product_id, p.product_name, p.category, p.price AS list_price, c.quantity, c.date_std,
+       c.region, {_ROW_TOTAL} AS total_value
+FROM ({CHECKED_SALES_SQL}) c JOIN product_catalog p ON c.product_id = p.product_id
+"""
+
+SALES_BY_REGION_SQL = f"""
+SELECT region, sum({_ROW_TOTAL})::DECIMAL(22,2) AS total_sales FROM ({CHECKED_SALES_SQL}) c
+GROUP BY region ORDER BY total_sales DESC NULLS LAST, region NULLS LAST
+"""
+
+SALES_BY_REGION_POSITIVE_SQL = f"""
+SELECT region, sum(t)::DECIMAL(22,2) AS total_sales
+FROM (SELECT region, {_ROW_TOTAL} AS t FROM ({BATCH_SALES_SQL}) c) x WHERE t > 0
+GROUP BY region ORDER BY total_sales DESC NULLS LAST, region NULLS LAST
+"""
+
+
+def _sql_top(enriched: str, n: int = 5) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY total_sales DESC NULLS LAST, product_id)::INTEGER AS rank,
+       product_id, product_name, total_sales
+FROM (SELECT product_id, product_name, sum(total_value)::DECIMAL(22,2) AS total_sales FROM ({enriched}) e
+      GROUP BY product_id, product_name) g
+ORDER BY total_sales DESC NULLS LAST, product_id LIMIT {n}
+"""
+
+
+TOP_PRODUCTS_SQL = _sql_top(ENRICH_FACT_WITH_PRODUCTS_SQL)
+
+
+def _sql_monthly(clean_sql: str) -> str:
+    return f"""
+SELECT strftime(date_std, '%Y-%m') AS month, sum({_ROW_TOTAL})::DECIMAL(22,2) AS monthly_sales
+FROM ({clean_sql}) c WHERE date_std IS NOT NULL GROUP BY month ORDER BY month
+"""
+
+
+MONTHLY_SALES_SQL = _sql_monthly(CHECKED_SALES_SQL)
+
+_BATCH_ENRICHED_SQL = ENRICH_FACT_WITH_PRODUCTS_SQL.replace(CHECKED_SALES_SQL, BATCH_SALES_SQL)
+
+RUN_REPORTS_SQL = f"""
+SELECT report, item, label, amount FROM (
+  SELECT 1 AS r, 'sales_by_region_positive' AS report, region AS item, NULL::VARCHAR AS label, total_sales AS amount
+    FROM ({SALES_BY_REGION_POSITIVE_SQL}) a
+  UNION ALL
+  SELECT 2, 'top_products', product_id, product_name, total_sales FROM ({_sql_top(_BATCH_ENRICHED_SQL)}) b
+  UNION ALL
+  SELECT 3, 'monthly_sales', month, NULL, monthly_sales FROM ({_sql_monthly(BATCH_SALES_SQL)}) m
+) u ORDER BY r, CASE WHEN r = 3 THEN item END, amount DESC NULLS LAST, item NULLS LAST
+"""
+
+SALES_BY_REGION_MONTH_SQL = f"""
+SELECT region, strftime(date_std, '%Y-%m') AS month, sum({_ROW_TOTAL})::DECIMAL(22,2) AS total_sales
+FROM ({CHECKED_SALES_SQL}) c WHERE date_std IS NOT NULL GROUP BY region, month
+"""
+
+CATEGORY_SALES_SQL = f"""
+SELECT category, sum(total_value)::DECIMAL(22,2) AS total_sales, sum(quantity)::BIGINT AS units,
+       count(*) AS n_sales
+FROM ({ENRICH_FACT_WITH_PRODUCTS_SQL}) e GROUP BY category
+"""
+
+TOP_PRODUCTS_BY_REGION_SQL = f"""
+SELECT region, rank, product_id, product_name, total_sales FROM (
+  SELECT region, product_id, product_name, total_sales,
+         row_number() OVER (PARTITION BY region ORDER BY total_sales DESC NULLS LAST, product_id)::INTEGER AS rank
+  FROM (SELECT region, product_id, product_name, sum(total_value)::DECIMAL(22,2) AS total_sales
+        FROM ({ENRICH_FACT_WITH_PRODUCTS_SQL}) e GROUP BY region, product_id, product_name) g) r
+WHERE rank <= 5
+"""
