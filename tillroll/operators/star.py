@@ -32,7 +32,7 @@ def dim_customers_unknown(records: DataFrame, sentinel: str = UNKNOWN_CUSTOMER)
     return records.select(F.coalesce(F.col("customer_id"), F.lit(sentinel)).alias("customer_id")).distinct()
 
 
-def _fact(cleaned: DataFrame, columns: list[str], sentinel: str | None) -> DataFrame:
+def _fact(cleaned: DataFrame, columns: list[str], sentinel: str | None, keep=()) -> DataFrame:
     cols = []
     for c in columns:
         if c == "total_value":
@@ -41,7 +41,7 @@ def _fact(cleaned: DataFrame, columns: list[str], sentinel: str | None) -> DataF
             cols.append(F.coalesce(F.col("customer_id"), F.lit(sentinel)).alias("customer_id"))
         else:
             cols.append(F.col(c))
-    return cleaned.select(*cols)
+    return cleaned.select(*cols, *[F.col(k) for k in keep])
 
 
 def fact_from_sales(sales: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def fact_from_sales(sales: DataFrame) -> DataFrame:
     return _fact(sales, FACT_COLUMNS_11, UNKNOWN_CUSTOMER)
 
 
-def fact_transactions(cleaned: DataFrame) -> DataFrame:
-    """Twelve-column fact with the total rounded half up to cents."""
-    return _fact(cleaned, FACT_COLUMNS_12, None)
+def fact_transactions(cleaned: DataFrame, keep=()) -> DataFrame:
+    """Twelve-column fact with the total rounded half up to cents; ``keep``
+    names extra columns to carry after them."""
+    return _fact(cleaned, FACT_COLUMNS_12, None, keep)

@@ -62,3 +62,75 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return os.path.join(shared_dir(spark), "tillroll", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+# --- Writing stored tables -------------------------------------------------
+#
+# Tables are Parquet folders addressed by path. Writes go through Spark's file
+# committers; a full replacement is written to a staging folder next to the
+# table first and then swapped in by renames on the cluster file system, so a
+# failed write leaves the old table in place.
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty table with ``schema`` at ``path`` unless one exists."""
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with ``df`` as one swap.
+
+    ``df`` may read the table it replaces: it is fully written to a staging
+    folder before the old folder is moved aside.
+    """
+    spark = df.sparkSession
+    token = uuid.uuid4().hex[:12]
+    staging = f"{path.rstrip('/')}.staging-{token}"
+    backup = f"{path.rstrip('/')}.replaced-{token}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs, target = _hadoop_path(spark, path)
+    _, staged = _hadoop_path(spark, staging)
+    _, moved = _hadoop_path(spark, backup)
+    had_old = bool(fs.exists(target))
+    if had_old and not fs.rename(target, moved):
+        raise OSError(f"could not move {path} aside")
+    if not fs.rename(staged, target):
+        if had_old:
+            fs.rename(moved, target)
+        raise OSError(f"could not move the new table into {path}")
+    if had_old:
+        fs.delete(moved, True)
+
+
+def append_counted(df: DataFrame, path: str, batch_size: int | None = None) -> int:
+    """Append ``df`` to the table at ``path`` and return the rows written.
+
+    Rows are counted while they are written (``observe``), without a second
+    pass. ``batch_size`` caps the rows per output file.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if batch_size:
+        writer = writer.option("maxRecordsPerFile", batch_size)
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
+def batches_for(rows: int, batch_size: int) -> int:
+    """Number of fixed-size batches that hold ``rows`` rows."""
+    return -(-rows // batch_size) if rows > 0 else 0
