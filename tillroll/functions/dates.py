@@ -35,6 +35,24 @@ DATE_PATTERNS = [
     "d MMM yyyy",
 ]
 
+# The shape a text must have for each pattern to be tried. Parsing failures
+# are costly (the parser raises internally), so a cheap regular-expression
+# test first rules out patterns that cannot match.
+_SHAPES = {
+    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "yyyy M d": r"^\d{4} \d{1,2} \d{1,2}$",
+    "yyyy/M/d": r"^\d{4}/\d{1,2}/\d{1,2}$",
+    "M-d-yyyy": r"^\d{1,2}-\d{1,2}-\d{4}$",
+    "d-M-yyyy": r"^\d{1,2}-\d{1,2}-\d{4}$",
+    "yyyyMMdd": r"^\d{8}$",
+    "MMMM d, yyyy": r"^[A-Za-z]+ \d{1,2}, \d{4}$",
+    "MMM d, yyyy": r"^[A-Za-z]+ \d{1,2}, \d{4}$",
+    "d MMMM yyyy": r"^\d{1,2} [A-Za-z]+ \d{4}$",
+    "d MMM yyyy": r"^\d{1,2} [A-Za-z]+ \d{4}$",
+}
+
 _EDGE_SPACE = r"^\s+|\s+$"
 _TIME_PART = r"[T ]\d{1,2}:\d{2}.*$"
 _SPLIT_PAIR = r"(\d{2})\s+(\d{2})([-/\s])"
@@ -56,8 +74,12 @@ def _repair(trimmed: Column) -> Column:
     return F.regexp_replace(joined, _SPACE_RUN, "-")
 
 
+def _try_pattern(text: Column, pattern: str) -> Column:
+    return F.when(text.rlike(_SHAPES[pattern]), F.try_to_date(text, pattern))
+
+
 def _parse(text: Column) -> Column:
-    return F.coalesce(*[F.try_to_date(text, p) for p in DATE_PATTERNS])
+    return F.coalesce(*[_try_pattern(text, p) for p in DATE_PATTERNS])
 
 
 def standardize_date(c: Column) -> Column:
@@ -81,7 +103,7 @@ def date_pattern(c: Column) -> Column:
     core = strip_time(trim_space(c))
     rule = F.when(c.isNull(), F.lit(None))
     for p in DATE_PATTERNS:
-        rule = rule.when(F.try_to_date(core, p).isNotNull(), F.lit(p))
+        rule = rule.when(_try_pattern(core, p).isNotNull(), F.lit(p))
     repaired = _parse(strip_time(_repair(trim_space(c))))
     return rule.when(repaired.isNotNull(), F.lit("repaired")).otherwise(F.lit("unparseable"))
 
@@ -89,4 +111,4 @@ def date_pattern(c: Column) -> Column:
 def slash_readings(c: Column) -> tuple[Column, Column]:
     """Month-first and day-first readings of a slash-separated date."""
     core = strip_time(trim_space(c))
-    return F.try_to_date(core, "M/d/yyyy"), F.try_to_date(core, "d/M/yyyy")
+    return _try_pattern(core, "M/d/yyyy"), _try_pattern(core, "d/M/yyyy")

@@ -49,7 +49,7 @@ def flatten_product(raw: DataFrame) -> DataFrame:
 
 def date_reformatted(date: Column, date_std: Column) -> Column:
     """True unless the date text equals the standard date written yyyy-MM-dd."""
-    return F.coalesce(date != F.date_format(date_std, "yyyy-MM-dd"), F.lit(True))
+    return F.coalesce(date != date_std.cast("string"), F.lit(True))
 
 
 def suspicious(quantity: Column, price: Column, total: Column, t: Thresholds) -> Column:

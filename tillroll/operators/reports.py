@@ -43,23 +43,32 @@ def sales_by_region_positive(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales(cleaned: DataFrame) -> DataFrame:
-    """Total sales per yyyy-MM of the sale date, in month order."""
+def _by_month(cleaned: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Sum of row totals per ``keys`` and sale month, undated rows left out.
+
+    The month is computed once, in the projection that feeds the partial
+    aggregation. Undated rows form the null month, which is dropped after the
+    aggregation through a count of dated rows: a condition on an aggregate
+    stays above it, so the standard-date expression is not evaluated a second
+    time in a pushed-down filter.
+    """
+    months = cleaned.select(*keys, F.date_format("date_std", "yyyy-MM").alias("month"), _row_total().alias("_t"))
     return (
-        cleaned.where(F.col("date_std").isNotNull())
-        .groupBy(F.date_format("date_std", "yyyy-MM").alias("month"))
-        .agg(_sum_total(_row_total(), "monthly_sales"))
-        .orderBy("month")
+        months.groupBy(*keys, "month")
+        .agg(_sum_total(F.col("_t"), name), F.count("month").alias("_dated"))
+        .where(F.col("_dated") > 0)
+        .drop("_dated")
     )
 
 
+def monthly_sales(cleaned: DataFrame) -> DataFrame:
+    """Total sales per yyyy-MM of the sale date, in month order."""
+    return _by_month(cleaned, [], "monthly_sales").orderBy("month")
+
+
 def sales_by_region_month(cleaned: DataFrame) -> DataFrame:
     """Total sales per (region, month of sale)."""
-    return (
-        cleaned.where(F.col("date_std").isNotNull())
-        .groupBy("region", F.date_format("date_std", "yyyy-MM").alias("month"))
-        .agg(_sum_total(_row_total(), "total_sales"))
-    )
+    return _by_month(cleaned, ["region"], "total_sales")
 
 
 def enrich_fact_with_products(cleaned: DataFrame, products: DataFrame) -> DataFrame:
