@@ -61,13 +61,14 @@ def suspicious(quantity: Column, price: Column, total: Column, t: Thresholds) ->
     )
 
 
-def _any_unparseable_date(raw: DataFrame) -> bool:
+def any_unparseable_date(raw: DataFrame) -> bool:
     """Whether some row has a date text that cannot be standardised.
 
-    One global aggregate that reads only the date column.
+    Reads only the date column and parses each distinct text once (the
+    distinct is combined map-side), then stops at the first bad text.
     """
-    probe = raw.select(F.max(F.col("date").isNotNull() & standardize_date(F.col("date")).isNull()).alias("bad"))
-    return bool(probe.first()["bad"])
+    texts = raw.select("date").where(F.col("date").isNotNull()).distinct()
+    return not texts.where(standardize_date(F.col("date")).isNull()).isEmpty()
 
 
 def clean(
@@ -123,7 +124,7 @@ def clean(
 
     if rules.input_wide_dates:
         if any_unparseable is None:
-            any_unparseable = _any_unparseable_date(raw)
+            any_unparseable = any_unparseable_date(raw)
         if any_unparseable:
             date_flag = F.col("date").isNotNull() & F.col("date_std").isNull()
         else:

@@ -43,18 +43,53 @@ def _stack_counts(wide: DataFrame) -> DataFrame:
     )
 
 
+# Row-level checks that do not depend on the standard date.
+_DATELESS = [i for i in ROW_ISSUES if i != "date_issues"]
+
+
+def _row_level_counts(cleaned: DataFrame, keys: list[str]) -> DataFrame:
+    """The seven row-level counts (and rows) per ``keys``.
+
+    Rows are first combined per (keys, date text), map-side; the date is then
+    standardised once per distinct text instead of once per row, and the
+    counts are summed per ``keys``. ``cleaned`` may be a lazy cleaning plan:
+    its per-row date parsing is pruned because only the text is read here.
+    """
+    preds = issue_predicates()
+    per_text = cleaned.groupBy(*keys, "date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(preds[n]).alias(n) for n in _DATELESS]
+    )
+    bad_date = F.col("date").isNotNull() & standardize_date(F.col("date")).isNull()
+    dated = per_text.withColumn("date_issues", F.when(bad_date, F.col("rows")).otherwise(F.lit(0)))
+    return dated.groupBy(*keys).agg(
+        F.sum("rows").alias("n_rows"), *[F.sum(n).cast("bigint").alias(n) for n in ROW_ISSUES]
+    )
+
+
+def _duplicate_rows(cleaned: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose transaction id (null as one value) repeats, per ``keys``.
+
+    Only (keys, id, count) is shuffled, after map-side combining.
+    """
+    per_id = cleaned.groupBy(*keys, "transaction_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("duplicate_transactions")
+    )
+
+
 def quality_check_counts(cleaned: DataFrame) -> DataFrame:
     """Rows failing each check, eight rows in check order, zeros included."""
-    preds = issue_predicates()
-    per_id = cleaned.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(preds[name]).alias(name) for name in ROW_ISSUES],
+    rows = _row_level_counts(cleaned, []).select(
+        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in ROW_ISSUES]
     )
-    wide = per_id.agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ROW_ISSUES],
-        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).alias("duplicate_transactions"),
+    dups = _duplicate_rows(cleaned, [])
+    counts = _stack_counts(
+        rows.select(*[F.col(n) for n in ROW_ISSUES], F.lit(None).cast("bigint").alias("duplicate_transactions"))
+    ).where(F.col("issue") != "duplicate_transactions")
+    dup_row = dups.select(
+        F.lit(3).alias("check_order"), F.lit("duplicate_transactions").alias("issue"), F.col("duplicate_transactions").alias("n")
     )
-    return _stack_counts(wide).orderBy("check_order")
+    return counts.unionByName(dup_row).orderBy("check_order")
 
 
 def quality_summary(counts: DataFrame) -> DataFrame:
@@ -68,17 +103,16 @@ def quality_summary(counts: DataFrame) -> DataFrame:
 
 def quality_counts_by_source_file(cleaned: DataFrame) -> DataFrame:
     """Check counts per inbound file; duplicates are counted within a file."""
-    preds = issue_predicates()
-    per_id = cleaned.groupBy("src_file", "transaction_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(preds[name]).alias(name) for name in ROW_ISSUES],
-    )
-    sums = {name: F.sum(name).cast("bigint").alias(name) for name in ROW_ISSUES}
-    sums["duplicate_transactions"] = (
-        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("duplicate_transactions")
-    )
-    return per_id.groupBy("src_file").agg(
-        F.sum("rows").cast("bigint").alias("n_rows"), *[sums[name] for name in QUALITY_ISSUES]
+    rows = _row_level_counts(cleaned, ["src_file"])
+    dups = _duplicate_rows(cleaned, ["src_file"])
+    joined = rows.join(dups, "src_file", "left")
+    return joined.select(
+        "src_file",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        *[
+            F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
+            for n in QUALITY_ISSUES
+        ],
     )
 
 
@@ -104,14 +138,12 @@ def list_duplicate_ids(raw: DataFrame) -> DataFrame:
 
 
 def unparseable_date_values(raw: DataFrame) -> DataFrame:
-    """Distinct non-null date texts that cannot be standardised, with counts."""
-    d = F.col("date")
-    return (
-        raw.select(d)
-        .where(d.isNotNull() & standardize_date(d).isNull())
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    """Distinct non-null date texts that cannot be standardised, with counts.
+
+    Texts are counted first and parsed once each.
+    """
+    per_text = raw.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"))
+    return per_text.where(standardize_date(F.col("date")).isNull())
 
 
 def suspicious_sales(cleaned: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -141,12 +173,16 @@ def raw_defect_profile(raw: DataFrame) -> DataFrame:
 
 
 def date_format_breakdown(raw: DataFrame) -> DataFrame:
-    """How often each date format arrives, by the pattern that accepts it."""
+    """How often each date format arrives, by the pattern that accepts it.
+
+    Texts are counted first; each distinct text is classified once.
+    """
     d = F.col("date")
+    per_text = raw.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     return (
-        raw.select(date_pattern(d).alias("pattern"), has_time_part(d).alias("has_time"))
+        per_text.select(date_pattern(d).alias("pattern"), has_time_part(d).alias("has_time"), "rows")
         .groupBy("pattern", "has_time")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("rows").alias("n_rows"))
     )
 
 

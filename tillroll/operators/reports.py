@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import standardize_date
 from tillroll.functions.numbers import to_cents
 from tillroll.schemas import SUM_TOTAL
 from tillroll.sources.tables import join_small
@@ -43,16 +44,25 @@ def sales_by_region_positive(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _by_month(cleaned: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _by_month(cleaned: DataFrame, keys: list[str], name: str, from_text: bool = True) -> DataFrame:
     """Sum of row totals per ``keys`` and sale month, undated rows left out.
 
-    The month is computed once, in the projection that feeds the partial
-    aggregation. Undated rows form the null month, which is dropped after the
-    aggregation through a count of dated rows: a condition on an aggregate
-    stays above it, so the standard-date expression is not evaluated a second
-    time in a pushed-down filter.
+    With ``from_text`` (cleaned rows, whose standard date derives from the
+    date text), totals are first summed per (keys, date text), combined
+    map-side, and each distinct text is standardised once rather than every
+    row. Otherwise the stored ``date_std`` column is used.
+
+    Undated rows form the null month, dropped after the last aggregation by a
+    count of dated rows: a condition on an aggregate is not pushed below it,
+    so the date expression is never evaluated per row in a filter.
     """
-    months = cleaned.select(*keys, F.date_format("date_std", "yyyy-MM").alias("month"), _row_total().alias("_t"))
+    if from_text:
+        per_text = cleaned.groupBy(*keys, "date").agg(F.sum(_row_total()).alias("_t"))
+        months = per_text.select(
+            *keys, F.date_format(standardize_date(F.col("date")), "yyyy-MM").alias("month"), "_t"
+        )
+    else:
+        months = cleaned.select(*keys, F.date_format("date_std", "yyyy-MM").alias("month"), _row_total().alias("_t"))
     return (
         months.groupBy(*keys, "month")
         .agg(_sum_total(F.col("_t"), name), F.count("month").alias("_dated"))
@@ -61,14 +71,18 @@ def _by_month(cleaned: DataFrame, keys: list[str], name: str) -> DataFrame:
     )
 
 
-def monthly_sales(cleaned: DataFrame) -> DataFrame:
-    """Total sales per yyyy-MM of the sale date, in month order."""
-    return _by_month(cleaned, [], "monthly_sales").orderBy("month")
+def monthly_sales(cleaned: DataFrame, from_text: bool = True) -> DataFrame:
+    """Total sales per yyyy-MM of the sale date, in month order.
+
+    ``from_text=False`` reads a stored ``date_std`` instead of standardising
+    the date text.
+    """
+    return _by_month(cleaned, [], "monthly_sales", from_text).orderBy("month")
 
 
-def sales_by_region_month(cleaned: DataFrame) -> DataFrame:
+def sales_by_region_month(cleaned: DataFrame, from_text: bool = True) -> DataFrame:
     """Total sales per (region, month of sale)."""
-    return _by_month(cleaned, ["region"], "total_sales")
+    return _by_month(cleaned, ["region"], "total_sales", from_text)
 
 
 def enrich_fact_with_products(cleaned: DataFrame, products: DataFrame) -> DataFrame:

@@ -75,22 +75,22 @@ def flag_date_reformatted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_sales_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checked-clean rows that cannot be stored, with the broken columns."""
-    return ops.conform_violations(checked_sales(spark, base_dir, keep=()))
+    return ops.conform_violations(checked_sales(spark, base_dir, keep=(), per_row=True))
 
 
 def clean_basic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records cleaned the way the basic load does (14 columns)."""
-    return basic_sales(spark, base_dir).select(*SALES_COLUMNS)
+    return basic_sales(spark, base_dir, per_row=True).select(*SALES_COLUMNS)
 
 
 def clean_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records cleaned the way the batch load does (15 columns)."""
-    return batch_sales(spark, base_dir).select(*CLEAN_COLUMNS)
+    return batch_sales(spark, base_dir, per_row=True).select(*CLEAN_COLUMNS)
 
 
 def clean_checked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records cleaned with the default preset (15 columns)."""
-    return checked_sales(spark, base_dir, keep=()).select(*CLEAN_COLUMNS)
+    return checked_sales(spark, base_dir, keep=(), per_row=True).select(*CLEAN_COLUMNS)
 
 
 # --- DuckDB SQL over the stored tables stating what each job returns.

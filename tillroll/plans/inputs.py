@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.clean import clean
+from tillroll.operators.clean import any_unparseable_date, clean
 from tillroll.schemas import BASIC, BATCH, CHECKED, LANDING_FIELDS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, spread
 
 
 def raw_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,19 +34,28 @@ def sample_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "txn_sample")
 
 
-def checked_sales(spark: SparkSession, base_dir: str, keep=LANDING_FIELDS) -> DataFrame:
-    """``txn_raw`` cleaned with the default (checked) preset."""
-    return clean(raw_sales(spark, base_dir), CHECKED, keep=keep)
+def _rows(raw: DataFrame, per_row: bool) -> DataFrame:
+    return spread(raw) if per_row else raw
 
 
-def basic_sales(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
+def checked_sales(spark: SparkSession, base_dir: str, keep=LANDING_FIELDS, per_row: bool = False) -> DataFrame:
+    """``txn_raw`` cleaned with the default (checked) preset.
+
+    ``per_row`` marks a job that keeps or writes every cleaned row; its input
+    is then spread over the cluster (see :func:`spread`).
+    """
+    return clean(_rows(raw_sales(spark, base_dir), per_row), CHECKED, keep=keep)
+
+
+def basic_sales(spark: SparkSession, base_dir: str, keep=(), per_row: bool = False) -> DataFrame:
     """``txn_raw`` cleaned the way the basic load does."""
-    return clean(raw_sales(spark, base_dir), BASIC, keep=keep)
+    return clean(_rows(raw_sales(spark, base_dir), per_row), BASIC, keep=keep)
 
 
-def batch_sales(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
+def batch_sales(spark: SparkSession, base_dir: str, keep=(), per_row: bool = False) -> DataFrame:
     """``txn_raw`` cleaned the way the batch load does."""
-    return clean(raw_sales(spark, base_dir), BATCH, keep=keep)
+    raw = raw_sales(spark, base_dir)
+    return clean(_rows(raw, per_row), BATCH, keep=keep, any_unparseable=any_unparseable_date(raw))
 
 
 # --- DuckDB SQL stating the cleaned tables, used by tests as a second opinion.

@@ -32,6 +32,7 @@ from tillroll.sources.tables import (
     path_exists,
     replace_table,
     run_dir,
+    spread,
 )
 
 log = logging.getLogger(__name__)
@@ -198,7 +199,7 @@ def stored_reports(warehouse: str, spark: SparkSession, positive: bool = True, n
     return {
         "sales_by_region_positive" if positive else "sales_by_region": regional,
         "top_products": reports.top_products(reports.enrich_fact_with_products(fact, products), n),
-        "monthly_sales": reports.monthly_sales(fact),
+        "monthly_sales": reports.monthly_sales(fact, from_text=False),
     }
 
 
@@ -287,7 +288,7 @@ def run_full_refresh_sales_table(spark: SparkSession, base_dir: str) -> DataFram
     load the table stays as it was (created empty)."""
     sales_path = os.path.join(run_dir(spark, "full_refresh_sales_table"), "sales")
     try:
-        return full_refresh_sales_table(clean(raw_sales(spark, base_dir), BASIC), sales_path)
+        return full_refresh_sales_table(clean(spread(raw_sales(spark, base_dir)), BASIC), sales_path)
     except LoadRejected as err:
         log.warning("load refused, sales table unchanged: %s", err)
         return spark.read.parquet(sales_path)
@@ -297,7 +298,7 @@ def run_basic_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The basic load of ``txn_raw`` into a new warehouse's sales table."""
     sales_path = os.path.join(run_dir(spark, "basic_etl_load"), "sales")
     try:
-        return basic_etl_load(raw_sales(spark, base_dir), sales_path)
+        return basic_etl_load(spread(raw_sales(spark, base_dir)), sales_path)
     except (LoadRejected, EmptyInput) as err:
         log.warning("load stopped, sales table unchanged: %s", err)
         if not path_exists(spark, sales_path):
@@ -309,7 +310,7 @@ def run_load_star_schema(spark: SparkSession, base_dir: str, batch_size: int = 1
     """Load batch-cleaned ``txn_raw`` into a new warehouse's star tables."""
     warehouse = run_dir(spark, "load_star_schema")
     try:
-        return load_star_schema(clean(raw_sales(spark, base_dir), BATCH), warehouse, batch_size)
+        return load_star_schema(clean(spread(raw_sales(spark, base_dir)), BATCH), warehouse, batch_size)
     except LoadRejected as err:
         return _rejected(spark, LOAD_RESULT, err)
 
@@ -318,7 +319,7 @@ def run_batch_etl_load(spark: SparkSession, base_dir: str, batch_size: int = 100
     """The batch load of ``txn_raw`` into a new warehouse."""
     warehouse = run_dir(spark, "batch_etl_load")
     try:
-        return batch_etl_load(raw_sales(spark, base_dir), warehouse, batch_size)
+        return batch_etl_load(spread(raw_sales(spark, base_dir)), warehouse, batch_size)
     except LoadRejected as err:
         return _rejected(spark, LOAD_RESULT, err)
 
@@ -327,7 +328,7 @@ def run_checked_etl_load(spark: SparkSession, base_dir: str, batch_size: int = 1
     """The default load of ``txn_raw`` into a new warehouse."""
     warehouse = run_dir(spark, "checked_etl_load")
     try:
-        return checked_etl_load(raw_sales(spark, base_dir), warehouse, batch_size)
+        return checked_etl_load(spread(raw_sales(spark, base_dir)), warehouse, batch_size)
     except LoadRejected as err:
         return _rejected(spark, LOAD_RESULT, err)
 
@@ -336,7 +337,7 @@ def run_normalize_sales_to_star(spark: SparkSession, base_dir: str) -> DataFrame
     """Normalise basic-cleaned ``txn_raw`` into a new warehouse's star tables."""
     warehouse = run_dir(spark, "normalize_sales_to_star")
     try:
-        return normalize_sales_to_star(clean(raw_sales(spark, base_dir), BASIC), warehouse)
+        return normalize_sales_to_star(clean(spread(raw_sales(spark, base_dir)), BASIC), warehouse)
     except LoadRejected as err:
         return _rejected(spark, NORMALIZE_RESULT, err)
 

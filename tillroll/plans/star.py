@@ -33,12 +33,12 @@ def dim_customers_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_from_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eleven-column fact of the basic-clean flat sales."""
-    return ops.fact_from_sales(basic_sales(spark, base_dir))
+    return ops.fact_from_sales(basic_sales(spark, base_dir, per_row=True))
 
 
 def fact_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twelve-column fact of the batch-clean records."""
-    return ops.fact_transactions(batch_sales(spark, base_dir))
+    return ops.fact_transactions(batch_sales(spark, base_dir, per_row=True))
 
 
 # --- DuckDB SQL over the stored tables stating what each job returns.

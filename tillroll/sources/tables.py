@@ -18,6 +18,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, redistributed round-robin when its scan yields fewer partitions
+    than the cluster runs tasks at once.
+
+    A small table stored as one unsplittable file (a single Parquet row
+    group) would otherwise run all row-level work in a single task. Large
+    inputs already have many partitions and are returned unchanged, with no
+    shuffle added. Worth it only before heavy per-row work (cleaning every
+    row for output or a write); aggregations combine rows map-side first and
+    are better left on the scan's partitions.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
