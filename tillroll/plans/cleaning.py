@@ -11,6 +11,7 @@ from tillroll.plans.inputs import (
     BASIC_SALES_SQL,
     BATCH_SALES_SQL,
     CHECKED_SALES_SQL,
+    SQL_TYPE_VIOLATIONS,
     basic_sales,
     batch_sales,
     checked_sales,
@@ -131,23 +132,11 @@ SELECT date, date_std, coalesce(date <> strftime(date_std, '%Y-%m-%d'), true) AS
 FROM (SELECT date, {sql_standard_date("date")} AS date_std FROM (SELECT DISTINCT date FROM txn_raw) d) s
 """
 
-_SQL_TEXT_LIMITS = [
-    ("transaction_id", 50),
-    ("customer_id", 50),
-    ("product_id", 30),
-    ("product_name", 150),
-    ("category", 100),
-    ("date", 100),
-    ("region", 100),
-]
-
-CONFORM_SALES_TYPES_SQL = (
-    "SELECT transaction_id, reasons FROM (SELECT transaction_id, list_filter(["
-    + ", ".join(f"CASE WHEN length({c}) > {n} THEN '{c}' END" for c, n in _SQL_TEXT_LIMITS)
-    + ", CASE WHEN price IS NOT NULL AND try_cast(price AS DECIMAL(10,2)) IS NULL THEN 'price' END"
-    + ", CASE WHEN total_value IS NOT NULL AND try_cast(total_value AS DECIMAL(12,2)) IS NULL THEN 'total_value' END"
-    + f"], lambda x: x IS NOT NULL) AS reasons FROM ({CHECKED_SALES_SQL}) c) r WHERE len(reasons) > 0"
-)
+CONFORM_SALES_TYPES_SQL = f"""
+SELECT transaction_id, reasons
+FROM (SELECT transaction_id, {SQL_TYPE_VIOLATIONS} AS reasons FROM ({CHECKED_SALES_SQL}) c) r
+WHERE len(reasons) > 0
+"""
 
 CLEAN_BASIC_SQL = f"SELECT {_SALES_COLS} FROM ({BASIC_SALES_SQL}) c"
 CLEAN_BATCH_SQL = f"SELECT {_CLEAN_COLS} FROM ({BATCH_SALES_SQL}) c"

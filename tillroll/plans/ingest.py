@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from tillroll.operators.clean import clean, storable
 from tillroll.operators.star import fact_transactions
-from tillroll.plans.inputs import raw_sales
+from tillroll.plans.inputs import SQL_TYPE_VIOLATIONS, checked_sales_sql, raw_sales
+from tillroll.plans.records import READ_SALES_JSON_SQL
 from tillroll.schemas import CHECKED, RECORD_FIELDS
 from tillroll.sources import json_records
 from tillroll.sources.tables import join_small, path_exists, run_dir, shared_dir
@@ -210,3 +211,19 @@ def run_ingest_landing_json(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+
+
+# --- DuckDB SQL over the stored tables stating what each job returns.
+RESUME_STOPPED_LOAD_SQL = f"""
+SELECT src_file, count(*) AS n_rows FROM ({checked_sales_sql()}) c
+WHERE len({SQL_TYPE_VIOLATIONS}) = 0 GROUP BY src_file
+"""
+
+INGEST_LANDING_JSON_SQL = f"""
+SELECT msg_offset, transaction_id, customer_id, product, quantity, date, region,
+       file_name AS src_file, arrived_at AS ingested_at
+FROM ({READ_SALES_JSON_SQL}) r
+WHERE msg_offset IN (SELECT min(msg_offset) FROM txn_landing
+                     WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+                     GROUP BY file_name, line_no, body)
+"""

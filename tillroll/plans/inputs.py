@@ -112,34 +112,76 @@ def sql_price(e: str) -> str:
     )
 
 
-# Row-level cleaned columns of txn_raw before presets apply.
-_SQL_PREPARED = f"""
-SELECT transaction_id, customer_id, product, quantity AS raw_quantity, date, region, src_file, ingested_at,
+_SQL_REFORMATTED = "coalesce(date <> strftime(date_std, '%Y-%m-%d'), true)"
+
+
+def _sql_prepared(source: str, landing: bool) -> str:
+    """Row-level cleaned columns of ``source`` before presets apply."""
+    carried = "src_file, ingested_at," if landing else ""
+    return f"""
+SELECT transaction_id, customer_id, customer_id AS raw_customer_id, product, quantity AS raw_quantity, date, region,
+       {carried}
        product.id AS product_id, product.name AS product_name, product.category AS category,
        {sql_price("product.price")} AS price,
        CASE WHEN quantity = -2147483648 THEN NULL ELSE abs(quantity::BIGINT)::INTEGER END AS quantity,
        {sql_standard_date("date")} AS date_std,
        coalesce(quantity < 0, false) AS had_negative_quantity
-FROM txn_raw
+FROM {source}
 """
 
 
-def _sql_clean(customer: str, missing: str, total_quantity: str, date_flag: str, extra: str = "") -> str:
+def _sql_clean(
+    customer: str,
+    missing: str,
+    total_quantity: str,
+    date_flag: str,
+    extra: str = "",
+    source: str = "txn_raw",
+    landing: bool = True,
+) -> str:
+    carried = ", src_file, ingested_at" if landing else ""
     return f"""
 SELECT transaction_id, {customer} AS customer_id, product_id, product_name, category, price, quantity, date,
        date_std, region, total_value, {missing} AS has_missing_customer, had_negative_quantity,
        {date_flag} AS had_date_format_issue,
        coalesce(quantity > 1000, false) OR coalesce(price < 0.01, false) OR coalesce(total_value > 100000, false)
-         AS has_suspicious_values,
-       src_file, ingested_at{extra}
-FROM (SELECT *, CAST({total_quantity} * price AS DECIMAL(29,6)) AS total_value FROM ({_SQL_PREPARED}) p) q
+         AS has_suspicious_values{carried}{extra}
+FROM (SELECT *, CAST({total_quantity} * price AS DECIMAL(29,6)) AS total_value
+      FROM ({_sql_prepared(source, landing)}) p) q
 """
 
 
-_SQL_REFORMATTED = "coalesce(date <> strftime(date_std, '%Y-%m-%d'), true)"
+def checked_sales_sql(extra: str = "", source: str = "txn_raw", landing: bool = True) -> str:
+    """DuckDB SQL of ``source`` cleaned with the checked preset; ``extra`` adds
+    columns computed from the raw and cleaned values."""
+    return _sql_clean(
+        "coalesce(customer_id, 'Unknown')", "customer_id IS NULL", "quantity", _SQL_REFORMATTED, extra, source, landing
+    )
+
+
+# Stored column limits, in the order a row reports the columns it breaks.
+SQL_TYPE_VIOLATIONS = (
+    "list_filter(["
+    + ", ".join(
+        f"CASE WHEN length({c}) > {n} THEN '{c}' END"
+        for c, n in [
+            ("transaction_id", 50),
+            ("customer_id", 50),
+            ("product_id", 30),
+            ("product_name", 150),
+            ("category", 100),
+            ("date", 100),
+            ("region", 100),
+        ]
+    )
+    + ", CASE WHEN price IS NOT NULL AND try_cast(price AS DECIMAL(10,2)) IS NULL THEN 'price' END"
+    + ", CASE WHEN total_value IS NOT NULL AND try_cast(total_value AS DECIMAL(12,2)) IS NULL THEN 'total_value' END"
+    + "], lambda x: x IS NOT NULL)"
+)
+
 
 # txn_raw cleaned with the default (checked) preset, plus src_file and ingested_at.
-CHECKED_SALES_SQL = _sql_clean("coalesce(customer_id, 'Unknown')", "customer_id IS NULL", "quantity", _SQL_REFORMATTED)
+CHECKED_SALES_SQL = checked_sales_sql()
 
 # txn_raw cleaned the way the basic load does (customers stay null).
 BASIC_SALES_SQL = _sql_clean("customer_id", "customer_id IS NULL", "quantity", _SQL_REFORMATTED)
