@@ -45,12 +45,13 @@ def expand_records(sample: DataFrame, out_dir: str, num_records: int = 500, seed
 
 
 def expand_sample_dataset(spark: SparkSession, base_dir: str, num_records: int = 500, seed: int = 0) -> DataFrame:
-    """The sample grown to ``num_records`` rows; written as JSON Lines."""
+    """The sample grown to ``num_records`` rows, written as JSON Lines with its
+    defect profile stored beside it (``profile``)."""
     sample = sample_records(spark, base_dir)
-    expanded = ops.expand_sample_dataset(sample, num_records, seed)
-    out = os.path.join(run_dir(spark, "expand_sample_dataset"), "records")
-    write_json_lines(expanded, out)
-    return expanded
+    base = run_dir(spark, "expand_sample_dataset")
+    _, profile = expand_records(sample, os.path.join(base, "records"), num_records, seed)
+    profile.write.mode("errorifexists").parquet(os.path.join(base, "profile"))
+    return ops.expand_sample_dataset(sample, num_records, seed)
 
 
 def expand_rounds(sample: DataFrame, rounds: int = 3, num_records: int = 500, seed: int = 0) -> DataFrame:

@@ -83,7 +83,8 @@ SELECT msg_offset, file_name, line_no,
                        THEN regexp_replace(regexp_replace(
                               CAST(CAST(json_extract_string(body, '$.product.price') AS DECIMAL(38,10)) AS VARCHAR),
                               '0+$', ''), '\\.$', '')
-                       ELSE json_extract_string(body, '$.product.price') END) END AS product,
+                       WHEN json_type(body, '$.product.price') = 'VARCHAR'
+                       THEN json_extract_string(body, '$.product.price') END) END AS product,
        {_SQL_QUANTITY} AS quantity,
        {_SQL_STRING_FIELD.format(f="date")} AS date,
        {_SQL_STRING_FIELD.format(f="region")} AS region,

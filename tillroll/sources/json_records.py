@@ -28,6 +28,17 @@ def _string_at(v: Column, path: str) -> Column:
     return F.when(_kind(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
+_NUMBER_KINDS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
+
+
+def _scalar_text(v: Column, path: str) -> Column:
+    """A JSON string as is, or a JSON number as the text of its value; null
+    for anything else."""
+    node = F.variant_get(v, path, "variant")
+    kind = _kind(node)
+    return F.when((kind == "STRING") | kind.rlike(_NUMBER_KINDS), F.variant_get(node, "$", "string"))
+
+
 def _quantity(v: Column) -> Column:
     text = F.try_variant_get(v, "$.quantity", "string")
     number = F.trim(text).try_cast("decimal(38,10)")
@@ -42,7 +53,7 @@ def _product(v: Column) -> Column:
             _string_at(node, "$.id").alias("id"),
             _string_at(node, "$.name").alias("name"),
             _string_at(node, "$.category").alias("category"),
-            F.try_variant_get(node, "$.price", "string").alias("price"),
+            _scalar_text(node, "$.price").alias("price"),
         ),
     )
 
