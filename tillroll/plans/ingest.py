@@ -71,8 +71,12 @@ def resume_stopped_load(
             part = join_small(rows, chunk, FILE_COLUMN, "left_semi")
         else:
             part = rows
+        # Range partitioning by (file, id) gives each task a contiguous run
+        # of files, so few files per partition, and splits a file that holds
+        # a large share of the rows over several tasks.
+        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            part.repartition(FILE_COLUMN)
+            part.repartitionByRange(n_parts, FILE_COLUMN, "transaction_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(FILE_COLUMN)
@@ -131,6 +135,9 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
         firsts = accepted.groupBy(*LINE_KEY).agg(F.min(F.struct("msg_offset", "arrived_at")).alias("_first"))
         earlier = _earlier_keys(spark, keys_path, batch_id)
         if earlier is not None:
+            # Only lines of files in this batch can be second deliveries.
+            batch_files = lines.select("file_name").distinct()
+            earlier = join_small(earlier, batch_files, "file_name", "left_semi")
             firsts = firsts.join(earlier, LINE_KEY, "left_anti")
         firsts = firsts.select(
             F.col("_first.msg_offset").alias("msg_offset"),

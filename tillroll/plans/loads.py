@@ -2,8 +2,10 @@
 
 Every load audits before it writes: null or repeated keys, conflicting
 product attributes and values that do not fit the stored types stop the load
-with :class:`LoadRejected` and nothing is written. The cleaned frame is
-persisted once, because the audits and the writes all read it.
+with :class:`LoadRejected` and nothing is written. The cleaned frame is not
+cached: each audit reads only the columns it needs (ids, product attributes,
+text lengths; never the standard date), which is cheaper at scale than
+holding every cleaned row, and each write then computes its own columns.
 
 Tables live in a warehouse folder as ``<warehouse>/<table>`` Parquet folders.
 """
@@ -14,7 +16,6 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,12 +106,8 @@ def full_refresh_sales_table(cleaned_basic: DataFrame, sales_path: str) -> DataF
     spark = cleaned_basic.sparkSession
     content = stored_sales(cleaned_basic)
     ensure_table(spark, sales_path, content.schema)
-    cleaned_basic = cleaned_basic.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        audit_before_load(cleaned_basic, tables=("transactions",))
-        replace_table(stored_sales(cleaned_basic), sales_path)
-    finally:
-        cleaned_basic.unpersist()
+    audit_before_load(cleaned_basic, tables=("transactions",))
+    replace_table(content, sales_path)
     return spark.read.parquet(sales_path)
 
 
@@ -179,16 +176,11 @@ def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000) -> li
 def load_star_schema(cleaned_batch: DataFrame, warehouse: str, batch_size: int = 1000) -> DataFrame:
     """Load customers, products and transactions from batch-cleaned rows."""
     spark = cleaned_batch.sparkSession
-    cleaned_batch = cleaned_batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        audit_before_load(cleaned_batch)
-        tables = StarTables(
-            star.dim_customers(cleaned_batch), star.dim_products(cleaned_batch), star.fact_transactions(cleaned_batch)
-        )
-        result = write_star(tables, warehouse, batch_size)
-    finally:
-        cleaned_batch.unpersist()
-    return spark.createDataFrame(result, LOAD_RESULT)
+    audit_before_load(cleaned_batch)
+    tables = StarTables(
+        star.dim_customers(cleaned_batch), star.dim_products(cleaned_batch), star.fact_transactions(cleaned_batch)
+    )
+    return spark.createDataFrame(write_star(tables, warehouse, batch_size), LOAD_RESULT)
 
 
 def stored_reports(warehouse: str, spark: SparkSession, positive: bool = True, n: int = 5) -> dict[str, DataFrame]:
@@ -210,40 +202,37 @@ def write_reports(found: dict[str, DataFrame], warehouse: str) -> None:
 
 
 def write_quality(counts: DataFrame, warehouse: str) -> None:
-    """Store the quality counts and their summary next to the load."""
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    counts.write.mode("overwrite").parquet(os.path.join(warehouse, "quality", "counts"))
-    quality_summary(counts).write.mode("overwrite").parquet(os.path.join(warehouse, "quality", "summary"))
-    counts.unpersist()
+    """Store the quality counts and their summary next to the load.
+
+    The eight counts are computed once and the summary is derived from the
+    stored counts."""
+    spark = counts.sparkSession
+    path = os.path.join(warehouse, "quality", "counts")
+    counts.write.mode("overwrite").parquet(path)
+    quality_summary(spark.read.parquet(path)).write.mode("overwrite").parquet(
+        os.path.join(warehouse, "quality", "summary")
+    )
 
 
 def batch_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) -> DataFrame:
     """The batch load: batch-clean, record the checks, load, report."""
     spark = raw.sparkSession
-    cleaned = clean(raw, BATCH).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_quality(quality_check_counts(cleaned), warehouse)
-        loaded = load_star_schema(cleaned, warehouse, batch_size)
-        write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
-    finally:
-        cleaned.unpersist()
+    cleaned = clean(raw, BATCH)
+    write_quality(quality_check_counts(cleaned), warehouse)
+    loaded = load_star_schema(cleaned, warehouse, batch_size)
+    write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return loaded
 
 
 def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) -> DataFrame:
     """The default load: checked cleaning, checks, audits, load, reports."""
     spark = raw.sparkSession
-    cleaned = clean(raw, CHECKED).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_quality(quality_check_counts(cleaned), warehouse)
-        audit_before_load(cleaned)
-        tables = StarTables(
-            star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned)
-        )
-        result = write_star(tables, warehouse, batch_size)
-        write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
-    finally:
-        cleaned.unpersist()
+    cleaned = clean(raw, CHECKED)
+    write_quality(quality_check_counts(cleaned), warehouse)
+    audit_before_load(cleaned)
+    tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
+    result = write_star(tables, warehouse, batch_size)
+    write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return spark.createDataFrame(result, LOAD_RESULT)
 
 
@@ -256,22 +245,18 @@ def normalize_sales_to_star(sales: DataFrame, warehouse: str) -> DataFrame:
     from tillroll.plans.layout import layout_by_month
 
     spark = sales.sparkSession
-    sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        audit_before_load(sales)
-        customers = star.dim_customers_unknown(sales)
-        products = star.dim_products(sales)
-        fact = star.fact_from_sales(sales)
-        out = []
-        for order, (name, df) in enumerate([("customers", customers), ("products", products)], start=1):
-            path = os.path.join(warehouse, name)
-            ensure_table(spark, path, df.schema)
-            out.append((order, name, append_counted(df, path)))
-        fact_rows = layout_by_month(fact, os.path.join(warehouse, "transactions"))
-        out.append((3, "transactions", fact_rows))
-        write_reports(stored_reports(warehouse, spark, positive=False), warehouse)
-    finally:
-        sales.unpersist()
+    audit_before_load(sales)
+    customers = star.dim_customers_unknown(sales)
+    products = star.dim_products(sales)
+    fact = star.fact_from_sales(sales)
+    out = []
+    for order, (name, df) in enumerate([("customers", customers), ("products", products)], start=1):
+        path = os.path.join(warehouse, name)
+        ensure_table(spark, path, df.schema)
+        out.append((order, name, append_counted(df, path)))
+    fact_rows = layout_by_month(fact, os.path.join(warehouse, "transactions"))
+    out.append((3, "transactions", fact_rows))
+    write_reports(stored_reports(warehouse, spark, positive=False), warehouse)
     return spark.createDataFrame(out, NORMALIZE_RESULT)
 
 

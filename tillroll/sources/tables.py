@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 250_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
