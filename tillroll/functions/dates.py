@@ -78,14 +78,75 @@ def _try_pattern(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(_SHAPES[pattern]), F.try_to_date(text, pattern))
 
 
+# English month names and their three-letter abbreviations, January first.
+MONTH_NAMES = [
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+]
+
+
+def _month_number(name: Column) -> Column:
+    """Month number of a lower-case English month name or abbreviation."""
+    pairs = [
+        x
+        for i, month in enumerate(MONTH_NAMES)
+        for key in dict.fromkeys([month, month[:3]])
+        for x in (F.lit(key), F.lit(i + 1))
+    ]
+    return F.create_map(*pairs)[name]
+
+# Numeric shapes, each rewritten to year-month-day text. The separators of a
+# shape must be the same character twice.
+_YEAR_FIRST = r"^(\d{4})([-/ ])(\d{1,2})\2(\d{1,2})$"
+_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
+_YEAR_LAST = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4})$"
+# Month-name shapes: "July 22, 2023" or "Jul 22, 2023"; "22 July 2023" or "22 Jul 2023".
+_NAME_FIRST = r"^([A-Za-z]+) (\d{1,2}), (\d{4})$"
+_DAY_FIRST = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$"
+
+
+def _named(text: Column, shape: str, year: int, month: int, day: int) -> Column:
+    """Year-month-day text of a month-name shape, from its capture groups."""
+    name = F.lower(F.regexp_extract(text, shape, month))
+    return F.concat(
+        F.regexp_extract(text, shape, year),
+        F.lit("-"),
+        _month_number(name).cast("string"),
+        F.lit("-"),
+        F.regexp_extract(text, shape, day),
+    )
+
+
 def _parse(text: Column) -> Column:
-    return F.coalesce(*[_try_pattern(text, p) for p in DATE_PATTERNS])
+    """The first reading of ``text`` under the pattern list that is a valid
+    date, or null.
+
+    Each shape of text is rewritten to year-month-day text and parsed once;
+    only a year-last shape has a second, day-first reading. This is the same
+    as trying every pattern in order (shapes of different patterns never
+    overlap), with two parses instead of twelve, which keeps the expression
+    small enough for whole-stage code generation.
+    """
+    first = (
+        F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$3-$4"))
+        .when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3"))
+        .when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, "$4-$1-$3"))
+        .when(text.rlike(_NAME_FIRST), _named(text, _NAME_FIRST, 3, 1, 2))
+        .when(text.rlike(_DAY_FIRST), _named(text, _DAY_FIRST, 3, 2, 1))
+    )
+    second = F.when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, "$4-$3-$1"))
+    return F.coalesce(F.try_to_date(first, "yyyy-M-d"), F.try_to_date(second, "yyyy-M-d"))
+
+
+# Edge white space and a time part in one pass: removing both at once gives
+# the same text as trimming first and then dropping the time part.
+_EDGE_SPACE_OR_TIME = r"^\s+|[T ]\d{1,2}:\d{2}.*$|\s+$"
 
 
 def standardize_date(c: Column) -> Column:
     """Calendar date of a raw date text, or null when no pattern accepts it."""
-    trimmed = trim_space(c)
-    return F.coalesce(_parse(strip_time(trimmed)), _parse(strip_time(_repair(trimmed))))
+    core = F.regexp_replace(c, _EDGE_SPACE_OR_TIME, "")
+    return F.coalesce(_parse(core), _parse(strip_time(_repair(trim_space(c)))))
 
 
 def has_time_part(c: Column) -> Column:

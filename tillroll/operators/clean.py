@@ -10,6 +10,7 @@ input is unparseable; that is one global aggregate, computed first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tillroll.functions import (
     is_negative,
     standardize_date,
 )
-from tillroll.functions.numbers import price_to_cents, to_cents
 from tillroll.schemas import (
     CHECKED,
     CLEAN_COLUMNS,
@@ -30,6 +30,11 @@ from tillroll.schemas import (
     Thresholds,
 )
 
+# Smallest magnitudes that no longer fit the stored decimal(10,2) price and
+# decimal(12,2) total after rounding half up to cents.
+PRICE_LIMIT = Decimal("99999999.995")
+TOTAL_LIMIT = Decimal("9999999999.995")
+
 _PRODUCT_PARTS = [("id", "product_id"), ("name", "product_name"), ("category", "category"), ("price", "price")]
 
 
@@ -160,31 +165,41 @@ def fill_customer(raw: DataFrame, sentinel: str = "Unknown") -> DataFrame:
     )
 
 
-def type_violations(cleaned: DataFrame) -> Column:
-    """Array of the stored columns a cleaned row cannot be stored in.
+def _violation_tests() -> list[tuple[str, Column]]:
+    """(column, test) for each stored limit, in the order rows report them.
 
     Text limits are counted in characters; money must fit its stored decimal
     after rounding half up to cents. Nulls never break a limit.
     """
-    checks = [
-        F.when(F.char_length(F.col(name)) > F.lit(limit), F.lit(name)) for name, limit in TEXT_LIMITS
-    ]
-    checks.append(F.when(F.col("price").isNotNull() & price_to_cents(F.col("price")).isNull(), F.lit("price")))
-    checks.append(
-        F.when(F.col("total_value").isNotNull() & to_cents(F.col("total_value")).isNull(), F.lit("total_value"))
-    )
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    tests = [(name, F.char_length(F.col(name)) > F.lit(limit)) for name, limit in TEXT_LIMITS]
+    # A value fits decimal(p,2) after rounding half up exactly when its
+    # magnitude is below 10^(p-2) - 0.005.
+    tests.append(("price", F.abs(F.col("price")) >= F.lit(PRICE_LIMIT)))
+    tests.append(("total_value", F.abs(F.col("total_value")) >= F.lit(TOTAL_LIMIT)))
+    return tests
+
+
+def storable(cleaned: DataFrame) -> Column:
+    """True when the row breaks no stored limit (a plain conjunction, so it
+    stays inside generated code)."""
+    ok = F.lit(True)
+    for _, broken in _violation_tests():
+        ok = ok & ~F.coalesce(broken, F.lit(False))
+    return ok
+
+
+def type_violations(cleaned: DataFrame) -> Column:
+    """Array of the stored columns a row cannot be stored in, in column
+    order; empty for a storable row. Column names hold no commas, so the
+    names of the broken columns are joined and split again, which keeps the
+    expression inside generated code."""
+    names = F.concat_ws(",", *[F.when(broken, F.lit(name)) for name, broken in _violation_tests()])
+    return F.when(names == "", F.array().cast("array<string>")).otherwise(F.split(names, ","))
 
 
 def conform_violations(cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of a cleaned table that break a stored limit, with the reasons in
     column order. Rows that break nothing are absent."""
-    return (
-        cleaned.select(F.col("transaction_id"), type_violations(cleaned).alias("reasons"), *[F.col(k) for k in keep])
-        .where(F.size("reasons") > 0)
+    return cleaned.where(~storable(cleaned)).select(
+        F.col("transaction_id"), type_violations(cleaned).alias("reasons"), *[F.col(k) for k in keep]
     )
-
-
-def storable(cleaned: DataFrame) -> Column:
-    """True when the row breaks no stored limit."""
-    return F.size(type_violations(cleaned)) == 0

@@ -71,12 +71,11 @@ def resume_stopped_load(
             part = join_small(rows, chunk, FILE_COLUMN, "left_semi")
         else:
             part = rows
-        # Range partitioning by (file, id) gives each task a contiguous run
-        # of files, so few files per partition, and splits a file that holds
-        # a large share of the rows over several tasks.
-        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Rebalancing by file puts each file's rows together; adaptive
+        # execution splits a file that holds a large share of the rows over
+        # several tasks and merges small ones, without a sampling pass.
         (
-            part.repartitionByRange(n_parts, FILE_COLUMN, "transaction_id")
+            part.hint("rebalance", FILE_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(FILE_COLUMN)
