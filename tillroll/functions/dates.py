@@ -149,6 +149,18 @@ def standardize_date(c: Column) -> Column:
     return F.coalesce(_parse(core), _parse(strip_time(_repair(trim_space(c)))))
 
 
+def first_pass_date(c: Column) -> Column:
+    """The standard date before any repair: the patterns on the trimmed,
+    time-stripped text."""
+    return _parse(F.regexp_replace(c, _EDGE_SPACE_OR_TIME, ""))
+
+
+def repaired_text(c: Column) -> Column:
+    """The text the repair pass parses: split digit pairs joined, white-space
+    runs turned into ``-``, time part dropped."""
+    return strip_time(_repair(trim_space(c)))
+
+
 def has_time_part(c: Column) -> Column:
     """True when standardisation removes a time part; false for null."""
     trimmed = trim_space(c)

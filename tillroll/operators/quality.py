@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import date_pattern, has_time_part, standardize_date
-from tillroll.functions.dates import slash_readings
+from tillroll.functions.dates import first_pass_date, repaired_text, slash_readings
 from tillroll.schemas import QUALITY_ISSUES, RECORD_FIELDS, Thresholds
 
 # Row-level checks (all but duplicate ids), by issue name.
@@ -195,3 +195,13 @@ def ambiguous_date_rows(raw: DataFrame) -> DataFrame:
         .where(F.col("month_first").isNotNull() & F.col("day_first").isNotNull())
         .where(F.col("month_first") != F.col("day_first"))
     )
+
+
+def repaired_date_values(raw: DataFrame) -> DataFrame:
+    """Distinct date texts that only the repair pass can standardise, with the
+    repaired text, the date it gives and how many rows carry the text."""
+    per_text = raw.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"))
+    d = F.col("date")
+    return per_text.where(first_pass_date(d).isNull()).select(
+        "date", repaired_text(d).alias("repaired"), standardize_date(d).alias("date_std"), "n_rows"
+    ).where(F.col("date_std").isNotNull())

@@ -34,9 +34,15 @@ def sales_by_region(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def positive_sales(cleaned: DataFrame) -> DataFrame:
+    """(region, total_value) of the rows whose total, rounded to cents, is
+    above zero; zero, negative and null totals are dropped."""
+    return cleaned.select("region", _row_total().alias("total_value")).where(F.col("total_value") > 0)
+
+
 def sales_by_region_positive(cleaned: DataFrame) -> DataFrame:
     """Regional sales over rows whose rounded total is above zero."""
-    positive = cleaned.select("region", _row_total().alias("t")).where(F.col("t") > 0)
+    positive = positive_sales(cleaned).withColumnRenamed("total_value", "t")
     return (
         positive.groupBy("region")
         .agg(_sum_total(F.col("t"), "total_sales"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dedup
+from tillroll.operators.clean import flatten_product
 from tillroll.plans.inputs import landing_lines, raw_sales
 from tillroll.sources import json_records
 
@@ -28,6 +29,13 @@ def read_sales_json(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def flatten_product_tolerant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the JSON feed with the product flattened; a product that
+    arrives as a bare id, null or any non-object gives four null columns."""
+    records = json_records.read_sales_json(landing_lines(spark, base_dir), keep_before=("msg_offset",))
+    return flatten_product(records)
+
+
 def quarantine_malformed_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inbound lines that are not JSON objects, with the reason."""
     return json_records.quarantine_malformed_json(landing_lines(spark, base_dir), keep=_LINE_KEYS)
@@ -100,3 +108,9 @@ SELECT msg_offset, file_name, line_no, body,
 FROM txn_landing
 WHERE trim(regexp_replace(body, '\\s+', ' ', 'g')) = '' OR NOT json_valid(body) OR json_type(body) <> 'OBJECT'
 """
+
+FLATTEN_PRODUCT_TOLERANT_SQL = f"""
+SELECT msg_offset, transaction_id, customer_id, product.id AS product_id, product.name AS product_name,
+       product.category AS category, product.price AS price, quantity, date, region
+FROM ({READ_SALES_JSON_SQL}) r
+"""

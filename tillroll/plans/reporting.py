@@ -27,6 +27,11 @@ def sales_by_region_positive(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.sales_by_region_positive(batch_sales(spark, base_dir))
 
 
+def filter_positive_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(region, total_value) of batch-clean rows with a positive total."""
+    return ops.positive_sales(batch_sales(spark, base_dir, per_row=True))
+
+
 def top_products(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The n products with the largest sales."""
     return ops.top_products(_enriched(spark, base_dir), n)
@@ -142,3 +147,8 @@ SELECT region, rank, product_id, product_name, total_sales FROM (
         FROM ({ENRICH_FACT_WITH_PRODUCTS_SQL}) e GROUP BY region, product_id, product_name) g) r
 WHERE rank <= 5
 """
+
+FILTER_POSITIVE_SALES_SQL = f"""
+SELECT region, t AS total_value
+FROM (SELECT region, {_ROW_TOTAL} AS t FROM ({BATCH_SALES_SQL}) c) x WHERE t > 0
+"""
