@@ -60,3 +60,15 @@ def test_expand_keeps_sample_first(spark):
     out = generate.expand_sample_dataset(s, 20, seed=1)
     assert out.count() == 20
     assert generate.expand_sample_dataset(s, 3, seed=1).count() == 7
+
+
+def test_expansion_rounds_continue_ids(spark):
+    from tillroll.plans.expansion import expand_rounds
+
+    s = sample(spark, ids=("T001", "T001", "T999", "T1000", "TX-77", None, "S-0042"))
+    out = expand_rounds(s, rounds=3, num_records=40, seed=5).collect()
+    assert [r["n_rows"] for r in out] == [40, 80, 120]
+    assert [(r["first_new_id"], r["last_new_id"], r["next_id"]) for r in out] == [
+        ("T1001", "T1033", 1034), ("T1034", "T1073", 1074), ("T1074", "T1113", 1114)
+    ]
+    assert {r["repeated_id_rows"] for r in out} == {2}

@@ -107,20 +107,23 @@ def ensure_table(spark: SparkSession, path: str, schema) -> None:
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str) -> str | None:
     """Replace the table at ``path`` with ``df`` as one swap.
 
     ``df`` may read the table it replaces: it is fully written to a staging
-    folder before the old folder is moved aside.
+    folder before the old folder is moved aside. The replaced version is
+    kept next to the table (``<path>.previous-<token>``) and its folder is
+    returned; removing old versions is left to the retention policy of
+    whoever owns the table.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"
-    backup = f"{path.rstrip('/')}.replaced-{token}"
+    previous = f"{path.rstrip('/')}.previous-{token}"
     df.write.mode("errorifexists").parquet(staging)
     fs, target = _hadoop_path(spark, path)
     _, staged = _hadoop_path(spark, staging)
-    _, moved = _hadoop_path(spark, backup)
+    _, moved = _hadoop_path(spark, previous)
     had_old = bool(fs.exists(target))
     if had_old and not fs.rename(target, moved):
         raise OSError(f"could not move {path} aside")
@@ -128,8 +131,7 @@ def replace_table(df: DataFrame, path: str) -> None:
         if had_old:
             fs.rename(moved, target)
         raise OSError(f"could not move the new table into {path}")
-    if had_old:
-        fs.delete(moved, True)
+    return previous if had_old else None
 
 
 def append_counted(df: DataFrame, path: str, batch_size: int | None = None) -> int:
