@@ -72,3 +72,23 @@ def test_expansion_rounds_continue_ids(spark):
         ("T1001", "T1033", 1034), ("T1034", "T1073", 1074), ("T1074", "T1113", 1114)
     ]
     assert {r["repeated_id_rows"] for r in out} == {2}
+
+
+def test_uniform_cells_within_four_standard_errors(spark):
+    from collections import Counter
+
+    n = 30000
+    out = generate.generate_sales_records(sample(spark), n + 7, seed=11).collect()
+    checks = {
+        "quantity": ([r["quantity"] for r in out if r["quantity"] > 0], range(1, 21)),
+        "customer": ([r["customer_id"] for r in out if r["customer_id"]], [f"C{i:03d}" for i in range(1, 101)]),
+        "region": ([r["region"] for r in out], ["North", "north", "East", "x"]),
+        "day": ([r["date"][:10] for r in out if r["date"].endswith("Z")], None),
+    }
+    for name, (values, cells) in checks.items():
+        counts = Counter(values)
+        cells = list(cells) if cells is not None else sorted(counts)
+        assert set(counts) == set(cells), name
+        p = 1 / len(cells)
+        se = (len(values) * p * (1 - p)) ** 0.5
+        assert all(abs(counts[c] - len(values) * p) <= 4 * se for c in cells), name
