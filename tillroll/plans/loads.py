@@ -136,14 +136,14 @@ APPEND_RESULT = "table_name string, rows_appended bigint, batches bigint"
 
 
 def append_in_batches(rows: DataFrame, table_path: str, batch_size: int = 1000, table_name: str = "transactions") -> DataFrame:
-    """Append ``rows`` to a stored table in files of at most ``batch_size``
-    rows, without a key check; empty input writes nothing. Returns the table
-    name, rows appended and ceil(rows / batch_size) batches."""
+    """Append ``rows`` to a stored table without a key check; empty input
+    writes nothing. Returns the table name, rows appended and the number of
+    ``batch_size`` batches they make, ceil(rows / batch_size)."""
     spark = rows.sparkSession
     if rows.isEmpty():
         return spark.createDataFrame([(table_name, 0, 0)], APPEND_RESULT)
     stored_schema = spark.read.parquet(table_path).schema
-    n = append_counted(conform_to(rows, stored_schema), table_path, batch_size)
+    n = append_counted(conform_to(rows, stored_schema), table_path)
     return spark.createDataFrame([(table_name, n, batches_for(n, batch_size))], APPEND_RESULT)
 
 
@@ -168,7 +168,7 @@ def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000) -> li
     for order, (name, df) in enumerate(tables.in_order(), start=1):
         path = os.path.join(warehouse, name)
         ensure_table(df.sparkSession, path, df.schema)
-        rows = 0 if df.isEmpty() else append_counted(df, path, batch_size)
+        rows = 0 if df.isEmpty() else append_counted(df, path)
         out.append((order, name, rows, batches_for(rows, batch_size)))
     return out
 

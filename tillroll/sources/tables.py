@@ -134,19 +134,18 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     return previous if had_old else None
 
 
-def append_counted(df: DataFrame, path: str, batch_size: int | None = None) -> int:
+def append_counted(df: DataFrame, path: str) -> int:
     """Append ``df`` to the table at ``path`` and return the rows written.
 
     Rows are counted while they are written (``observe``), without a second
-    pass. ``batch_size`` caps the rows per output file.
+    pass. File sizes follow the data's partitions: a load's batch size is a
+    unit of reporting, not of files, since capping files at a batch's rows
+    would turn a large load into a flood of tiny files.
     """
     from pyspark.sql import Observation
 
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
-    if batch_size:
-        writer = writer.option("maxRecordsPerFile", batch_size)
-    writer.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get["rows"])
 
 
