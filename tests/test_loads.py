@@ -157,3 +157,29 @@ def test_upsert_products_and_merge_customers(spark, scratch):
     out = {r["customer_id"]: r["is_new"] for r in merges.merge_customer_dimension(landed_df(spark, batch), customers).collect()}
     assert out == {"C1": False, "Unknown": True}
     assert spark.read.parquet(customers).count() == 2
+
+
+def test_upsert_rewrites_only_touched_months(spark, scratch):
+    import datetime as dt
+
+    from tillroll.plans.layout import layout_by_month
+
+    fact = fact_transactions(clean(valid(spark), CHECKED)).withColumn(
+        "loaded_at", F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz")
+    )
+    flat_path, laid_path = os.path.join(scratch, "flat"), os.path.join(scratch, "laid")
+    fact.write.parquet(flat_path)
+    layout_by_month(fact, laid_path)
+    untouched = os.path.join(laid_path, "period=2023-03")
+    before = sorted(os.listdir(untouched))
+    # T1000 moves from January to May; T7000 is new in February.
+    batch = landed([
+        ("T1000", "C001", ("P00", "Item P00", "Gadgets", "10.50"), 4, "2023-05-09T00:00:00Z", "North"),
+        ("T7000", "C002", ("P01", "Item P01", "Gadgets", "11.50"), 2, "2023-02-02T00:00:00Z", "South"),
+    ])
+    whole = merges.upsert_fact_transactions(landed_df(spark, batch), flat_path)
+    scoped = merges.upsert_fact_transactions(landed_df(spark, batch), laid_path, period="period")
+    assert rows_of(scoped.drop("period").collect()) == rows_of(whole.collect())
+    assert sorted(os.listdir(untouched)) == before
+    periods = {r["period"] for r in spark.read.parquet(laid_path).where("transaction_id = 'T1000'").collect()}
+    assert periods == {"2023-05"}
