@@ -132,11 +132,12 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
         parsed = lines.withColumn("_v", F.try_parse_json("body"))
         accepted = parsed.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
         firsts = accepted.groupBy(*LINE_KEY).agg(F.min(F.struct("msg_offset", "arrived_at")).alias("_first"))
-        earlier = _earlier_keys(spark, keys_path, batch_id)
+        # Only lines of files in this batch can be second deliveries; the
+        # loaded keys are stored by file bucket, so only the buckets of this
+        # batch's files are read.
+        buckets = [r[0] for r in lines.select(_file_bucket().alias("b")).distinct().collect()]
+        earlier = _earlier_keys(spark, keys_path, batch_id, buckets)
         if earlier is not None:
-            # Only lines of files in this batch can be second deliveries.
-            batch_files = lines.select("file_name").distinct()
-            earlier = join_small(earlier, batch_files, "file_name", "left_semi")
             firsts = firsts.join(earlier, LINE_KEY, "left_anti")
         firsts = firsts.select(
             F.col("_first.msg_offset").alias("msg_offset"),
@@ -150,16 +151,27 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
             F.col("file_name").alias("src_file"),
             F.col("arrived_at").alias("ingested_at"),
         ).write.mode("overwrite").parquet(os.path.join(raw_path, part))
-        firsts.select(*LINE_KEY).write.mode("overwrite").parquet(os.path.join(keys_path, part))
+        firsts.select(*LINE_KEY, _file_bucket().alias("file_bucket")).write.mode("overwrite").partitionBy(
+            "file_bucket"
+        ).parquet(os.path.join(keys_path, part))
 
     return step
 
 
-def _earlier_keys(spark: SparkSession, keys_path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, keys_path):
+# Number of file buckets the loaded line keys are stored under.
+FILE_BUCKETS = 256
+
+
+def _file_bucket():
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def _earlier_keys(spark: SparkSession, keys_path: str, batch_id: int, buckets: list[int]) -> DataFrame | None:
+    """Line keys loaded by earlier batches, read only in ``buckets``."""
+    if not path_exists(spark, keys_path) or not buckets:
         return None
     keys = spark.read.parquet(keys_path)
-    return keys.where(F.col("batch_id") < batch_id).select(*LINE_KEY)
+    return keys.where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(buckets)).select(*LINE_KEY)
 
 
 def ingest_landing_json(
