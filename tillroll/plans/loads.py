@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import price_to_cents, to_cents
 from tillroll.operators import reports, star
-from tillroll.operators.clean import clean, conform_violations
+from tillroll.operators.clean import any_unparseable_date, clean, conform_violations
 from tillroll.operators.keys import KeyAuditError, audit_primary_keys
 from tillroll.operators.quality import quality_check_counts, quality_summary
 from tillroll.plans.inputs import raw_sales
@@ -214,10 +214,15 @@ def write_quality(counts: DataFrame, warehouse: str) -> None:
     )
 
 
-def batch_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) -> DataFrame:
-    """The batch load: batch-clean, record the checks, load, report."""
+def batch_etl_load(
+    raw: DataFrame, warehouse: str, batch_size: int = 1000, any_unparseable: bool | None = None
+) -> DataFrame:
+    """The batch load: batch-clean, record the checks, load, report.
+
+    ``any_unparseable`` may be given when already known for ``raw``.
+    """
     spark = raw.sparkSession
-    cleaned = clean(raw, BATCH)
+    cleaned = clean(raw, BATCH, any_unparseable=any_unparseable)
     write_quality(quality_check_counts(cleaned), warehouse)
     loaded = load_star_schema(cleaned, warehouse, batch_size)
     write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
@@ -295,7 +300,9 @@ def run_load_star_schema(spark: SparkSession, base_dir: str, batch_size: int = 1
     """Load batch-cleaned ``txn_raw`` into a new warehouse's star tables."""
     warehouse = run_dir(spark, "load_star_schema")
     try:
-        return load_star_schema(clean(spread(raw_sales(spark, base_dir)), BATCH), warehouse, batch_size)
+        raw = raw_sales(spark, base_dir)
+        cleaned = clean(spread(raw), BATCH, any_unparseable=any_unparseable_date(raw))
+        return load_star_schema(cleaned, warehouse, batch_size)
     except LoadRejected as err:
         return _rejected(spark, LOAD_RESULT, err)
 
@@ -304,7 +311,8 @@ def run_batch_etl_load(spark: SparkSession, base_dir: str, batch_size: int = 100
     """The batch load of ``txn_raw`` into a new warehouse."""
     warehouse = run_dir(spark, "batch_etl_load")
     try:
-        return batch_etl_load(spread(raw_sales(spark, base_dir)), warehouse, batch_size)
+        raw = raw_sales(spark, base_dir)
+        return batch_etl_load(spread(raw), warehouse, batch_size, any_unparseable_date(raw))
     except LoadRejected as err:
         return _rejected(spark, LOAD_RESULT, err)
 
