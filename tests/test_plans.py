@@ -26,3 +26,22 @@ def test_column_pruning_reaches_the_scan(spark, data_dir):
 def test_catalogue_join_is_broadcast(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     assert "BroadcastHashJoin" in plan_text(reporting.enrich_fact_with_products(spark, base))
+
+
+def test_monthly_report_parses_dates_after_aggregating(spark, data_dir):
+    """The date expression sits above the first aggregation, so it runs once
+    per distinct date text rather than once per row."""
+    base = os.path.join(data_dir, "sf0.001")
+    plan = reporting.monthly_sales(spark, base)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    first_agg = max(i for i, line in enumerate(lines) if "HashAggregate" in line or "SortAggregate" in line)
+    assert not any("try_to_date" in line for line in lines[first_agg:])
+
+
+def test_cleaning_is_one_narrow_stage(spark, data_dir):
+    """Cleaning adds no shuffle; the only exchange allowed is the one that
+    spreads a single-task input over the cluster."""
+    base = os.path.join(data_dir, "sf0.01")
+    plan = cleaning.clean_checked(spark, base)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) <= 1 and all("RoundRobinPartitioning" in line for line in exchanges)
