@@ -4,7 +4,8 @@ One ``select`` does all the row-level work (flatten, dates, prices,
 quantities, customers, totals and flags), so cleaning is a single narrow,
 code-generated stage with no shuffle. The only preset that needs more than one
 row is ``batch``, whose date flag depends on whether any date of the whole
-input is unparseable; that is one global aggregate, computed first.
+input is unparseable; that is a probe over the distinct date texts, run
+first.
 """
 
 from __future__ import annotations
@@ -108,8 +109,8 @@ def clean(
         customer = F.coalesce(raw_customer, F.lit(rules.sentinel))
         missing = raw_customer.isNull()
 
-    # Row-level values first; flags that read them follow in a second
-    # projection, which Catalyst collapses into the first.
+    # Row-level values first; the flags that read them (date flag, suspicious
+    # flag) follow in a second projection, so each value is computed once.
     stage = raw.select(
         F.col("transaction_id"),
         customer.alias("customer_id"),

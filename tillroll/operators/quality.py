@@ -1,9 +1,11 @@
 """The eight data-quality checks and the reports built on them.
 
 Checks never remove rows. Seven of them are row-level predicates; the eighth,
-repeated transaction ids, needs a grouping by id. All eight counts come out of
-one scan: rows are pre-aggregated per id (map-side partial aggregation keeps a
-hot id to one row per task), then summed.
+repeated transaction ids, needs a grouping by id. The counts come from two
+aggregations: the row-level ones are combined per date text (so each distinct
+date text is standardised once), and duplicates from a grouping that shuffles
+only (id, count). Both combine map-side first, so a hot id or date costs one
+row per task before the shuffle.
 """
 
 from __future__ import annotations
