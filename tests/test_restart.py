@@ -89,8 +89,11 @@ def stream_source(spark, folder, batch, rows):
 def test_streams_count_each_row_once_across_restarts(spark, scratch):
     src = os.path.join(scratch, "src")
     t0 = dt.datetime(2023, 3, 1)
-    one = landed(valid_rows(n=6, prefix="A", day=3), start=t0)
-    two = landed(valid_rows(n=4, prefix="A", day=3), start=dt.datetime(2023, 5, 1))
+    # Null ids are one shared value, already repeated in the first delivery
+    # and growing in the second.
+    null_id = (None, "C9", ("P00", "Item P00", "Gadgets", "10.50"), 1, "2023-01-05", "North")
+    one = landed(valid_rows(n=6, prefix="A", day=3) + [null_id, null_id], start=t0)
+    two = landed(valid_rows(n=4, prefix="A", day=3) + [null_id], start=dt.datetime(2023, 5, 1))
     stream_source(spark, src, 1, one)
     out = {k: (os.path.join(scratch, k), os.path.join(scratch, k + ".ckpt")) for k in ("clean", "region", "quality", "late")}
 
@@ -102,7 +105,7 @@ def test_streams_count_each_row_once_across_restarts(spark, scratch):
 
     run_all()
     dup = {r["issue"]: r["n"] for r in jobs.quality_counts(spark, out["quality"][0]).collect()}
-    assert dup["duplicate_transactions"] == 0
+    assert dup["duplicate_transactions"] == 2
     run_all()
     stream_source(spark, src, 2, two)
     run_all()
