@@ -12,7 +12,7 @@ from tillroll.operators.quality import raw_defect_profile
 from tillroll.plans.inputs import sample_records
 from tillroll.schemas import RECORD_FIELDS
 from tillroll.sources.json_records import read_json_files, write_json_lines
-from tillroll.sources.tables import run_dir
+from tillroll.sources.tables import run_dir, shared_dir
 
 
 def sample_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,8 +86,6 @@ def expand_rounds(sample: DataFrame, rounds: int = 3, num_records: int = 500, se
 
 def expand_dataset_rounds(spark: SparkSession, base_dir: str, rounds: int = 3, num_records: int = 500, seed: int = 0) -> DataFrame:
     """Per round of repeated expansion: size, new ids and repeated ids."""
-    from tillroll.sources.tables import shared_dir
-
     shared_dir(spark)
     return expand_rounds(sample_records(spark, base_dir), rounds, num_records, seed)
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be broadcast to every task.
@@ -142,8 +142,6 @@ def append_counted(df: DataFrame, path: str) -> int:
     unit of reporting, not of files, since capping files at a batch's rows
     would turn a large load into a flood of tiny files.
     """
-    from pyspark.sql import Observation
-
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get["rows"])
