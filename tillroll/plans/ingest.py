@@ -60,17 +60,14 @@ def resume_stopped_load(
     if done is not None:
         pending = join_small(pending, done, FILE_COLUMN, "left_anti")
     n_pending = pending.count()
-    n_commits = 1 if not files_per_commit else max(1, -(-n_pending // files_per_commit))
-    pending = pending.withColumn("_commit", F.pmod(F.xxhash64(FILE_COLUMN), F.lit(n_commits)))
     commits = 0
-    for c in range(n_commits):
+    for in_chunk in _file_ranges(pending, n_pending, files_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
-        chunk = pending.where(F.col("_commit") == c).select(FILE_COLUMN)
-        if n_commits > 1:
-            part = join_small(rows, chunk, FILE_COLUMN, "left_semi")
-        else:
-            part = rows
+        chunk = pending.where(in_chunk)
+        part = rows.where(in_chunk) if files_per_commit else rows
+        if done is not None:
+            part = join_small(part, chunk, FILE_COLUMN, "left_semi")
         # Rebalancing by file puts each file's rows together; adaptive
         # execution splits a file that holds a large share of the rows over
         # several tasks and merges small ones, without a sampling pass.
@@ -86,6 +83,33 @@ def resume_stopped_load(
     return loaded_files(spark, target)
 
 
+# Sampled file names per commit used to place the commit boundaries.
+_SAMPLES_PER_COMMIT = 32
+
+
+def _file_ranges(pending: DataFrame, n_pending: int, files_per_commit: int | None):
+    """Conditions on the file column, one per commit, that split the pending
+    files into contiguous name ranges of about ``files_per_commit`` files.
+
+    Boundaries come from a bounded sample of the names, so no task or driver
+    holds the whole file list. A range condition reaches the Parquet scan, and
+    when inbound files are stored in arrival order its min/max statistics let
+    each commit skip the row groups of other files.
+    """
+    f = F.col(FILE_COLUMN)
+    if not files_per_commit or n_pending <= files_per_commit:
+        return [F.lit(True)]
+    n_commits = -(-n_pending // files_per_commit)
+    fraction = min(1.0, n_commits * _SAMPLES_PER_COMMIT / n_pending)
+    names = sorted(r[0] for r in pending.sample(fraction=fraction, seed=17).collect())
+    bounds = sorted({names[i * len(names) // n_commits] for i in range(1, n_commits)} - {names[0]}) if names else []
+    edges = [None, *bounds, None]
+    return [
+        (f >= lo if lo is not None else F.lit(True)) & (f < hi if hi is not None else F.lit(True))
+        for lo, hi in zip(edges[:-1], edges[1:])
+    ]
+
+
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
     """Rows per inbound file in a file-partitioned target."""
     if not path_exists(spark, target):
