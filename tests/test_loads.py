@@ -58,7 +58,10 @@ def test_star_load_refuses_before_any_write(spark, scratch):
 def test_checked_and_normalizing_loads(spark, scratch):
     checked = loads.checked_etl_load(valid(spark), os.path.join(scratch, "c"), batch_size=10).collect()
     assert [r["rows"] for r in checked][2] == 12
-    assert os.path.exists(os.path.join(scratch, "c", "reports", "top_products"))
+    loads_done = os.listdir(os.path.join(scratch, "c", "reports"))
+    assert len(loads_done) == 1
+    assert os.path.exists(os.path.join(scratch, "c", "reports", loads_done[0], "top_products"))
+    assert os.path.exists(os.path.join(scratch, "c", "quality", os.listdir(os.path.join(scratch, "c", "quality"))[0], "summary"))
     norm = loads.normalize_sales_to_star(clean(valid(spark), BASIC), os.path.join(scratch, "n")).collect()
     assert [(r["table_name"], r["rows"]) for r in norm][2] == ("transactions", 12)
     periods = layout.period_counts(spark, os.path.join(scratch, "n", "transactions")).collect()

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
+from datetime import datetime, timezone
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,10 +198,20 @@ def stored_reports(warehouse: str, spark: SparkSession, positive: bool = True, n
     }
 
 
-def write_reports(found: dict[str, DataFrame], warehouse: str) -> None:
-    """Store each report as ``<warehouse>/reports/<name>``."""
+def _load_folder(warehouse: str, kind: str) -> str:
+    """A new folder for one load's outputs of one kind, so that repeated loads
+    into a warehouse never replace each other's records."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(warehouse, kind, f"load={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def write_reports(found: dict[str, DataFrame], warehouse: str) -> str:
+    """Store each report as ``<warehouse>/reports/load=<id>/<name>``; returns
+    the load's report folder."""
+    folder = _load_folder(warehouse, "reports")
     for name, df in found.items():
-        df.write.mode("overwrite").parquet(os.path.join(warehouse, "reports", name))
+        df.write.mode("errorifexists").parquet(os.path.join(folder, name))
+    return folder
 
 
 def write_quality(counts: DataFrame, warehouse: str) -> None:
@@ -208,11 +220,10 @@ def write_quality(counts: DataFrame, warehouse: str) -> None:
     The eight counts are computed once and the summary is derived from the
     stored counts."""
     spark = counts.sparkSession
-    path = os.path.join(warehouse, "quality", "counts")
-    counts.write.mode("overwrite").parquet(path)
-    quality_summary(spark.read.parquet(path)).write.mode("overwrite").parquet(
-        os.path.join(warehouse, "quality", "summary")
-    )
+    folder = _load_folder(warehouse, "quality")
+    path = os.path.join(folder, "counts")
+    counts.write.mode("errorifexists").parquet(path)
+    quality_summary(spark.read.parquet(path)).write.mode("errorifexists").parquet(os.path.join(folder, "summary"))
 
 
 def batch_etl_load(
