@@ -26,7 +26,7 @@ from tillroll.plans.inputs import SQL_TYPE_VIOLATIONS, checked_sales_sql, raw_sa
 from tillroll.plans.records import READ_SALES_JSON_SQL
 from tillroll.schemas import CHECKED, RECORD_FIELDS
 from tillroll.sources import json_records
-from tillroll.sources.tables import join_small, path_exists, run_dir, shared_dir
+from tillroll.sources.tables import join_small, path_exists, run_dir, shared_dir, spread
 
 FILE_COLUMN = "src_file"
 
@@ -121,7 +121,7 @@ def run_resume_stopped_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """File-by-file load of ``txn_raw`` into a new target."""
     base = run_dir(spark, "resume_stopped_load")
     return resume_stopped_load(
-        raw_sales(spark, base_dir), os.path.join(base, "transactions"), os.path.join(base, "committed_files")
+        spread(raw_sales(spark, base_dir)), os.path.join(base, "transactions"), os.path.join(base, "committed_files")
     )
 
 
