@@ -43,3 +43,24 @@ def test_quarantine_reasons_and_law(spark):
                  12: "not_object", 13: "not_object", 14: "not_object"}
     parsed = read_sales_json(lines(spark)).count()
     assert parsed + len(q) == len(LINES)
+
+
+def test_read_json_array_files(spark, scratch):
+    import json
+    import os
+
+    from tillroll.sources.json_records import read_json_files
+
+    # Two made-up records in one JSON array file, one of them with nulls.
+    records = [
+        {"transaction_id": "T1", "customer_id": "C1", "product": {"id": "P1", "name": "n", "category": "c",
+         "price": "1.50"}, "quantity": 2, "date": "2023-01-01", "region": "North"},
+        {"transaction_id": "T2", "customer_id": None, "product": None, "quantity": -1, "date": None, "region": None},
+    ]
+    path = os.path.join(scratch, "sales.json")
+    with open(path, "w") as f:
+        json.dump(records, f)
+    rows = {r["transaction_id"]: r for r in read_json_files(spark, path, array_files=True).collect()}
+    assert set(rows) == {"T1", "T2"}
+    assert rows["T1"]["product"]["price"] == "1.50" and rows["T2"]["quantity"] == -1
+    assert rows["T2"]["product"] is None

@@ -104,9 +104,17 @@ def quarantine_malformed_json(lines: DataFrame, body: str = "body", keep=()) ->
     )
 
 
-def read_json_files(spark, paths) -> DataFrame:
-    """Read JSON Lines files of sale records with the fixed record schema."""
-    return spark.read.schema(RAW_RECORD).json(paths)
+def read_json_files(spark, paths, array_files: bool = False) -> DataFrame:
+    """Read files of sale records with the fixed record schema.
+
+    JSON Lines by default, which Spark splits across tasks. With
+    ``array_files``, each file holds one JSON array of records and is read
+    whole by one task, so large inputs should arrive as many files.
+    """
+    reader = spark.read.schema(RAW_RECORD)
+    if array_files:
+        reader = reader.option("multiLine", True)
+    return reader.json(paths)
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:
