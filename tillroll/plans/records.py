@@ -13,12 +13,14 @@ _LINE_KEYS = ("msg_offset", "file_name", "line_no")
 
 
 def drop_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct raw record with its first arrival and copies."""
+    """One row per distinct raw record with its first arrival and number of
+    copies, collapsing replays and re-sent files."""
     return dedup.drop_exact_duplicates(raw_sales(spark, base_dir))
 
 
 def latest_record_per_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest arrived version of each transaction id."""
+    """The latest arrived version of each transaction id; ids whose latest
+    versions disagree are flagged as tied instead of picking one."""
     return dedup.latest_record_per_transaction(raw_sales(spark, base_dir))
 
 

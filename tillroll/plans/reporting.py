@@ -18,12 +18,13 @@ def enrich_fact_with_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total sales per region, largest first."""
+    """Total sales per region (exact text, null as a group), largest first."""
     return ops.sales_by_region(checked_sales(spark, base_dir, keep=()))
 
 
 def sales_by_region_positive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Regional sales over positive (signed, batch-clean) totals only."""
+    """Regional sales over positive (signed, batch-clean) totals only, as the
+    batch load reports it; differs from sales_by_region where refunds exist."""
     return ops.sales_by_region_positive(batch_sales(spark, base_dir))
 
 
@@ -33,12 +34,12 @@ def filter_positive_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    """The n products with the largest sales."""
+    """The n products with the largest sales, ranked, ties by product id."""
     return ops.top_products(_enriched(spark, base_dir), n)
 
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total sales per month of sale."""
+    """Total sales per month of sale; late arrivals count in their sale month."""
     return ops.monthly_sales(checked_sales(spark, base_dir, keep=()))
 
 
