@@ -27,7 +27,7 @@ from tillroll.operators.clean import any_unparseable_date, clean, conform_violat
 from tillroll.operators.keys import KeyAuditError, audit_primary_keys
 from tillroll.operators.quality import quality_check_counts, quality_summary
 from tillroll.plans.inputs import raw_sales
-from tillroll.plans.layout import layout_by_month
+from tillroll.plans.layout import PERIOD, layout_by_month, with_period
 from tillroll.schemas import BASIC, BATCH, CHECKED, SALES_COLUMNS
 from tillroll.sources.tables import (
     append_counted,
@@ -165,8 +165,15 @@ class StarTables:
         return [("customers", self.customers), ("products", self.products), ("transactions", self.transactions)]
 
 
+def create_star(tables: StarTables, warehouse: str) -> None:
+    """Create the typed star tables (empty) unless they exist."""
+    for name, df in tables.in_order():
+        ensure_table(df.sparkSession, os.path.join(warehouse, name), df.schema)
+
+
 def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000) -> list[tuple[int, str, int, int]]:
-    """Append customers, products, then transactions; rows and batches each."""
+    """Append customers, then products, then transactions; rows and batches
+    of each."""
     out = []
     for order, (name, df) in enumerate(tables.in_order(), start=1):
         path = os.path.join(warehouse, name)
@@ -179,10 +186,11 @@ def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000) -> li
 def load_star_schema(cleaned_batch: DataFrame, warehouse: str, batch_size: int = 1000) -> DataFrame:
     """Load customers, products and transactions from batch-cleaned rows."""
     spark = cleaned_batch.sparkSession
-    audit_before_load(cleaned_batch)
     tables = StarTables(
         star.dim_customers(cleaned_batch), star.dim_products(cleaned_batch), star.fact_transactions(cleaned_batch)
     )
+    create_star(tables, warehouse)
+    audit_before_load(cleaned_batch)
     return spark.createDataFrame(write_star(tables, warehouse, batch_size), LOAD_RESULT)
 
 
@@ -245,9 +253,10 @@ def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) ->
     """The default load: checked cleaning, checks, audits, load, reports."""
     spark = raw.sparkSession
     cleaned = clean(raw, CHECKED)
+    tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
+    create_star(tables, warehouse)
     write_quality(quality_check_counts(cleaned), warehouse)
     audit_before_load(cleaned)
-    tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
     result = write_star(tables, warehouse, batch_size)
     write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return spark.createDataFrame(result, LOAD_RESULT)
@@ -260,16 +269,18 @@ def normalize_sales_to_star(sales: DataFrame, warehouse: str) -> DataFrame:
     month, region and product filters read less data.
     """
     spark = sales.sparkSession
-    audit_before_load(sales)
     customers = star.dim_customers_unknown(sales)
     products = star.dim_products(sales)
     fact = star.fact_from_sales(sales)
+    fact_path = os.path.join(warehouse, "transactions")
+    for name, df in [("customers", customers), ("products", products)]:
+        ensure_table(spark, os.path.join(warehouse, name), df.schema)
+    ensure_table(spark, fact_path, with_period(fact).schema, partition_by=PERIOD)
+    audit_before_load(sales)
     out = []
     for order, (name, df) in enumerate([("customers", customers), ("products", products)], start=1):
-        path = os.path.join(warehouse, name)
-        ensure_table(spark, path, df.schema)
-        out.append((order, name, append_counted(df, path)))
-    fact_rows = layout_by_month(fact, os.path.join(warehouse, "transactions"))
+        out.append((order, name, append_counted(df, os.path.join(warehouse, name))))
+    fact_rows = layout_by_month(fact, fact_path, mode="append")
     out.append((3, "transactions", fact_rows))
     write_reports(stored_reports(warehouse, spark, positive=False), warehouse)
     return spark.createDataFrame(out, NORMALIZE_RESULT)

@@ -101,10 +101,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> None:
+def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> None:
     """Create an empty table with ``schema`` at ``path`` unless one exists."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> str | None:
