@@ -47,6 +47,12 @@ def test_star_load_order_rows_and_batches(spark, scratch):
     assert rows["transactions"] == (12, 3)
     assert rows["products"] == (3, 1)
     assert "GUEST" in {r[0] for r in spark.read.parquet(os.path.join(scratch, "customers")).collect()}
+    # Dimensions are written before the fact: compare the data files' times.
+    def newest(name):
+        folder = os.path.join(scratch, name)
+        return max(os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    assert newest("customers") <= newest("products") <= newest("transactions")
 
 
 def test_star_load_refuses_before_any_write(spark, scratch):
