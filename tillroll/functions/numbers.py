@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import trim_space
-from tillroll.schemas import WORKING_PRICE
+from tillroll.schemas import STORED_PRICE, STORED_TOTAL, WORKING_PRICE
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent. Grouped digits, currency signs, NaN and Infinity fail.
@@ -43,10 +43,12 @@ def to_decimal(c: Column, precision: int, scale: int) -> Column:
 
 
 def to_cents(c: Column) -> Column:
-    """A money total rounded half up to cents, as stored (decimal(12,2))."""
-    return to_decimal(c, 12, 2)
+    """A money total rounded half up to cents, as stored (decimal(12,2));
+    null when it does not fit."""
+    return c.try_cast(STORED_TOTAL)
 
 
 def price_to_cents(c: Column) -> Column:
-    """A price rounded half up to cents, as stored (decimal(10,2))."""
-    return to_decimal(c, 10, 2)
+    """A price rounded half up to cents, as stored (decimal(10,2)); null when
+    it does not fit."""
+    return c.try_cast(STORED_PRICE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import price_to_cents, to_cents
-from tillroll.schemas import FACT_COLUMNS_11, FACT_COLUMNS_12, UNKNOWN_CUSTOMER
+from tillroll.schemas import FACT_COLUMNS_11, FACT_COLUMNS_12, PRODUCT_DIM_COLUMNS, UNKNOWN_CUSTOMER
 
 
 def dim_products(cleaned: DataFrame) -> DataFrame:
@@ -15,11 +15,8 @@ def dim_products(cleaned: DataFrame) -> DataFrame:
     Conflicting attributes give extra rows; they are reported by the key
     audits, never resolved here.
     """
-    return (
-        cleaned.where(F.col("product_id").isNotNull())
-        .select("product_id", "product_name", "category", price_to_cents(F.col("price")).alias("price"))
-        .distinct()
-    )
+    cols = [price_to_cents(F.col(c)).alias(c) if c == "price" else F.col(c) for c in PRODUCT_DIM_COLUMNS]
+    return cleaned.where(F.col("product_id").isNotNull()).select(*cols).distinct()
 
 
 def dim_customers(records: DataFrame) -> DataFrame:

@@ -35,7 +35,6 @@ RAW_RECORD = T.StructType(
 LANDING_FIELDS = ["src_file", "ingested_at"]
 
 WORKING_PRICE = T.DecimalType(18, 6)
-WORKING_TOTAL = T.DecimalType(29, 6)
 STORED_PRICE = T.DecimalType(10, 2)
 STORED_TOTAL = T.DecimalType(12, 2)
 SUM_TOTAL = T.DecimalType(22, 2)
