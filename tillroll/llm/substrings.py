@@ -72,8 +72,9 @@ def match_group(group: pd.DataFrame, length: int) -> pd.DataFrame:
     repeated[index.order[twins]] = repeated[index.order[twins - 1]] = True
     found = []
     pieces = [(key, start + i, data[i : i + CHUNK + length - 1]) for key, start, data in zip(streams["key"], streams["start"], streams["data"], strict=True) for i in range(0, len(data) - length + 1, CHUNK)]
-    for i in range(0, len(pieces), 512):
-        part = pieces[i : i + 512]
+    pieces.sort(key=lambda p: len(p[2]))  # texts read side by side are of like length
+    for i in range(0, len(pieces), 1024):
+        part = pieces[i : i + 1024]
         for (key, start, data), at in zip(part, index.pointers([p[2] for p in part]), strict=True):
             hashes = run_hashes(_codes(data), length)
             at = at[: len(hashes)]

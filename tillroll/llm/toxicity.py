@@ -224,7 +224,7 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Logistic regression drawn to weights that hold without any data."""
     start = np.array([-3.0, 1.0, 0.9, 0.1])
-    pull = np.diag([0.1, 20.0, 20.0, 20.0])
+    pull = np.diag([1.0, 20.0, 20.0, 20.0])
     x, w = np.column_stack([np.ones(len(x)), x]), start.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-(x @ w)))
