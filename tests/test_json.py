@@ -64,3 +64,10 @@ def test_read_json_array_files(spark, scratch):
     assert set(rows) == {"T1", "T2"}
     assert rows["T1"]["product"]["price"] == "1.50" and rows["T2"]["quantity"] == -1
     assert rows["T2"]["product"] is None
+
+
+def test_a_line_with_more_than_one_value_is_malformed(spark):
+    bodies = ['{"transaction_id": "A"}{"transaction_id": "B"}', '{"transaction_id": "A"} trailing', '{"transaction_id": "A"}]', '{"transaction_id": "A"},{"transaction_id": "B"}', '{"transaction_id": "A"},"end of line"']
+    df = spark.createDataFrame([(b,) for b in bodies] + [(' {"transaction_id": "C", "quantity": 2.99999999999} ',)], "body string")
+    assert [(r["transaction_id"], r["quantity"]) for r in read_sales_json(df).collect()] == [("C", None)]
+    assert {r["body"]: r["reason"] for r in quarantine_malformed_json(df).collect()} == dict.fromkeys(bodies, "malformed")

@@ -194,3 +194,35 @@ def test_upsert_rewrites_only_touched_months(spark, scratch):
     assert sorted(os.listdir(untouched)) == before
     periods = {r["period"] for r in spark.read.parquet(laid_path).where("transaction_id = 'T1000'").collect()}
     assert periods == {"2023-05"}
+
+
+def test_repeated_star_loads_leave_the_tables_of_one(spark, scratch):
+    def counts(name):
+        return [spark.read.parquet(os.path.join(scratch, name, t)).count() for t in ("customers", "products", "transactions")]
+
+    for name, load in {
+        "star": lambda path: loads.load_star_schema(clean(valid(spark), BATCH), path),
+        "checked": lambda path: loads.checked_etl_load(valid(spark), path),
+        "normal": lambda path: loads.normalize_sales_to_star(clean(valid(spark), BASIC), path),
+    }.items():
+        first = rows_of(load(os.path.join(scratch, name)).collect())
+        once = counts(name)
+        assert rows_of(load(os.path.join(scratch, name)).collect()) == first and counts(name) == once
+
+
+def test_monthly_upsert_keeps_undated_rows_and_clears_emptied_months(spark, scratch):
+    import datetime as dt
+
+    from tillroll.plans.layout import layout_by_month
+
+    item = ("P00", "Item P00", "Gadgets", "10.50")
+    stored = [("T1", "C1", item, 1, "not a date", "North"), ("T2", "C1", item, 1, "2023-04-04", "North"), ("T3", "C1", item, 1, "2023-05-05", "North")]
+    fact = fact_transactions(clean(spark.createDataFrame(stored, RAW_RECORD), CHECKED)).withColumn("loaded_at", F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz"))
+    flat_path, laid_path = os.path.join(scratch, "flat"), os.path.join(scratch, "laid")
+    fact.write.parquet(flat_path)
+    layout_by_month(fact, laid_path)
+    # A new undated row arrives, and April's only row moves to May.
+    batch = landed_df(spark, landed([("T4", "C1", item, 1, "no date", "North"), ("T2", "C1", item, 2, "2023-05-09", "North")]))
+    whole = rows_of(merges.upsert_fact_transactions(batch, flat_path).collect())
+    assert rows_of(merges.upsert_fact_transactions(batch, laid_path, period="period").drop("period").collect()) == whole
+    assert len(whole) == 4

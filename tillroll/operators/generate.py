@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import PRODUCT, RECORD_FIELDS
-from tillroll.sources.tables import fits_broadcast
 
 # Products added to the sample's own products: id, name, category, price.
 EXTRA_PRODUCTS = [
@@ -75,10 +74,11 @@ def sample_regions(sample: DataFrame) -> DataFrame:
 
 
 def sample_next_id(sample: DataFrame) -> DataFrame:
-    """The number new ids continue from: greatest numeric ``T<digits>`` + 1."""
+    """The number new ids continue from: greatest numeric ``T<digits>`` + 1.
+    Ids whose number does not fit a bigint are ignored."""
     tid = F.col("transaction_id")
     number = F.substring(tid, 2, 1 << 30).try_cast("decimal(38,0)")
-    top = sample.where(tid.rlike("^T[0-9]+$")).agg(F.max(number).alias("top"))
+    top = sample.where(tid.rlike("^T[0-9]+$")).agg(F.max(F.when(number < F.lit((1 << 63) - 1), number)).alias("top"))
     next_id = F.coalesce(F.col("top") + 1, F.lit(1)).cast("bigint")
     return top.select(next_id.alias("next_id")).select(
         "next_id", F.format_string("T%03d", F.col("next_id")).alias("next_label")
@@ -98,10 +98,8 @@ def _chance(seed: int, field: str, p: float) -> Column:
 
 
 def _indexed(df: DataFrame, order: list[str]) -> DataFrame:
-    if not fits_broadcast(df):
-        raise ValueError("expansion lists must be small enough to broadcast")
     w = Window.orderBy(*[F.asc_nulls_first(c) for c in order])
-    return F.broadcast(df.withColumn("idx", F.row_number().over(w) - 1))
+    return df.withColumn("idx", F.row_number().over(w) - 1)
 
 
 def generate_sales_records(sample: DataFrame, num_records: int = 500, seed: int = 0) -> DataFrame:

@@ -53,7 +53,7 @@ def create_star_tables(spark: SparkSession, database: str, location: str) -> Non
 
 
 def insert_select(sales: DataFrame, database: str) -> None:
-    """Fill the star tables from basic-clean flat sales, dimensions first,
+    """Fill the star tables anew from basic-clean flat sales, dimensions first,
     after auditing keys and stored types."""
     spark = sales.sparkSession
     audit_before_load(sales)
@@ -61,7 +61,7 @@ def insert_select(sales: DataFrame, database: str) -> None:
     sales.createOrReplaceTempView(view)
     try:
         for name in STAR_DDL:
-            spark.sql(f"INSERT INTO {database}.{name} " + STAR_INSERTS[name].format(sales=view))
+            spark.sql(f"INSERT OVERWRITE {database}.{name} " + STAR_INSERTS[name].format(sales=view))
     finally:
         spark.catalog.dropTempView(view)
 

@@ -153,7 +153,7 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
         )
         quarantined.write.mode("overwrite").parquet(os.path.join(quarantine_path, part))
 
-        parsed = lines.withColumn("_v", F.try_parse_json("body"))
+        parsed = lines.withColumn("_v", json_records.parse_line(F.col("body")))
         accepted = parsed.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
         firsts = accepted.groupBy(*LINE_KEY).agg(F.min(F.struct("msg_offset", "arrived_at")).alias("_first"))
         # Only lines of files in this batch can be second deliveries; the
@@ -236,7 +236,9 @@ def read_ingested(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table written by the feed ingest, without its batch column."""
     cols = ["msg_offset", *RECORD_FIELDS, "src_file", "ingested_at"]
     if not path_exists(spark, raw_path):
-        return spark.createDataFrame([], json_records.RAW_RECORD).select(*RECORD_FIELDS)
+        kinds = {"msg_offset": "bigint", "src_file": "string", "ingested_at": "timestamp_ntz"}
+        empty = spark.createDataFrame([], json_records.RAW_RECORD)
+        return empty.select("*", *(F.lit(None).cast(k).alias(c) for c, k in kinds.items())).select(*cols)
     return spark.read.parquet(raw_path).select(*cols)
 
 

@@ -34,6 +34,7 @@ from tillroll.sources.tables import (
     batches_for,
     ensure_table,
     path_exists,
+    replace_counted,
     replace_table,
     run_dir,
     spread,
@@ -83,8 +84,9 @@ def checked_fact(cleaned: DataFrame) -> DataFrame:
     return star.fact_transactions(cleaned)
 
 
-def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), stored: DataFrame | None = None) -> None:
-    """Raise :class:`LoadRejected` when keys or stored types would break.
+def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), stored: DataFrame | None = None, types: bool = True) -> None:
+    """Raise :class:`LoadRejected` when keys or, with ``types``, stored types
+    would break.
 
     Only a bounded sample of the problems is brought to the driver.
     """
@@ -92,6 +94,8 @@ def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), s
     problems = keys.limit(REPORTED_PROBLEMS).collect()
     if problems:
         raise LoadRejected("key audit failed", [tuple(r) for r in problems])
+    if not types:
+        return
     bad_types = conform_violations(cleaned).limit(REPORTED_PROBLEMS).collect()
     if bad_types:
         raise LoadRejected("stored-type audit failed", [tuple(r) for r in bad_types])
@@ -172,13 +176,12 @@ def create_star(tables: StarTables, warehouse: str) -> None:
 
 
 def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000) -> list[tuple[int, str, int, int]]:
-    """Append customers, then products, then transactions; rows and batches
-    of each."""
+    """Replace customers, then products, then transactions; rows and batches
+    of each. A repeated load leaves the same tables as one."""
     out = []
     for order, (name, df) in enumerate(tables.in_order(), start=1):
         path = os.path.join(warehouse, name)
-        ensure_table(df.sparkSession, path, df.schema)
-        rows = 0 if df.isEmpty() else append_counted(df, path)
+        rows = replace_counted(df, path)
         out.append((order, name, rows, batches_for(rows, batch_size)))
     return out
 
@@ -190,7 +193,7 @@ def load_star_schema(cleaned_batch: DataFrame, warehouse: str, batch_size: int =
         star.dim_customers(cleaned_batch), star.dim_products(cleaned_batch), star.fact_transactions(cleaned_batch)
     )
     create_star(tables, warehouse)
-    audit_before_load(cleaned_batch)
+    audit_before_load(cleaned_batch, types=False)
     return spark.createDataFrame(write_star(tables, warehouse, batch_size), LOAD_RESULT)
 
 
@@ -256,7 +259,7 @@ def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) ->
     tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
     create_star(tables, warehouse)
     write_quality(quality_check_counts(cleaned), warehouse)
-    audit_before_load(cleaned)
+    audit_before_load(cleaned, types=False)
     result = write_star(tables, warehouse, batch_size)
     write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return spark.createDataFrame(result, LOAD_RESULT)
@@ -276,12 +279,11 @@ def normalize_sales_to_star(sales: DataFrame, warehouse: str) -> DataFrame:
     for name, df in [("customers", customers), ("products", products)]:
         ensure_table(spark, os.path.join(warehouse, name), df.schema)
     ensure_table(spark, fact_path, with_period(fact).schema, partition_by=PERIOD)
-    audit_before_load(sales)
+    audit_before_load(sales, types=False)
     out = []
     for order, (name, df) in enumerate([("customers", customers), ("products", products)], start=1):
-        out.append((order, name, append_counted(df, os.path.join(warehouse, name))))
-    fact_rows = layout_by_month(fact, fact_path, mode="append")
-    out.append((3, "transactions", fact_rows))
+        out.append((order, name, replace_counted(df, os.path.join(warehouse, name))))
+    replace_table(fact, fact_path, lambda staging: out.append((3, "transactions", layout_by_month(fact, staging))))
     write_reports(stored_reports(warehouse, spark, positive=False), warehouse)
     return spark.createDataFrame(out, NORMALIZE_RESULT)
 

@@ -28,6 +28,7 @@ def _string_at(v: Column, path: str) -> Column:
     return F.when(_kind(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
+_END = "end of line"
 _NUMBER_KINDS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 
@@ -41,7 +42,7 @@ def _scalar_text(v: Column, path: str) -> Column:
 
 def _quantity(v: Column) -> Column:
     text = F.try_variant_get(v, "$.quantity", "string")
-    number = F.trim(text).try_cast("decimal(38,10)")
+    number = F.trim(text).try_cast("decimal(38,27)")
     return F.when(number == F.floor(number), number.try_cast("int"))
 
 
@@ -58,8 +59,20 @@ def _product(v: Column) -> Column:
     )
 
 
+def parse_line(body: Column) -> Column:
+    """The line's JSON value, or null unless the whole line is one value.
+
+    The parser stops after the first value of a text, so the line is parsed as
+    the first element of an array that ends in a marker: anything after the
+    value breaks the array or moves the marker.
+    """
+    row = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(row, "$[1]", "string") == _END) & F.variant_get(row, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(row, "$[0]", "variant"))
+
+
 def _parsed(lines: DataFrame, body: str) -> DataFrame:
-    return lines.withColumn("_v", F.try_parse_json(F.col(body)))
+    return lines.withColumn("_v", parse_line(F.col(body)))
 
 
 def _is_object(v: Column) -> Column:

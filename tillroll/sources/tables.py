@@ -110,20 +110,21 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | Non
         writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> str | None:
+def replace_table(df: DataFrame, path: str, write=None) -> str | None:
     """Replace the table at ``path`` with ``df`` as one swap.
 
     ``df`` may read the table it replaces: it is fully written to a staging
     folder before the old folder is moved aside. The replaced version is
     kept next to the table (``<path>.previous-<token>``) and its folder is
     returned; removing old versions is left to the retention policy of
-    whoever owns the table.
+    whoever owns the table. ``write`` may write ``df`` to a given folder in a
+    layout of its own.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{token}"
     previous = f"{path.rstrip('/')}.previous-{token}"
-    df.write.mode("errorifexists").parquet(staging)
+    (write or df.write.mode("errorifexists").parquet)(staging)
     fs, target = _hadoop_path(spark, path)
     _, staged = _hadoop_path(spark, staging)
     _, moved = _hadoop_path(spark, previous)
@@ -137,6 +138,16 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     return previous if had_old else None
 
 
+def replace_counted(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` with ``df`` and return the rows written."""
+    if df.isEmpty():
+        replace_table(df, path)
+        return 0
+    obs = Observation()
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
+
+
 def append_counted(df: DataFrame, path: str) -> int:
     """Append ``df`` to the table at ``path`` and return the rows written.
 
