@@ -46,4 +46,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
     steps = 1 << 20
     share = min(steps, -(-steps * max_rows // total))
     known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share)
-    return docs.select("doc_id", "text").join(known, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    # About max_rows ids: broadcast, so that the texts are not shuffled.
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
