@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from oracle import rows_of
 from rows import hand_raw, landed, landed_df, valid_rows
+from tillroll.operators.keys import audit_primary_keys
 from tillroll.operators.clean import clean
 from tillroll.operators.star import fact_transactions
 from tillroll.plans import layout, loads, merges
@@ -61,6 +62,9 @@ def test_star_load_refuses_before_any_write(spark, scratch):
     # The typed tables are created first; the refused load adds no rows.
     for name in ("customers", "products", "transactions"):
         assert spark.read.parquet(os.path.join(scratch, name)).count() == 0
+    # Every key problem is kept for whoever mends the input.
+    problems = spark.read.parquet(os.path.join(scratch, "quality", "*", "key_problems"))
+    assert rows_of(problems.collect()) == rows_of(audit_primary_keys(clean(hand_raw(spark), BATCH)).where("table_name in ('transactions', 'products')").collect())
 
 
 def test_checked_and_normalizing_loads(spark, scratch):

@@ -31,6 +31,19 @@ def test_resume_after_stop_equals_one_run(spark, scratch):
     assert sum(r["n_rows"] for r in resumed.collect()) == raw.count()
 
 
+def test_file_names_stay_text(spark, scratch):
+    """Names that look like one number stay apart; rows without a file name
+    are loaded once, in whatever commits."""
+    rows = []
+    for name in ("007", "7", "8", "9", None):
+        rows += landed(valid_rows(n=3, prefix=f"N{name}"), src_file=name)
+    raw = landed_df(spark, rows)
+    target, ledger = os.path.join(scratch, "t"), os.path.join(scratch, "t.ledger")
+    resume_stopped_load(raw, target, ledger, files_per_commit=2, max_commits=1)
+    out = resume_stopped_load(raw, target, ledger, files_per_commit=2)
+    assert {r["src_file"]: r["n_rows"] for r in out.collect()} == {"007": 3, "7": 3, "8": 3, "9": 3, None: 3}
+
+
 def test_partly_written_file_is_redone_without_duplicates(spark, scratch):
     raw = raw_files(spark)
     target, ledger = os.path.join(scratch, "t"), os.path.join(scratch, "t.ledger")

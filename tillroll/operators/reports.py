@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.functions import standardize_date
 from tillroll.functions.numbers import to_cents
 from tillroll.schemas import SUM_TOTAL
-from tillroll.sources.tables import join_small
 
 
 def _row_total() -> F.Column:
@@ -99,7 +98,7 @@ def enrich_fact_with_products(cleaned: DataFrame, products: DataFrame) -> DataFr
     sales = cleaned.select(
         "transaction_id", "product_id", "quantity", "date_std", "region", _row_total().alias("total_value")
     )
-    joined = join_small(sales, catalog, "product_id", "inner")
+    joined = sales.join(catalog, "product_id")
     return joined.select(
         "transaction_id",
         "product_id",

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,11 +26,16 @@ from tillroll.plans.inputs import SQL_TYPE_VIOLATIONS, checked_sales_sql, raw_sa
 from tillroll.plans.records import READ_SALES_JSON_SQL
 from tillroll.schemas import CHECKED, RECORD_FIELDS
 from tillroll.sources import json_records
-from tillroll.sources.tables import join_small, path_exists, run_dir, shared_dir, spread
+from tillroll.sources.tables import path_exists, run_dir, shared_dir, spread
 
 FILE_COLUMN = "src_file"
 
 
+def _same_file() -> Column:
+    """Join condition; rows without a file name form a file of their own."""
+    return F.col(FILE_COLUMN).eqNullSafe(F.col("_file"))
+
+
 def _ledger_files(spark: SparkSession, ledger: str) -> DataFrame | None:
     return spark.read.parquet(ledger).select(FILE_COLUMN) if path_exists(spark, ledger) else None
 
@@ -58,7 +63,7 @@ def resume_stopped_load(
     pending = raw.select(FILE_COLUMN).distinct()
     done = _ledger_files(spark, ledger)
     if done is not None:
-        pending = join_small(pending, done, FILE_COLUMN, "left_anti")
+        pending = pending.join(done.withColumnRenamed(FILE_COLUMN, "_file"), _same_file(), "left_anti")
     n_pending = pending.count()
     commits = 0
     for in_chunk in _file_ranges(pending, n_pending, files_per_commit):
@@ -67,7 +72,7 @@ def resume_stopped_load(
         chunk = pending.where(in_chunk)
         part = rows.where(in_chunk) if files_per_commit else rows
         if done is not None:
-            part = join_small(part, chunk, FILE_COLUMN, "left_semi")
+            part = part.join(chunk.withColumnRenamed(FILE_COLUMN, "_file"), _same_file(), "left_semi")
         # Rebalancing by file puts each file's rows together; adaptive
         # execution splits a file that holds a large share of the rows over
         # several tasks and merges small ones, without a sampling pass.
@@ -101,20 +106,21 @@ def _file_ranges(pending: DataFrame, n_pending: int, files_per_commit: int | Non
         return [F.lit(True)]
     n_commits = -(-n_pending // files_per_commit)
     fraction = min(1.0, n_commits * _SAMPLES_PER_COMMIT / n_pending)
-    names = sorted(r[0] for r in pending.sample(fraction=fraction, seed=17).collect())
+    names = sorted(r[0] for r in pending.where(f.isNotNull()).sample(fraction=fraction, seed=17).collect())
     bounds = sorted({names[i * len(names) // n_commits] for i in range(1, n_commits)} - {names[0]}) if names else []
-    edges = [None, *bounds, None]
-    return [
-        (f >= lo if lo is not None else F.lit(True)) & (f < hi if hi is not None else F.lit(True))
-        for lo, hi in zip(edges[:-1], edges[1:])
-    ]
+    if not bounds:
+        return [F.lit(True)]
+    inner = [(f >= lo) & (f < hi) for lo, hi in zip(bounds[:-1], bounds[1:])]
+    return [f.isNull() | (f < bounds[0]), *inner, f >= bounds[-1]]
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
     """Rows per inbound file in a file-partitioned target."""
     if not path_exists(spark, target):
         return spark.createDataFrame([], f"{FILE_COLUMN} string, n_rows bigint")
-    return spark.read.parquet(target).groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
+    # File names are text: left to guess, Spark would read "007" and "7" as one number.
+    files = spark.read.schema(f"{FILE_COLUMN} string").parquet(target)
+    return files.groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def run_resume_stopped_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,10 +52,14 @@ def basic_sales(spark: SparkSession, base_dir: str, keep=(), per_row: bool = Fal
     return clean(_rows(raw_sales(spark, base_dir), per_row), BASIC, keep=keep)
 
 
-def batch_sales(spark: SparkSession, base_dir: str, keep=(), per_row: bool = False) -> DataFrame:
-    """``txn_raw`` cleaned the way the batch load does."""
+def batch_sales(spark: SparkSession, base_dir: str, keep=(), per_row: bool = False, date_flag: bool = True) -> DataFrame:
+    """``txn_raw`` cleaned the way the batch load does.
+
+    A job that does not read ``had_date_format_issue`` passes
+    ``date_flag=False``: only that column needs a pass over all dates first.
+    """
     raw = raw_sales(spark, base_dir)
-    return clean(_rows(raw, per_row), BATCH, keep=keep, any_unparseable=any_unparseable_date(raw))
+    return clean(_rows(raw, per_row), BATCH, keep=keep, any_unparseable=date_flag and any_unparseable_date(raw))
 
 
 # --- DuckDB SQL stating the cleaned tables, used by tests as a second opinion.

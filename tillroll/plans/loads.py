@@ -84,15 +84,18 @@ def checked_fact(cleaned: DataFrame) -> DataFrame:
     return star.fact_transactions(cleaned)
 
 
-def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), stored: DataFrame | None = None, types: bool = True) -> None:
+def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), stored: DataFrame | None = None, types: bool = True, warehouse: str | None = None) -> None:
     """Raise :class:`LoadRejected` when keys or, with ``types``, stored types
     would break.
 
-    Only a bounded sample of the problems is brought to the driver.
+    Only a sample of the problems is brought to the driver; with ``warehouse``,
+    all key problems of a refused load are stored beside its quality counts.
     """
     keys = audit_primary_keys(cleaned, stored).where(F.col("table_name").isin(*tables))
     problems = keys.limit(REPORTED_PROBLEMS).collect()
     if problems:
+        if warehouse:
+            keys.write.parquet(os.path.join(_load_folder(warehouse, "quality"), "key_problems"))
         raise LoadRejected("key audit failed", [tuple(r) for r in problems])
     if not types:
         return
@@ -193,7 +196,7 @@ def load_star_schema(cleaned_batch: DataFrame, warehouse: str, batch_size: int =
         star.dim_customers(cleaned_batch), star.dim_products(cleaned_batch), star.fact_transactions(cleaned_batch)
     )
     create_star(tables, warehouse)
-    audit_before_load(cleaned_batch, types=False)
+    audit_before_load(cleaned_batch, types=False, warehouse=warehouse)
     return spark.createDataFrame(write_star(tables, warehouse, batch_size), LOAD_RESULT)
 
 
@@ -259,7 +262,7 @@ def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) ->
     tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
     create_star(tables, warehouse)
     write_quality(quality_check_counts(cleaned), warehouse)
-    audit_before_load(cleaned, types=False)
+    audit_before_load(cleaned, types=False, warehouse=warehouse)
     result = write_star(tables, warehouse, batch_size)
     write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return spark.createDataFrame(result, LOAD_RESULT)
@@ -279,7 +282,7 @@ def normalize_sales_to_star(sales: DataFrame, warehouse: str) -> DataFrame:
     for name, df in [("customers", customers), ("products", products)]:
         ensure_table(spark, os.path.join(warehouse, name), df.schema)
     ensure_table(spark, fact_path, with_period(fact).schema, partition_by=PERIOD)
-    audit_before_load(sales, types=False)
+    audit_before_load(sales, types=False, warehouse=warehouse)
     out = []
     for order, (name, df) in enumerate([("customers", customers), ("products", products)], start=1):
         out.append((order, name, replace_counted(df, os.path.join(warehouse, name))))

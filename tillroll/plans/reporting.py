@@ -25,12 +25,12 @@ def sales_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_by_region_positive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regional sales over positive (signed, batch-clean) totals only, as the
     batch load reports it; differs from sales_by_region where refunds exist."""
-    return ops.sales_by_region_positive(batch_sales(spark, base_dir))
+    return ops.sales_by_region_positive(batch_sales(spark, base_dir, date_flag=False))
 
 
 def filter_positive_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """(region, total_value) of batch-clean rows with a positive total."""
-    return ops.positive_sales(batch_sales(spark, base_dir, per_row=True))
+    return ops.positive_sales(batch_sales(spark, base_dir, per_row=True, date_flag=False))
 
 
 def top_products(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The batch load's three reports as one long result."""
-    return ops.run_reports(batch_sales(spark, base_dir), product_catalog(spark, base_dir))
+    return ops.run_reports(batch_sales(spark, base_dir, date_flag=False), product_catalog(spark, base_dir))
 
 
 def sales_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:

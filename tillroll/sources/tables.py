@@ -1,17 +1,15 @@
-"""Stored tables: reading, size-checked broadcast joins and run folders."""
+"""Stored tables: reading, writing and run folders."""
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 250_000
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A stored table ``<base_dir>/<name>.parquet``."""
@@ -35,32 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the probe stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a dimension-sized ``small``.
-
-    ``small`` is broadcast only after its row count is proven to be at most
-    ``max_rows``; otherwise the join is left to Spark's shuffle join, with
-    adaptive execution splitting skewed partitions of hot keys.
-    """
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh local folder is made
-    and registered as the checkpoint folder, so that later runs share it.
+    When a local session names none, a fresh local folder is made and
+    registered as the checkpoint folder, so that later runs share it. On a
+    cluster that is an error: executors would each write to their own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -69,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         if configured:
             configured = os.path.dirname(configured.rstrip("/"))
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tillroll-")
         spark.sparkContext.setCheckpointDir(configured)
     elif not spark.sparkContext.getCheckpointDir():
