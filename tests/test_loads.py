@@ -10,6 +10,7 @@ from tillroll.operators.clean import clean
 from tillroll.operators.star import fact_transactions
 from tillroll.plans import layout, loads, merges
 from tillroll.schemas import BASIC, BATCH, CHECKED, RAW_RECORD
+from tillroll.sources.tables import read_stored, replace_table, stored_folder
 
 
 def valid(spark, **kw):
@@ -28,10 +29,10 @@ def test_full_refresh_writes_and_reruns_identically(spark, scratch):
 def test_full_refresh_refuses_bad_keys_and_keeps_table(spark, scratch):
     path = os.path.join(scratch, "sales")
     loads.full_refresh_sales_table(clean(valid(spark), BASIC), path)
-    before = rows_of(spark.read.parquet(path).collect())
+    before = rows_of(read_stored(spark, path).collect())
     with pytest.raises(loads.LoadRejected):
         loads.full_refresh_sales_table(clean(hand_raw(spark), BASIC), path)
-    assert rows_of(spark.read.parquet(path).collect()) == before
+    assert rows_of(read_stored(spark, path).collect()) == before
 
 
 def test_basic_load_stops_on_empty_input(spark, scratch):
@@ -47,10 +48,10 @@ def test_star_load_order_rows_and_batches(spark, scratch):
     rows = {r["table_name"]: (r["rows"], r["batches"]) for r in out}
     assert rows["transactions"] == (12, 3)
     assert rows["products"] == (3, 1)
-    assert "GUEST" in {r[0] for r in spark.read.parquet(os.path.join(scratch, "customers")).collect()}
+    assert "GUEST" in {r[0] for r in read_stored(spark, os.path.join(scratch, "customers")).collect()}
     # Dimensions are written before the fact: compare the data files' times.
     def newest(name):
-        folder = os.path.join(scratch, name)
+        folder = stored_folder(spark, os.path.join(scratch, name))
         return max(os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet"))
 
     assert newest("customers") <= newest("products") <= newest("transactions")
@@ -61,7 +62,7 @@ def test_star_load_refuses_before_any_write(spark, scratch):
         loads.load_star_schema(clean(hand_raw(spark), BATCH), scratch)
     # The typed tables are created first; the refused load adds no rows.
     for name in ("customers", "products", "transactions"):
-        assert spark.read.parquet(os.path.join(scratch, name)).count() == 0
+        assert read_stored(spark, os.path.join(scratch, name)).count() == 0
     # Every key problem is kept for whoever mends the input.
     problems = spark.read.parquet(os.path.join(scratch, "quality", "*", "key_problems"))
     assert rows_of(problems.collect()) == rows_of(audit_primary_keys(clean(hand_raw(spark), BATCH)).where("table_name in ('transactions', 'products')").collect())
@@ -87,7 +88,7 @@ def test_append_in_batches(spark, scratch):
     fact_transactions(clean(valid(spark), CHECKED)).withColumn("loaded_at", F.localtimestamp()).write.parquet(target)
     out = loads.append_in_batches(fact_transactions(clean(valid(spark, prefix="T2"), BATCH)), target, 5).first()
     assert tuple(out) == ("transactions", 12, 3)
-    assert spark.read.parquet(target).count() == 24
+    assert read_stored(spark, target).count() == 24
     empty = loads.append_in_batches(fact_transactions(clean(spark.createDataFrame([], RAW_RECORD), BATCH)), target, 5)
     assert tuple(empty.first()) == ("transactions", 0, 0)
 
@@ -98,7 +99,7 @@ def test_layout_keeps_rows_and_null_period(spark, scratch):
     assert layout.layout_by_month(fact, target) == 10
     counts = {r["period"]: r["n_rows"] for r in layout.period_counts(spark, target).collect()}
     assert counts[None] == 2 and sum(counts.values()) == 10
-    assert rows_of(spark.read.parquet(target).drop("period").collect()) == rows_of(fact.collect())
+    assert rows_of(read_stored(spark, target).drop("period").collect()) == rows_of(fact.collect())
 
 
 def test_json_lines_round_trip(spark, scratch):
@@ -132,7 +133,7 @@ def test_append_with_stored_key_check(spark, scratch):
     reasons = {r["transaction_id"]: r["reason"] for r in spark.read.parquet(os.path.join(scratch, "rej")).collect()}
     assert reasons["T9001"] == "repeated_key" and reasons[None] == "null_key"
     assert reasons["T1000"] == "already_stored" and reasons["T" + "9" * 60] == "type_violation"
-    assert spark.read.parquet(target).count() == 12 + 11
+    assert read_stored(spark, target).count() == 12 + 11
 
 
 def test_upsert_fact_is_idempotent(spark, scratch):
@@ -144,9 +145,9 @@ def test_upsert_fact_is_idempotent(spark, scratch):
     got = {r["transaction_id"]: r for r in once.collect()}
     assert got["T1000"]["quantity"] == 9 and got["T1000"]["source"] == "batch"
     assert "T5001" not in got and got["T5000"]["source"] == "batch"
-    first = rows_of(spark.read.parquet(target).collect())
+    first = rows_of(read_stored(spark, target).collect())
     merges.upsert_fact_transactions(landed_df(spark, rows), target)
-    assert rows_of(spark.read.parquet(target).collect()) == first
+    assert rows_of(read_stored(spark, target).collect()) == first
 
 
 def test_upsert_products_and_merge_customers(spark, scratch):
@@ -171,7 +172,7 @@ def test_upsert_products_and_merge_customers(spark, scratch):
     spark.createDataFrame([("C1",)], "customer_id string").write.parquet(customers)
     out = {r["customer_id"]: r["is_new"] for r in merges.merge_customer_dimension(landed_df(spark, batch), customers).collect()}
     assert out == {"C1": False, "Unknown": True}
-    assert spark.read.parquet(customers).count() == 2
+    assert read_stored(spark, customers).count() == 2
 
 
 def test_upsert_rewrites_only_touched_months(spark, scratch):
@@ -196,13 +197,13 @@ def test_upsert_rewrites_only_touched_months(spark, scratch):
     scoped = merges.upsert_fact_transactions(landed_df(spark, batch), laid_path, period="period")
     assert rows_of(scoped.drop("period").collect()) == rows_of(whole.collect())
     assert sorted(os.listdir(untouched)) == before
-    periods = {r["period"] for r in spark.read.parquet(laid_path).where("transaction_id = 'T1000'").collect()}
+    periods = {r["period"] for r in read_stored(spark, laid_path).where("transaction_id = 'T1000'").collect()}
     assert periods == {"2023-05"}
 
 
 def test_repeated_star_loads_leave_the_tables_of_one(spark, scratch):
     def counts(name):
-        return [spark.read.parquet(os.path.join(scratch, name, t)).count() for t in ("customers", "products", "transactions")]
+        return [read_stored(spark, os.path.join(scratch, name, t)).count() for t in ("customers", "products", "transactions")]
 
     for name, load in {
         "star": lambda path: loads.load_star_schema(clean(valid(spark), BATCH), path),
@@ -230,3 +231,23 @@ def test_monthly_upsert_keeps_undated_rows_and_clears_emptied_months(spark, scra
     whole = rows_of(merges.upsert_fact_transactions(batch, flat_path).collect())
     assert rows_of(merges.upsert_fact_transactions(batch, laid_path, period="period").drop("period").collect()) == whole
     assert len(whole) == 4
+
+
+def test_unfinished_replacement_leaves_the_table_readable(spark, scratch):
+    """A write that stopped before its end is passed over, by readers and by
+    the next replacement."""
+    path = os.path.join(scratch, "t")
+    spark.range(3).write.parquet(path)
+    replace_table(read_stored(spark, path).where("id > 0"), path)
+    assert read_stored(spark, path).count() == 2
+    stopped = f"{path}.versions/000000002"
+    spark.range(9).write.parquet(stopped)
+    os.rename(os.path.join(stopped, "_SUCCESS"), os.path.join(scratch, "moved"))
+    assert read_stored(spark, path).count() == 2
+    replace_table(spark.range(7), path)
+    assert read_stored(spark, path).count() == 7
+
+
+def test_reports_are_optional(spark, scratch):
+    loads.checked_etl_load(valid(spark), scratch, run_reports=False)
+    assert not os.path.exists(os.path.join(scratch, "reports"))

@@ -53,7 +53,7 @@ def test_partly_written_file_is_redone_without_duplicates(spark, scratch):
     from tillroll.schemas import CHECKED
 
     part = fact_transactions(clean(raw.where("src_file = 'inbound/f0.json'"), CHECKED, keep=("src_file",)), keep=("src_file",))
-    part.write.partitionBy("src_file").parquet(target)
+    part.write.parquet(os.path.join(target, "commit=1"))
     out = {r["src_file"]: r["n_rows"] for r in resume_stopped_load(raw, target, ledger).collect()}
     assert out["inbound/f0.json"] == 6 and sum(out.values()) == raw.count()
 

@@ -3,10 +3,10 @@
 Both write with per-unit idempotence, so a stopped run can simply be
 started again:
 
-* ``resume_stopped_load`` writes the target partitioned by inbound file with
-  dynamic partition overwrite. A file's partition is replaced as a whole, so
-  redoing a partly written file never duplicates rows, and a ledger of
-  committed files lets a restart skip finished ones.
+* ``resume_stopped_load`` writes each commit's inbound files to a numbered
+  folder of the target and then records the files in a ledger. A restart skips
+  recorded files and writes an unrecorded commit's folder anew, so redoing a
+  partly written file never duplicates rows.
 * ``ingest_landing_json`` is a Structured Streaming query. Its checkpoint
   records which source offsets each micro-batch covered, and the batch writes
   go to ``batch_id=<n>`` folders that a replay of the same batch overwrites.
@@ -36,10 +36,6 @@ def _same_file() -> Column:
     return F.col(FILE_COLUMN).eqNullSafe(F.col("_file"))
 
 
-def _ledger_files(spark: SparkSession, ledger: str) -> DataFrame | None:
-    return spark.read.parquet(ledger).select(FILE_COLUMN) if path_exists(spark, ledger) else None
-
-
 def resume_stopped_load(
     raw: DataFrame,
     target: str,
@@ -52,8 +48,8 @@ def resume_stopped_load(
     Rows that do not fit the stored types are left out; repeated rows load as
     often as they occur; there is no key check. Files already in ``ledger``
     are skipped. Pending files are written in commits of about
-    ``files_per_commit`` files (all at once when None); each commit replaces
-    exactly its files' partitions, then records them in the ledger.
+    ``files_per_commit`` files (all at once when None), each recorded in the
+    ledger once its rows are written.
     ``max_commits`` stops after that many commits, as a stopped run would.
     Returns the rows per file now in the target.
     """
@@ -61,53 +57,42 @@ def resume_stopped_load(
     cleaned = clean(raw, CHECKED, keep=(FILE_COLUMN,))
     rows = fact_transactions(cleaned.where(storable(cleaned)), keep=(FILE_COLUMN,))
     pending = raw.select(FILE_COLUMN).distinct()
-    done = _ledger_files(spark, ledger)
+    done = spark.read.parquet(ledger) if path_exists(spark, ledger) else None
+    number = 1
+    pending = raw.select(FILE_COLUMN).distinct()
     if done is not None:
-        pending = pending.join(done.withColumnRenamed(FILE_COLUMN, "_file"), _same_file(), "left_anti")
-    n_pending = pending.count()
-    commits = 0
-    for in_chunk in _file_ranges(pending, n_pending, files_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
+        number += done.agg(F.max("commit")).first()[0]
+        pending = pending.join(done.select(F.col(FILE_COLUMN).alias("_file")), _same_file(), "left_anti")
+    ranges = _file_ranges(pending, files_per_commit)
+    for commit, in_chunk in enumerate(ranges[:max_commits], start=number):
         chunk = pending.where(in_chunk)
-        part = rows.where(in_chunk) if files_per_commit else rows
+        part = rows.where(in_chunk)
         if done is not None:
             part = part.join(chunk.withColumnRenamed(FILE_COLUMN, "_file"), _same_file(), "left_semi")
-        # Rebalancing by file puts each file's rows together; adaptive
-        # execution splits a file that holds a large share of the rows over
-        # several tasks and merges small ones, without a sampling pass.
-        (
-            part.hint("rebalance", FILE_COLUMN)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(FILE_COLUMN)
-            .parquet(target)
-        )
-        chunk.withColumn("committed_at", F.localtimestamp()).write.mode("append").parquet(ledger)
-        commits += 1
+        part.write.mode("overwrite").parquet(os.path.join(target, f"commit={commit}"))
+        committed = chunk.select(FILE_COLUMN, F.lit(commit).alias("commit"), F.localtimestamp().alias("committed_at"))
+        committed.write.mode("append").parquet(ledger)
     return loaded_files(spark, target)
 
 
-# Sampled file names per commit used to place the commit boundaries.
-_SAMPLES_PER_COMMIT = 32
-
-
-def _file_ranges(pending: DataFrame, n_pending: int, files_per_commit: int | None):
+def _file_ranges(pending: DataFrame, files_per_commit: int | None) -> list[Column]:
     """Conditions on the file column, one per commit, that split the pending
     files into contiguous name ranges of about ``files_per_commit`` files.
 
-    Boundaries come from a bounded sample of the names, so no task or driver
-    holds the whole file list. A range condition reaches the Parquet scan, and
+    Spark's range partitioning finds the boundaries, so only one name per
+    commit reaches the driver. A range condition reaches the Parquet scan, and
     when inbound files are stored in arrival order its min/max statistics let
     each commit skip the row groups of other files.
     """
-    f = F.col(FILE_COLUMN)
+    n_pending = pending.count()
+    if not n_pending:
+        return []
     if not files_per_commit or n_pending <= files_per_commit:
         return [F.lit(True)]
-    n_commits = -(-n_pending // files_per_commit)
-    fraction = min(1.0, n_commits * _SAMPLES_PER_COMMIT / n_pending)
-    names = sorted(r[0] for r in pending.where(f.isNotNull()).sample(fraction=fraction, seed=17).collect())
-    bounds = sorted({names[i * len(names) // n_commits] for i in range(1, n_commits)} - {names[0]}) if names else []
+    f = F.col(FILE_COLUMN)
+    dealt = pending.where(f.isNotNull()).repartitionByRange(-(-n_pending // files_per_commit), f)
+    firsts = dealt.select(f, F.spark_partition_id().alias("part")).groupBy("part").agg(F.min(f).alias("first"))
+    bounds = sorted(r["first"] for r in firsts.collect())[1:]
     if not bounds:
         return [F.lit(True)]
     inner = [(f >= lo) & (f < hi) for lo, hi in zip(bounds[:-1], bounds[1:])]
@@ -115,12 +100,10 @@ def _file_ranges(pending: DataFrame, n_pending: int, files_per_commit: int | Non
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    """Rows per inbound file in a file-partitioned target."""
+    """Rows per inbound file in the target of a file-by-file load."""
     if not path_exists(spark, target):
         return spark.createDataFrame([], f"{FILE_COLUMN} string, n_rows bigint")
-    # File names are text: left to guess, Spark would read "007" and "7" as one number.
-    files = spark.read.schema(f"{FILE_COLUMN} string").parquet(target)
-    return files.groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
+    return spark.read.parquet(target).groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def run_resume_stopped_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,6 +129,8 @@ LANDING_SCHEMA = T.StructType(
 )
 
 LINE_KEY = ["file_name", "line_no", "body"]
+# How loaded lines are remembered: the text only as its SHA-256.
+STORED_KEY = ["file_name", "line_no", "body_sha256"]
 
 
 def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
@@ -162,16 +147,18 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
         parsed = lines.withColumn("_v", json_records.parse_line(F.col("body")))
         accepted = parsed.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
         firsts = accepted.groupBy(*LINE_KEY).agg(F.min(F.struct("msg_offset", "arrived_at")).alias("_first"))
-        # Only lines of files in this batch can be second deliveries; the
-        # loaded keys are stored by file bucket, so only the buckets of this
-        # batch's files are read.
-        buckets = [r[0] for r in lines.select(_file_bucket().alias("b")).distinct().collect()]
-        earlier = _earlier_keys(spark, keys_path, batch_id, buckets)
+        # Only lines of files in this batch can be second deliveries. The
+        # loaded keys are stored by file bucket and sorted by file name, so
+        # little more than the keys of this batch's files is read.
+        files = lines.agg(F.min("file_name"), F.max("file_name"), F.collect_set(_file_bucket())).first()
+        firsts = firsts.withColumn("body_sha256", F.sha2("body", 256))
+        earlier = _earlier_keys(spark, keys_path, batch_id, *files)
         if earlier is not None:
-            firsts = firsts.join(earlier, LINE_KEY, "left_anti")
+            firsts = firsts.join(earlier, STORED_KEY, "left_anti")
         firsts = firsts.select(
             F.col("_first.msg_offset").alias("msg_offset"),
             *LINE_KEY,
+            "body_sha256",
             F.col("_first.arrived_at").alias("arrived_at"),
         ).checkpoint(eager=True)
         records = json_records.read_sales_json(firsts, keep_before=("msg_offset",), keep_after=("file_name", "arrived_at"))
@@ -181,9 +168,8 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
             F.col("file_name").alias("src_file"),
             F.col("arrived_at").alias("ingested_at"),
         ).write.mode("overwrite").parquet(os.path.join(raw_path, part))
-        firsts.select(*LINE_KEY, _file_bucket().alias("file_bucket")).write.mode("overwrite").partitionBy(
-            "file_bucket"
-        ).parquet(os.path.join(keys_path, part))
+        keys = firsts.select(*STORED_KEY, _file_bucket().alias("file_bucket")).sortWithinPartitions("file_bucket", "file_name")
+        keys.write.mode("overwrite").partitionBy("file_bucket").parquet(os.path.join(keys_path, part))
 
     return step
 
@@ -196,12 +182,14 @@ def _file_bucket():
     return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
 
 
-def _earlier_keys(spark: SparkSession, keys_path: str, batch_id: int, buckets: list[int]) -> DataFrame | None:
-    """Line keys loaded by earlier batches, read only in ``buckets``."""
+def _earlier_keys(spark: SparkSession, keys_path: str, batch_id: int, first: str, last: str, buckets: list[int]) -> DataFrame | None:
+    """Line keys loaded by earlier batches, read only in ``buckets`` and
+    between the ``first`` and ``last`` file name."""
     if not path_exists(spark, keys_path) or not buckets:
         return None
     keys = spark.read.parquet(keys_path)
-    return keys.where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(buckets)).select(*LINE_KEY)
+    near = F.col("file_bucket").isin(buckets) & F.col("file_name").between(first, last)
+    return keys.where((F.col("batch_id") < batch_id) & near).select(*STORED_KEY)
 
 
 def ingest_landing_json(

@@ -2,10 +2,9 @@
 
 Every load audits before it writes: null or repeated keys, conflicting
 product attributes and values that do not fit the stored types stop the load
-with :class:`LoadRejected` and nothing is written. The cleaned frame is not
-cached: each audit reads only the columns it needs (ids, product attributes,
-text lengths; never the standard date), which is cheaper at scale than
-holding every cleaned row, and each write then computes its own columns.
+with :class:`LoadRejected` and nothing is written. A load cleans its records
+once: the cleaned rows are written to the run's folder, and checks, audits and
+tables read only the columns they need from there.
 
 Tables live in a warehouse folder as ``<warehouse>/<table>`` Parquet folders.
 """
@@ -34,6 +33,7 @@ from tillroll.sources.tables import (
     batches_for,
     ensure_table,
     path_exists,
+    read_stored,
     replace_counted,
     replace_table,
     run_dir,
@@ -104,28 +104,36 @@ def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), s
         raise LoadRejected("stored-type audit failed", [tuple(r) for r in bad_types])
 
 
+def staged(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows written once to a new run folder and read back, for loads
+    that read them several times."""
+    folder = os.path.join(run_dir(cleaned.sparkSession, "cleaned"), "sales")
+    cleaned.write.parquet(folder)
+    return cleaned.sparkSession.read.schema(cleaned.schema).parquet(folder)
+
+
 # --- The flat sales table ---------------------------------------------------
 
 
 def full_refresh_sales_table(cleaned_basic: DataFrame, sales_path: str) -> DataFrame:
     """Replace the flat sales table with basic-cleaned rows, all or nothing.
 
-    Creates the table if absent, audits ids and stored types, then swaps the
-    new content in. Running twice gives the same table as running once.
+    Creates the table if absent, audits ids and stored types, then publishes
+    the new content in one step. Running twice gives the same table as running once.
     """
     spark = cleaned_basic.sparkSession
     content = stored_sales(cleaned_basic)
     ensure_table(spark, sales_path, content.schema)
     audit_before_load(cleaned_basic, tables=("transactions",))
     replace_table(content, sales_path)
-    return spark.read.parquet(sales_path)
+    return read_stored(spark, sales_path)
 
 
 def basic_etl_load(raw: DataFrame, sales_path: str) -> DataFrame:
     """Read records, clean them the basic way, fully refresh the sales table."""
     if raw.isEmpty():
         raise EmptyInput("no records to load")
-    return full_refresh_sales_table(clean(raw, BASIC), sales_path)
+    return full_refresh_sales_table(staged(clean(raw, BASIC)), sales_path)
 
 
 def conform_to(df: DataFrame, schema) -> DataFrame:
@@ -152,7 +160,7 @@ def append_in_batches(rows: DataFrame, table_path: str, batch_size: int = 1000,
     spark = rows.sparkSession
     if rows.isEmpty():
         return spark.createDataFrame([(table_name, 0, 0)], APPEND_RESULT)
-    stored_schema = spark.read.parquet(table_path).schema
+    stored_schema = read_stored(spark, table_path).schema
     n = append_counted(conform_to(rows, stored_schema), table_path)
     return spark.createDataFrame([(table_name, n, batches_for(n, batch_size))], APPEND_RESULT)
 
@@ -202,8 +210,8 @@ def load_star_schema(cleaned_batch: DataFrame, warehouse: str, batch_size: int =
 
 def stored_reports(warehouse: str, spark: SparkSession, positive: bool = True, n: int = 5) -> dict[str, DataFrame]:
     """The three reports over the written star tables."""
-    fact = spark.read.parquet(os.path.join(warehouse, "transactions"))
-    products = spark.read.parquet(os.path.join(warehouse, "products"))
+    fact = read_stored(spark, os.path.join(warehouse, "transactions"))
+    products = read_stored(spark, os.path.join(warehouse, "products"))
     regional = reports.sales_by_region_positive(fact) if positive else reports.sales_by_region(fact)
     return {
         "sales_by_region_positive" if positive else "sales_by_region": regional,
@@ -241,30 +249,34 @@ def write_quality(counts: DataFrame, warehouse: str) -> None:
 
 
 def batch_etl_load(
-    raw: DataFrame, warehouse: str, batch_size: int = 1000, any_unparseable: bool | None = None
+    raw: DataFrame, warehouse: str, batch_size: int = 1000, any_unparseable: bool | None = None, run_reports: bool = True
 ) -> DataFrame:
-    """The batch load: batch-clean, record the checks, load, report.
+    """The batch load: batch-clean, record the checks, load, and report unless
+    ``run_reports`` is off.
 
     ``any_unparseable`` may be given when already known for ``raw``.
     """
     spark = raw.sparkSession
-    cleaned = clean(raw, BATCH, any_unparseable=any_unparseable)
+    cleaned = staged(clean(raw, BATCH, any_unparseable=any_unparseable))
     write_quality(quality_check_counts(cleaned), warehouse)
     loaded = load_star_schema(cleaned, warehouse, batch_size)
-    write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
+    if run_reports:
+        write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return loaded
 
 
-def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000) -> DataFrame:
-    """The default load: checked cleaning, checks, audits, load, reports."""
+def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000, run_reports: bool = True) -> DataFrame:
+    """The default load: checked cleaning, checks, audits, load, and reports
+    unless ``run_reports`` is off."""
     spark = raw.sparkSession
-    cleaned = clean(raw, CHECKED)
+    cleaned = staged(clean(raw, CHECKED))
     tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
     create_star(tables, warehouse)
     write_quality(quality_check_counts(cleaned), warehouse)
     audit_before_load(cleaned, types=False, warehouse=warehouse)
     result = write_star(tables, warehouse, batch_size)
-    write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
+    if run_reports:
+        write_reports(stored_reports(warehouse, spark, positive=True), warehouse)
     return spark.createDataFrame(result, LOAD_RESULT)
 
 
@@ -304,10 +316,10 @@ def run_full_refresh_sales_table(spark: SparkSession, base_dir: str) -> DataFram
     load the table stays as it was (created empty)."""
     sales_path = os.path.join(run_dir(spark, "full_refresh_sales_table"), "sales")
     try:
-        return full_refresh_sales_table(clean(spread(raw_sales(spark, base_dir)), BASIC), sales_path)
+        return full_refresh_sales_table(staged(clean(spread(raw_sales(spark, base_dir)), BASIC)), sales_path)
     except LoadRejected as err:
         log.warning("load refused, sales table unchanged: %s", err)
-        return spark.read.parquet(sales_path)
+        return read_stored(spark, sales_path)
 
 
 def run_basic_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,7 +331,7 @@ def run_basic_etl_load(spark: SparkSession, base_dir: str) -> DataFrame:
         log.warning("load stopped, sales table unchanged: %s", err)
         if not path_exists(spark, sales_path):
             return spark.createDataFrame([], SALES_SCHEMA)
-        return spark.read.parquet(sales_path)
+        return read_stored(spark, sales_path)
 
 
 def run_load_star_schema(spark: SparkSession, base_dir: str, batch_size: int = 1000) -> DataFrame:
@@ -327,7 +339,7 @@ def run_load_star_schema(spark: SparkSession, base_dir: str, batch_size: int = 1
     warehouse = run_dir(spark, "load_star_schema")
     try:
         raw = raw_sales(spark, base_dir)
-        cleaned = clean(spread(raw), BATCH, any_unparseable=any_unparseable_date(raw))
+        cleaned = staged(clean(spread(raw), BATCH, any_unparseable=any_unparseable_date(raw)))
         return load_star_schema(cleaned, warehouse, batch_size)
     except LoadRejected as err:
         return _rejected(spark, LOAD_RESULT, err)
@@ -356,7 +368,7 @@ def run_normalize_sales_to_star(spark: SparkSession, base_dir: str) -> DataFrame
     """Normalise basic-cleaned ``txn_raw`` into a new warehouse's star tables."""
     warehouse = run_dir(spark, "normalize_sales_to_star")
     try:
-        return normalize_sales_to_star(clean(spread(raw_sales(spark, base_dir)), BASIC), warehouse)
+        return normalize_sales_to_star(staged(clean(spread(raw_sales(spark, base_dir)), BASIC)), warehouse)
     except LoadRejected as err:
         return _rejected(spark, NORMALIZE_RESULT, err)
 

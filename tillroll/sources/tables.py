@@ -63,10 +63,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 # --- Writing stored tables -------------------------------------------------
 #
-# Tables are Parquet folders addressed by path. Writes go through Spark's file
-# committers; a full replacement is written to a staging folder next to the
-# table first and then swapped in by renames on the cluster file system, so a
-# failed write leaves the old table in place.
+# Tables are Parquet folders addressed by path, read with ``read_stored``. A
+# full replacement is written as a new version beside the table and counts from
+# the moment Spark marks the write as finished, so a stop at any point leaves
+# the old or the new content.
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -81,6 +81,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _version_folders(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    fs, root = _hadoop_path(spark, f"{path.rstrip('/')}.versions")
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "*" + inside)) or []
+    return sorted(str((s.getPath().getParent() if inside else s.getPath()).getName()) for s in found)
+
+
+def stored_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the current content of the table at ``path``: its newest
+    finished version, or ``path`` itself if it was never replaced."""
+    finished = _version_folders(spark, path, "/_SUCCESS")
+    return f"{path.rstrip('/')}.versions/{finished[-1]}" if finished else path
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of the stored table at ``path``."""
+    return spark.read.parquet(stored_folder(spark, path))
+
+
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> None:
     """Create an empty table with ``schema`` at ``path`` unless one exists."""
     if not path_exists(spark, path):
@@ -90,32 +108,17 @@ def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | Non
         writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, write=None) -> str | None:
-    """Replace the table at ``path`` with ``df`` as one swap.
+def replace_table(df: DataFrame, path: str, write=None) -> None:
+    """Replace the content of the table at ``path`` with ``df`` in one step.
 
-    ``df`` may read the table it replaces: it is fully written to a staging
-    folder before the old folder is moved aside. The replaced version is
-    kept next to the table (``<path>.previous-<token>``) and its folder is
-    returned; removing old versions is left to the retention policy of
-    whoever owns the table. ``write`` may write ``df`` to a given folder in a
-    layout of its own.
+    ``df`` may read the table it replaces. Older versions stay for readers that
+    still use them; removing them is left to the retention policy of whoever
+    owns the table. ``write`` may write ``df`` to a given folder in a layout of
+    its own.
     """
-    spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{token}"
-    previous = f"{path.rstrip('/')}.previous-{token}"
-    (write or df.write.mode("errorifexists").parquet)(staging)
-    fs, target = _hadoop_path(spark, path)
-    _, staged = _hadoop_path(spark, staging)
-    _, moved = _hadoop_path(spark, previous)
-    had_old = bool(fs.exists(target))
-    if had_old and not fs.rename(target, moved):
-        raise OSError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(moved, target)
-        raise OSError(f"could not move the new table into {path}")
-    return previous if had_old else None
+    taken = _version_folders(df.sparkSession, path)
+    version = f"{path.rstrip('/')}.versions/{int(taken[-1]) + 1 if taken else 1:09d}"
+    (write or df.write.mode("errorifexists").parquet)(version)
 
 
 def replace_counted(df: DataFrame, path: str) -> int:
@@ -137,7 +140,7 @@ def append_counted(df: DataFrame, path: str) -> int:
     would turn a large load into a flood of tiny files.
     """
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(stored_folder(df.sparkSession, path))
     return int(obs.get["rows"])
 
 
