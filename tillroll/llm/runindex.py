@@ -59,6 +59,10 @@ class RunIndex:
         length = (ends - self.run + 1)[by_letter]
         self.target = np.empty(len(self.run), np.int64)
         self.target[by_letter] = np.cumsum(length) - length
+        # The run of each row, looked up at every letter read, and how far the
+        # rows of a run move when they are mapped.
+        self.run_of = np.repeat(np.arange(len(self.run), dtype=np.int32), ends - self.run + 1)
+        self.shift = self.target - self.run
         # Runs by letter and place, to find the nearest run of a letter.
         self.by_letter, self.size = by_letter, n
         self.keys = self.letter[by_letter] * n + self.run[by_letter]
@@ -87,7 +91,7 @@ class RunIndex:
         for step in range(len(grid)):
             width = active[step]
             row, at, letter = row[:width], at[:width], grid[step, :width]
-            run = np.searchsorted(self.run, row, side="right") - 1
+            run = self.run_of[row]
             other = np.flatnonzero(self.letter[run] != letter)
             if len(other):
                 wanted, here = letter[other], row[other]
@@ -103,7 +107,7 @@ class RunIndex:
                 at[other] = np.where(some, np.where(up, self.last[chosen], self.first[chosen]), self.order[0])
                 run[other] = np.where(some, chosen, 0)
                 lost = other[~some]
-            row = self.target[run] + row - self.run[run]
+            row = row + self.shift[run]
             at = at - 1
             if len(other) and len(lost):
                 row[lost], at[lost] = 0, self.order[0]
