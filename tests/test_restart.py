@@ -142,3 +142,19 @@ def test_streams_count_each_row_once_across_restarts(spark, scratch):
         key = sale.strftime("%Y-%m")
         expected[key] = expected.get(key, 0) + (r[7] >= next_month + dt.timedelta(days=7))
     assert late == expected
+
+
+def test_closed_months_are_emitted_once(spark, scratch):
+    """A month closes when a later arrival shows that its time is over; what
+    arrives afterwards does not change it, also after a restart."""
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "late")
+
+    def deliver(number, sale, arrival):
+        row = (f"T{number}", "C1", ("P1", "Item", "Gadgets", "10.00"), 1, sale, "North")
+        stream_source(spark, src, number, landed([row], start=arrival))
+        jobs.stream_monthly_sales_late(jobs.read_raw_stream(spark, src), out, out + ".ckpt")
+        return [(r["month"], float(r["monthly_sales"])) for r in jobs.closed_months(spark, out).collect()]
+
+    assert deliver(1, "2023-01-05", dt.datetime(2023, 1, 6)) == []
+    assert deliver(2, "2023-02-03", dt.datetime(2023, 2, 9)) == [("2023-01", 10.0)]
+    assert deliver(3, "2023-01-07", dt.datetime(2023, 3, 9)) == [("2023-01", 10.0), ("2023-02", 10.0)]
