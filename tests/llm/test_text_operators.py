@@ -221,6 +221,13 @@ def test_rule_statistics(docs, empty):
     assert not any(rules.bucket_ratios(docs, docs.limit(0).select("doc_id"), 64))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).selectExpr("id as doc_id", "'word' as text")
+    trusted = rules.trusted_documents(spark.range(50_000).selectExpr("id % 25000 as doc_id", "1 as quality"))
+    assert trusted.count() == 25_000
+    assert rules.bucket_ratios(docs, trusted, 64) == pytest.approx([0.0] * 64)
+
+
 def test_benchmark_items_in_long_documents(spark, docs, empty):
     item = words(50, 30)
     lacking = item.split()

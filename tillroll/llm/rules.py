@@ -23,8 +23,6 @@ MOST_REPEATED = 30
 WINDOW = 8
 
 BUCKETS = 1 << 14
-# At most so many trusted documents are counted.
-TRUSTED_ROWS = 20_000
 SMOOTHING = 1.0
 # Least log likelihood ratio per n-gram of a document that is kept.
 LEAST_RATIO = -0.12
@@ -86,13 +84,13 @@ def hashed(tokens: Column) -> Column:
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, size: int = BUCKETS) -> list[float]:
     """For each bucket the log ratio of its share in the trusted documents
-    (``trusted``: doc_id, at most ``TRUSTED_ROWS``) to its share in all of
-    ``docs``. Without trusted documents every ratio is 0."""
+    (``trusted``: distinct doc_id, any number) to its share in all of ``docs``. Without trusted documents every ratio is 0."""
 
     def grams(one: Column) -> Column:
         return F.transform(F.concat(one, joined(one, 1)), lambda h: F.pmod(h, F.lit(size)).cast("int"))
 
-    marked = spread(docs.select("doc_id", "text")).join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted"))), "doc_id", "left")
+    # The ids grow with the corpus, so they are not broadcast; hashing them saves sorting the texts.
+    marked = spread(docs.select("doc_id", "text")).join(trusted.select("doc_id", F.lit(1).alias("trusted")).hint("shuffle_hash"), "doc_id", "left")
     counts = marked.select("trusted", F.explode(_let(hashed(words(F.col("text"))), grams)).alias("bucket"))
     rows = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("good")).collect()
     raw, good = sum(r["raw"] for r in rows), sum(r["good"] for r in rows)
@@ -132,10 +130,9 @@ def judged(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATI
     return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
 
 
-def trusted_documents(labels: DataFrame, max_rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Ids labelled as good quality, at most ``max_rows``: those with the
-    smallest hashes, the same on every run."""
-    return labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The distinct ids of all documents labelled as good quality."""
+    return labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint")).distinct()
 
 
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
