@@ -192,6 +192,13 @@ def test_toxicity_learns_terms_and_misspellings(spark, empty):
     assert toxicity.fit(empty, labels).score("grumblix") < 0.5
 
 
+def test_words_under_a_beginning_match_misspelt():
+    # Made-up counts.
+    found = [("insult", 100, 0), ("insults", 100, 0), ("insulted", 100, 0), ("insu*", 300, 0), ("idiot", 90, 0), ("idiot*", 200, 0)]
+    lexicon = toxicity.Lexicon(toxicity.choose_terms(found, 1000, 9000))
+    assert {w: lexicon.match(w)[1] for w in ("imsult", "inslted", "insulting", "idjot", "idiotic")} == {"imsult": 1, "inslted": 1, "insulting": 0, "idjot": 1, "idiotic": 0}
+
+
 def test_quality_separates_held_out_texts(spark, empty):
     rows = [(i, words(i, 80) if i % 3 else " ".join(f"{w}%%%" for w in words(i, 80).split()), int(i % 3 > 0)) for i in range(600)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id bigint, text string")

@@ -58,7 +58,9 @@ class Lexicon:
                     self.children.append({})
                 node = self.children[node][letter]
             begins = term.endswith("*")
-            self.ends[node] = (weight, begins, not begins and len(letters) >= LEAST_FUZZY_LENGTH)
+            # A word and a beginning of the same letters share a node.
+            known = self.ends.get(node, (weight, False, False))
+            self.ends[node] = (max(weight, known[0]), begins or known[1], known[2] or not begins and len(letters) >= LEAST_FUZZY_LENGTH)
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -166,7 +168,8 @@ def _term_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Lexicon of (term, toxic documents, clean documents) rows: a word
     beginning stands for all its extensions, unless a purer extension has most
-    of its toxic documents."""
+    of its toxic documents. Whole words stay beside their beginning, since only
+    they also match misspelt."""
     weight = {t: float(np.log((a + 0.5) / (toxic + 1)) - np.log((b + 0.5) / (clean + 1))) for t, a, b in found}
     counts = {t: (a, b) for t, a, b in found}
     better = set()
@@ -178,7 +181,7 @@ def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> d
                 better.add(short)
     kept: dict[str, float] = {}
     for term in sorted(weight, key=lambda t: (len(t.rstrip("*")), "*" not in t, t)):
-        if weight[term] >= LEAST_WEIGHT and term not in better and not any(term[:k] + "*" in kept for k in PREFIXES):
+        if weight[term] >= LEAST_WEIGHT and term not in better and not ("*" in term and any(term[:k] + "*" in kept for k in PREFIXES)):
             kept[term] = weight[term]
     return kept
 
