@@ -199,6 +199,17 @@ def test_words_under_a_beginning_match_misspelt():
     assert {w: lexicon.match(w)[1] for w in ("imsult", "inslted", "insulting", "idjot", "idiotic")} == {"imsult": 1, "inslted": 1, "insulting": 0, "idjot": 1, "idiotic": 0}
 
 
+def test_rare_terms_and_misspellings_in_clean_texts(spark):
+    # Made-up abuse: a common term, a rare one, and a much copied toxic text.
+    rows = [(i, words(i + 5000, 8) + (" florpish" if i % 60 == 0 and i < 900 else " grumblix" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(6000)]
+    rows += [(6000 + i, "zanterwick " + words(4999, 40), 1) for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id bigint, toxic int")
+    lexicon = toxicity.fit(docs, labels).lexicon
+    assert lexicon.match("florpish") and lexicon.match("grumblix")
+    assert lexicon.match("zanterwick") is None
+
+
 def test_quality_separates_held_out_texts(spark, empty):
     rows = [(i, words(i, 80) if i % 3 else " ".join(f"{w}%%%" for w in words(i, 80).split()), int(i % 3 > 0)) for i in range(600)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id bigint, text string")

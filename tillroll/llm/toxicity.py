@@ -17,14 +17,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import shingles
 from tillroll.llm.tables import held_out, labelled_sample, read_table, spread
 
 FOLDS, HELD_OUT_FOLD = 5, 0
 # At most about so many labelled documents are used for learning.
 SAMPLE_ROWS = 40_000
-LEXICON_TERMS = 5_000
-# A term occurs in at least so many toxic documents, and this share of them.
-LEAST_DOCUMENTS, LEAST_SHARE = 5, 0.015
+# A term occurs in at least so many toxic documents.
+LEAST_DOCUMENTS = 5
+# Least likelihood-ratio statistic of a term's toxic and clean counts: chance
+# alone reaches it about once in 10,000 terms.
+LEAST_SIGNIFICANCE = 15.0
 # A term's least log ratio between its shares in toxic and in other documents.
 LEAST_WEIGHT = 3.5
 LEAST_FUZZY_LENGTH = 5
@@ -165,6 +168,13 @@ def _term_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
 
+def significance(a: int, b: int, toxic: int, clean: int) -> float:
+    """The likelihood-ratio statistic (G) of a term in ``a`` of ``toxic`` and ``b``
+    of ``clean`` documents, against equal shares in both."""
+    expected = (a + b) * toxic / (toxic + clean), (a + b) * clean / (toxic + clean)
+    return 2 * sum(n * float(np.log(n / e)) for n, e in zip((a, b), expected, strict=True) if n)
+
+
 def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Lexicon of (term, toxic documents, clean documents) rows: a word
     beginning stands for all its extensions, unless a purer extension has most
@@ -181,11 +191,20 @@ def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> d
                 better.add(short)
     kept: dict[str, float] = {}
     for term in sorted(weight, key=lambda t: (len(t.rstrip("*")), "*" not in t, t)):
-        if weight[term] >= LEAST_WEIGHT and term not in better and not ("*" in term and any(term[:k] + "*" in kept for k in PREFIXES)):
+        if weight[term] >= LEAST_WEIGHT and significance(*counts[term], toxic, clean) >= LEAST_SIGNIFICANCE and term not in better and not ("*" in term and any(term[:k] + "*" in kept for k in PREFIXES)):
             kept[term] = weight[term]
     return kept
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """(text, label) rows with one of each group of copies: rows that share their
+    smallest or largest hash of three words, as exact and most near copies do.
+    Otherwise every rare word of a much copied toxic text would pass for a term."""
+    for end in (F.array_min, F.array_max):
+        sample = sample.groupBy(end(shingles(F.col("text"), 3))).agg(F.min(F.struct("text", "label")).alias("row")).select("row.*")
+    return sample
+
+
 def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPLE_ROWS) -> Model:
     """Learns from labelled documents (``labels``: doc_id, toxic).
 
@@ -195,13 +214,13 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
     """
     sample = labelled_sample(docs, labels, "toxic", F.lit(True) if training is None else training, max_rows).persist()
     part = F.pmod(F.xxhash64("text"), F.lit(4))
-    learn, weigh = spread(sample.filter(part > 0)), spread(sample.filter(part == 0))
+    learn, weigh = spread(without_copies(sample.filter(part > 0))).persist(), spread(sample.filter(part == 0))
     totals = learn.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
     toxic, clean = totals[0], totals[1] - totals[0]
     terms = learn.mapInPandas(_term_counts, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     terms = terms.persist()
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
-    likely = terms.filter((F.col("toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic)) & (ratio >= float(np.exp(LEAST_WEIGHT - 1)))).orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS)
+    likely = terms.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= float(np.exp(LEAST_WEIGHT - 1))))
     chosen = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in likely.collect()], toxic, clean)
     lexicon = Lexicon(chosen)
 
@@ -220,6 +239,7 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
 
     rows = weigh.mapInPandas(measured, "outright double, misspelt double, quoted double, label int").toPandas().to_numpy(float)
     terms.unpersist()
+    learn.unpersist()
     sample.unpersist()
     return Model(lexicon, _logistic(np.minimum(rows[:, :3], 30), rows[:, 3] > 0))
 
