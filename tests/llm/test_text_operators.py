@@ -202,12 +202,16 @@ def test_words_under_a_beginning_match_misspelt():
 def test_rare_terms_and_misspellings_in_clean_texts(spark):
     # Made-up abuse: a common term, a rare one, and a much copied toxic text.
     rows = [(i, words(i + 5000, 8) + (" florpish" if i % 60 == 0 and i < 900 else " grumblix" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(6000)]
+    rows += [(6100 + i, words(i + 4000, 8) + " grumblyx", int(i > 0)) for i in range(4)]
+    rows += [(6200 + i, words(i + 3000, 8) + " grumbli", int(i % 5 == 0)) for i in range(50)]
     rows += [(6000 + i, "zanterwick " + words(4999, 40), 1) for i in range(40)]
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id bigint, toxic int")
     lexicon = toxicity.fit(docs, labels).lexicon
     assert lexicon.match("florpish") and lexicon.match("grumblix")
     assert lexicon.match("zanterwick") is None
+    # One clean text does not make a misspelling an ordinary word; many do.
+    assert lexicon.match("grumblyx")[1] == 1 and "grumbli" in lexicon.ordinary
 
 
 def test_quality_separates_held_out_texts(spark, empty):

@@ -228,8 +228,9 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
         for part in parts:
             yield part[[(m := lexicon.match(t)) is not None and m[1] > 0 for t in part["term"]]]
 
-    # Words of clean documents one edit from a term: as many as there are edits at most.
-    usual = terms.filter((F.col("clean") >= 1) & ~F.col("term").endswith("*")).select("term").mapInPandas(near, "term string").collect()
+    # Words one edit from a term, as many as there are edits at most, are ordinary if
+    # several clean documents have them and toxic ones have them less than twice as often.
+    usual = terms.filter((F.col("clean") >= 2) & (ratio < 2) & ~F.col("term").endswith("*")).select("term").mapInPandas(near, "term string").collect()
     lexicon = Lexicon(chosen, frozenset(r["term"] for r in usual))
 
     def measured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
