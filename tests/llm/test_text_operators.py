@@ -166,6 +166,21 @@ def test_secrets_base_kinds_and_masking(spark, empty):
     assert credentials.secret_spans(empty).count() == 0
 
 
+def test_whole_private_keys_are_masked():
+    # Made-up keys.
+    body = "\n".join(["MIIEow+/" * 8] * 3 + ["Qk9="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+
+    def masked(text: str) -> str:
+        return credentials.mask(text, credentials.find([text])[0])
+
+    for key in (f"{begin}\n{body}\n{end}", f"{begin}\n{headers}{body}\n{end}", f"{begin}\n{body}\n{end}".replace("\n", "\\n"), f"{begin}\n{body}", f"{begin}\r\n{headers}{body}"):
+        assert masked(f"my key: {key}\nand more text") == "my key: [private_key]\nand more text"
+    assert masked(f"{begin}\n{body}\n\nText between.\n{begin}\n{body}\n{end}.") == "[private_key]\n\nText between.\n[private_key]."
+    assert masked(f"a line {begin} alone") == "a line [private_key] alone"
+
+
 def test_piece_queries_are_mandatory():
     assert credentials.piece_query("AKIA[A-Z]+") == ("and", ("aki", "kia"))
     assert credentials.piece_query("[0-9a-f]+") is None

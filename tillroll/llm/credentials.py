@@ -43,9 +43,17 @@ BASE_RULES = (
     # A run of hexadecimal digits is one match, so the length can be part of the expression.
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key up to its END line. Where that line is missing: the key's headers,
+# its base64 lines, and a shorter last line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----BEGIN ))*?-----END [A-Z ]*PRIVATE KEY-----"
+    r"""|(?:(?:\\[nr]|[\s>"'])+(?:Proc-Type|DEK-Info):\x20?[\w,-]+)*"""
+    r"""(?:(?:(?:\\[nr]|[\s>"'])+[A-Za-z0-9+/]{16,}={0,2})+(?:\r?\n[\x20\t>]*[A-Za-z0-9+/]+={0,2}(?=\s*?(?:\n|\Z)))?)?)"""
+)
 # Published token formats of common services and key files.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("repository_token", r"ghp_[A-Za-z0-9]{36}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
