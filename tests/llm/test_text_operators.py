@@ -278,6 +278,15 @@ def test_benchmark_items_in_long_documents(spark, docs, empty):
     assert decontamination.contained_items(empty, items).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    # Made-up items and documents.
+    question = "水の沸点は何度ですか"
+    texts = [(1, words(60, 200) + " Capital of Peru? " + words(61, 50)), (2, "前の文章です。次の問題、" + question + "と聞かれた。"), (3, words(62, 200) + " capital, Peru of"), (4, "Peru"), (5, None)]
+    items = spark.createDataFrame([(1, "capital of Peru"), (2, question), (3, "沸点")], "item_id bigint, text string")
+    found = decontamination.contained_items(spark.createDataFrame(texts, "doc_id bigint, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (2, 3)}
+
+
 def test_main_text_of_pages(spark):
     page = "<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><!-- x --><article><h1>Head &amp; line</h1><p><b>One.<br><p>Two   three.</p><script>var a='</p>';</script></article><footer>&copy; me</footer>"
     assert pages.main_text(page) == "Head & line\nOne.\nTwo three."

@@ -4,7 +4,9 @@ A search for containment, not similarity: a short test item can hide in a long
 document. Items are partitioned by size, and each keeps as its sketch the
 smallest hashes (MinHash) of its word shingles, as many as its size class needs
 for a document that contains the item to hit at least one. Documents that hit
-enough of a sketch are candidates, and the whole shingle sets decide.
+enough of a sketch are candidates, and the whole shingle sets decide. An item
+shorter than a shingle is one run of words, looked up among the documents' runs
+of that length.
 """
 
 from __future__ import annotations
@@ -18,40 +20,54 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 # Sketch hits that an item at the threshold still has, whatever it lacks.
 SPARE = 3
+# Scripts written without spaces (Thai to Burmese, Khmer, Kana, Han): each character is a word.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
-def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """The distinct hashes of a text's word shingles.
+def tokens(text: Column) -> Column:
+    """Lower-cased runs of letters and digits, and single characters of unspaced scripts."""
+    return F.filter(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $1 "), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
-    Words are lower-cased runs of letters and digits, so punctuation and case
-    do not hide a copy. A text with fewer words is one shingle; a null text or
-    one without words has none.
+
+def shingles(text: Column, words: int = SHINGLE_WORDS, shorter: tuple[int, ...] = ()) -> Column:
+    """The distinct hashes of a text's word shingles, and of its runs of each
+    number of words in ``shorter``.
+
+    Words are those of ``tokens``, so punctuation and case do not hide a copy.
+    A text with fewer words is one shingle; a null text or one without words
+    has none.
     """
-    tokens = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = F.transform(F.array(tokens), lambda t: F.when(F.size(t) > 0, F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(t) - (words - 1))), lambda i: F.xxhash64(F.slice(t, i, words)))))
-    return F.array_distinct(F.coalesce(hashed[0], F.array().cast("array<bigint>")))
+
+    def hashed(t: Column) -> Column:
+        def runs(size: int) -> Column:
+            return F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(t) - (size - 1))), lambda i: F.xxhash64(F.slice(t, i, size)))
+
+        return F.when(F.size(t) > 0, F.concat(*map(runs, (words, *shorter))) if shorter else runs(words))
+
+    return F.array_distinct(F.coalesce(F.transform(F.array(tokens(text)), hashed)[0], F.array().cast("array<bigint>")))
 
 
 def sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Items (item_id, text) as (item_id, item, size, needed, sketch): their
-    shingles, how many they are, how many sketch hashes a containing document
-    has at least, and the sketch.
+    """Items (item_id, text) as (item_id, words, item, size, needed, sketch):
+    their number of words, their shingles, how many they are, how many sketch
+    hashes a containing document has at least, and the sketch.
 
     An item of ``size`` shingles may lack ``lacking`` of them. The sketch holds
     what the largest item of its size class may lack and ``SPARE`` more, so no
     containing document is missed. Items without words are left out.
     """
-    known = items.select(F.col("item_id").cast("bigint"), shingles(F.col("text")).alias("item")).withColumn("size", F.size("item")).filter("size > 0")
+    known = items.select(F.col("item_id").cast("bigint"), F.size(tokens(F.col("text"))).alias("words"), shingles(F.col("text")).alias("item")).withColumn("size", F.size("item")).filter("size > 0")
     top = F.pow(F.lit(2), F.floor(F.log2("size")) + 1) - 1
     slack = 1 - containment + 1e-9
     length = F.least(F.col("size"), F.floor(top * slack).cast("int") + SPARE)
     lacking = F.floor(F.col("size") * slack).cast("int")
-    return known.select("item_id", "item", "size", F.greatest(F.lit(1), length - lacking).alias("needed"), F.slice(F.sort_array("item"), 1, length).alias("sketch"))
+    return known.select("item_id", "words", "item", "size", F.greatest(F.lit(1), length - lacking).alias("needed"), F.slice(F.sort_array("item"), 1, length).alias("sketch"))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """(row_key, doc_id, item_id, containment) for every document that holds at
-    least ``containment`` of an item's shingles.
+    least ``containment`` of an item's shingles; an item of fewer than five
+    words must be there whole.
 
     ``row_key`` is a hash of a document's id and text. Null and empty texts and
     items contain nothing; repeated rows are found once; other columns are
@@ -60,13 +76,14 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     folder = run_dir(docs.sparkSession, "decontamination")
     items = cut(sketches(items, containment), folder, "items")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("bigint"), "text")
+    shorter = tuple(sorted(r["words"] for r in items.filter(F.col("words") < SHINGLE_WORDS).select("words").distinct().collect()))
     hashes = cut(items.select("item_id", "needed", F.explode("sketch").alias("shingle")), folder, "sketches")
     # Spark broadcasts the sketches while they are small, and shuffles otherwise.
-    seen = spread(rows).select("row_key", F.explode(shingles(F.col("text"))).alias("shingle"))
+    seen = spread(rows).select("row_key", F.explode(shingles(F.col("text"), shorter=shorter)).alias("shingle"))
     near = seen.join(hashes, "shingle").distinct().groupBy("row_key", "item_id").agg(F.count(F.lit(1)).alias("hits"), F.max("needed").alias("needed"))
     near = near.filter("hits >= needed").groupBy("row_key").agg(F.collect_set("item_id").alias("items"))
     near = cut(near, folder, "candidates")
-    found = rows.join(near, "row_key").dropDuplicates(["row_key"]).select("row_key", "doc_id", "items", shingles(F.col("text")).alias("shingles"))
+    found = rows.join(near, "row_key").dropDuplicates(["row_key"]).select("row_key", "doc_id", "items", shingles(F.col("text"), shorter=shorter).alias("shingles"))
     pairs = found.select("row_key", "doc_id", "shingles", F.explode("items").alias("item_id")).join(items, "item_id")
     share = F.size(F.array_intersect("item", "shingles")) / F.col("size")
     return pairs.select("row_key", "doc_id", "item_id", share.alias("containment")).filter(F.col("containment") >= containment - 1e-9)
