@@ -66,6 +66,13 @@ def test_near_duplicate_groups(docs, empty):
     assert kept.columns == docs.columns and kept.count() == len({r["group_key"] for r in rows})
 
 
+def test_one_of_each_group_with_int_ids(docs):
+    narrow = docs.withColumn("doc_id", F.col("doc_id").cast("int"))
+    kept = simhash.one_of_each_group(narrow)
+    assert kept.schema == narrow.schema
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, simhash.one_of_each_group(docs).collect()))
+
+
 def test_tiles_lose_no_link():
     chance = np.random.default_rng(3)
     start = chance.integers(0, 1 << 63, 300, dtype=np.uint64)

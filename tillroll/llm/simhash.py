@@ -163,7 +163,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, dista
     smallest id; all columns stay."""
     groups = near_duplicates(docs, shingle_words, distance)
     first = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("kept_key")).select("kept_key")
-    kept = docs.withColumn("kept_key", F.xxhash64("doc_id", "text")).join(first, "kept_key")
+    kept = docs.withColumn("kept_key", F.xxhash64(F.col("doc_id").cast("bigint"), "text")).join(first, "kept_key")
     return kept.dropDuplicates(["kept_key"]).select(*(kept[c] for c in docs.columns))
 
 
