@@ -2,8 +2,8 @@
 
 The index is stratified by length: a document's length enters its score only
 through a whole-number normaliser, and documents of one normaliser form a
-stratum. A term's postings stand in order of their stratum and, within it, of
-term frequency, so an impact is computed once for each frequency and the first
+stratum. A term's postings are read by stratum and, within it, by term
+frequency, so an impact is computed once for each frequency and the first
 posting bounds the others. Strata are visited in order of the score they could
 reach, until none can reach the results.
 """
@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,11 +33,11 @@ NOT_TERM = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 TERM = re.compile(rb"[^" + NOT_TERM.encode() + rb"]+")
 # Documents in a segment of the index, documents searched in one task, and queries
 # answered in one pass over the index.
-SEGMENT_ROWS, TASK_ROWS, QUERIES = 10_000, 40_000, 1_000
+SEGMENT_ROWS, TASK_ROWS, QUERIES = 5_000, 20_000, 1_000
 # Strata visited before the first look at the results.
 VISIT = 16
 LAST = (1 << 63) - 1
-INDEX = "segment bigint, term binary, place array<int>, tf array<int>, m array<bigint>, doc_id array<bigint>"
+INDEX = "segment bigint, term binary, place array<int>, tf array<int>, length array<bigint>, doc_id array<bigint>"
 
 
 def terms(text: bytes | None) -> list[bytes]:
@@ -43,56 +45,64 @@ def terms(text: bytes | None) -> list[bytes]:
     return TERM.findall((text or b"").lower())
 
 
-def weight(documents: int, having: int) -> int:
-    """The weight of a term that ``having`` of all documents hold."""
-    return math.floor(1000 * math.log((2 * documents + 2) / (2 * having + 1)))
-
-
-def segment(number: int, ids: np.ndarray, texts: list[bytes | None], documents: int, total: int) -> pa.RecordBatch:
+def segment(number: int, ids: np.ndarray, texts: Iterable[bytes | None]) -> pa.RecordBatch:
     """One segment of the index as rows (see ``INDEX``).
 
-    A document's place is its rank by normaliser and id. The first row, of an
-    empty term, has the places' normalisers and ids; a term's row has the places
-    and frequencies of its postings.
+    A document's place is its rank by length and id. The first row, of an empty
+    term, has the places' lengths and ids; a term's row has the places and
+    frequencies of its postings, the most frequent first.
     """
-    found = [terms(t) for t in texts]
-    m = np.array([75 + 25 * len(t) * documents // total for t in found], np.int64)
-    counts = [Counter(t) for t in found]
-    order = np.lexsort((ids, m))
+    numbers: dict[bytes, int] = {}
+    lengths, held, term_numbers, frequencies = [], [], array("q"), array("i")
+    for text in texts:
+        counts = Counter(terms(text))
+        lengths.append(counts.total())
+        held.append(len(counts))
+        term_numbers.extend(numbers.setdefault(t, len(numbers)) for t in counts)
+        frequencies.extend(counts.values())
+    length = np.array(lengths, np.int64)
+    order = np.lexsort((ids, length))
     place_of = np.empty(len(ids), np.int32)
     place_of[order] = np.arange(len(ids), dtype=np.int32)
-    numbers: dict[bytes, int] = {}
-    number_of = np.fromiter((numbers.setdefault(t, len(numbers)) for c in counts for t in c), np.int64)
-    tf = np.fromiter((f for c in counts for f in c.values()), np.int32)
-    place = np.repeat(place_of, [len(c) for c in counts])
-    postings = np.lexsort((place, -tf, m[order][place], number_of))
-    sizes = np.bincount(number_of, minlength=len(numbers))
-    ends = np.concatenate([[0, 0], np.cumsum(sizes)]).astype(np.int32)
+    place, tf, number_of = np.repeat(place_of, held), np.array(frequencies, np.int32), np.array(term_numbers, np.int64)
+    postings = np.lexsort((place, -tf, number_of))
+    ends = np.concatenate([[0, 0], np.cumsum(np.bincount(number_of, minlength=len(numbers)))]).astype(np.int32)
     header = np.concatenate([[0], np.full(len(numbers) + 1, len(ids))]).astype(np.int32)
 
     def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
-    columns = [pa.array(np.full(len(numbers) + 1, number)), pa.array([b"", *numbers], pa.binary()), lists(ends, place[postings]), lists(ends, tf[postings]), lists(header, m[order]), lists(header, ids[order])]
-    return pa.RecordBatch.from_arrays(columns, names=["segment", "term", "place", "tf", "m", "doc_id"])
+    columns = [pa.array(np.full(len(numbers) + 1, number)), pa.array([b"", *numbers], pa.binary()), lists(ends, place[postings]), lists(ends, tf[postings]), lists(header, length[order]), lists(header, ids[order])]
+    return pa.RecordBatch.from_arrays(columns, names=["segment", "term", "place", "tf", "length", "doc_id"])
 
 
-def build_index(docs: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """The index of all ``docs`` (doc_id, text), written to ``folder``, and the
-    number of documents that have a term."""
-    rows = spread(docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc_id"), "text"))
-    lengths = rows.select(F.regexp_count("text", F.lit(f"[^{NOT_TERM}]+")).alias("n"))
-    documents, total = lengths.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+def build_index(docs: DataFrame) -> DataFrame:
+    """The index of all ``docs`` (doc_id, text)."""
 
     def segments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for part in parts:
             for start in range(0, part.num_rows, SEGMENT_ROWS):
                 piece = part.slice(start, SEGMENT_ROWS)
-                yield segment(number, piece["doc_id"].to_numpy(), piece["text"].to_pylist(), documents, max(1, total))
+                yield segment(number, piece["doc_id"].to_numpy(), (t.as_py() for t in piece["text"]))
                 number += 1
 
-    return cut(rows.select("doc_id", F.col("text").cast("binary")).mapInArrow(segments, INDEX), folder, "index"), documents
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc_id"), F.col("text").cast("binary"))
+    return spread(rows).mapInArrow(segments, INDEX)
+
+
+class Corpus(NamedTuple):
+    """The documents that have a term, and all their terms."""
+
+    documents: int
+    terms: int
+
+    def normaliser(self, length: int) -> int:
+        return 75 + 25 * length * self.documents // self.terms
+
+    def weight(self, having: int) -> int:
+        """The weight of a term that ``having`` documents hold."""
+        return math.floor(1000 * math.log((2 * self.documents + 2) / (2 * having + 1)))
 
 
 class Postings:
@@ -100,6 +110,8 @@ class Postings:
     and the highest impact in each stratum that has any."""
 
     def __init__(self, place: np.ndarray, tf: np.ndarray, stratum_of: np.ndarray, m: np.ndarray):
+        order = np.argsort(stratum_of[place], kind="stable")
+        place, tf = place[order], tf[order]
         self.place, self.stratum = place, stratum_of[place]
         runs = np.flatnonzero(np.concatenate([[True], (np.diff(self.stratum) != 0) | (np.diff(tf) != 0)]))
         often = tf[runs].astype(np.int64)
@@ -112,7 +124,7 @@ class Postings:
 Found = tuple[np.ndarray, np.ndarray]
 
 
-def search_segment(rows: pd.DataFrame, queries: dict[int, dict[bytes, int]], best: dict[int, Found], size: int) -> None:
+def search_segment(rows: pd.DataFrame, corpus: Corpus, queries: dict[int, dict[bytes, int]], best: dict[int, Found], size: int) -> None:
     """Adds a segment's best documents to ``best``: for each query the scores
     and ids of the ``size`` best so far.
 
@@ -121,7 +133,9 @@ def search_segment(rows: pd.DataFrame, queries: dict[int, dict[bytes, int]], bes
     lists = {t: (p, f) for t, p, f in zip(rows["term"], rows["place"], rows["tf"], strict=True)}
     header = rows[rows["term"] == b""].iloc[0]
     ids = header["doc_id"]
-    m, stratum_of = np.unique(header["m"], return_inverse=True)
+    lengths, length_of = np.unique(header["length"], return_inverse=True)
+    m, stratum_of = np.unique([corpus.normaliser(n) for n in lengths.tolist()], return_inverse=True)
+    stratum_of = stratum_of[length_of]
     postings = {t: Postings(p, f, stratum_of, m) for t, (p, f) in lists.items() if t}
     for query, weights in queries.items():
         known = [(w, postings[t]) for t, w in weights.items() if t in postings]
@@ -172,12 +186,14 @@ def search(docs: DataFrame, queries: DataFrame, size: int = BEST) -> DataFrame:
     ignored; empty tables give no rows.
     """
     folder = run_dir(docs.sparkSession, "lexical")
-    index, documents = build_index(docs, folder)
+    index = cut(build_index(docs), folder, "index")
+    lengths = index.filter(F.length("term") == 0).select(F.explode("length").alias("n")).filter("n > 0")
+    corpus = Corpus(*lengths.agg(F.count("n"), F.sum("n")).first())
     weighted = _weighted(queries, index, folder)
     # Queries go to the tasks in blocks of limited size; hashing may fill a block somewhat beyond it.
     blocks = -(-weighted.select("item_id").distinct().count() // QUERIES)
-    tasks = -(-documents // TASK_ROWS) or 1
-    results = [_search_block(index, weighted.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), documents, tasks, size) for block in range(blocks)]
+    tasks = -(-corpus.documents // TASK_ROWS) or 1
+    results = [_search_block(index, weighted.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), corpus, tasks, size) for block in range(blocks)]
     if not results:
         return docs.sparkSession.createDataFrame([], "item_id bigint, rank int, doc_id bigint, score bigint")
     found = cut(reduce(DataFrame.unionByName, results), folder, "found")
@@ -188,15 +204,15 @@ def search(docs: DataFrame, queries: DataFrame, size: int = BEST) -> DataFrame:
     return ranked.select(F.nullif("item_id", F.lit(LAST)).alias("item_id"), "rank", F.nullif("doc_id", F.lit(LAST)).alias("doc_id"), "score")
 
 
-def _search_block(index: DataFrame, weighted: DataFrame, documents: int, tasks: int, size: int) -> DataFrame:
+def _search_block(index: DataFrame, weighted: DataFrame, corpus: Corpus, tasks: int, size: int) -> DataFrame:
     queries: dict[int, dict[bytes, int]] = {}
     for item_id, term, repeats, having in weighted.select("item_id", "term", "repeats", "having").collect():
-        queries.setdefault(item_id, {})[bytes(term)] = repeats * weight(documents, having)
+        queries.setdefault(item_id, {})[bytes(term)] = repeats * corpus.weight(having)
 
     def search_task(rows: pd.DataFrame) -> pd.DataFrame:
         best: dict[int, Found] = {}
         for _, part in rows.groupby("segment"):
-            search_segment(part, queries, best, size)
+            search_segment(part, corpus, queries, best, size)
         items = np.repeat(np.array([*best], np.int64), [len(s) for s, _ in best.values()])
         scores, ids = (np.concatenate(x) for x in zip(*best.values(), strict=True))
         return pd.DataFrame({"item_id": items, "doc_id": ids, "score": scores})
