@@ -11,10 +11,11 @@ in the state that a shared half leads to.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from tillroll.llm.tables import cut, run_dir, spread
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 # A word's form is at least so many times as frequent.
 RATIO = 2
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+WORD = re.compile("[a-zÀ-ÿ]+")
+# Texts whose words are counted together before Spark adds them up.
+COUNTED_ROWS = 2_000
 # About how many words (each counts four times) one task composes.
 TASK_ROWS = 50_000
 
@@ -114,10 +116,12 @@ def near_words(rows: pd.DataFrame) -> pd.DataFrame:
     acceptor = Acceptor()
     near: Counter[str] = Counter()
     forms: dict[str, tuple[int, str]] = {}
-    for (side, length, half), group in rows.groupby(["side", "length", "half"]):
-        if len(group) < 2:
+    groups: defaultdict[tuple[int, int, str], dict[str, int]] = defaultdict(dict)
+    for side, length, half, word, n in zip(rows["side"], rows["length"], rows["half"], rows["word"], rows["n"].tolist(), strict=True):
+        groups[side, length, half][word] = n
+    for (side, length, half), counts in groups.items():
+        if len(counts) < 2:
             continue
-        counts = dict(zip(group["word"], group["n"], strict=True))
         start = acceptor.add(sorted(w[: -len(half)] if side else w[len(half) :] for w in counts))
         for a, b in acceptor.near(start):
             a, b = (a + half, b + half) if side else (half + a, half + b)
@@ -138,17 +142,17 @@ def vocabulary(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count:
     Words are runs of ASCII letters and U+00C0 to U+00FF; only A-Z are lower-cased.
     """
 
-    def counted(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found: Counter[str] = Counter()
-            for text in part["text"]:
-                found.update(WORD.findall(text))
-            words = pd.DataFrame({"word": found.keys(), "n": found.values()})
-            words["word"] = words["word"].map(lambda w: w.translate(ASCII_LOWER))
-            yield words[words["word"].str.len() >= least_letters].groupby("word", as_index=False)["n"].sum()
-
-    rows = spread(docs.select("text")).filter(F.col("text").isNotNull())
-    return rows.mapInPandas(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
+            for start in range(0, part.num_rows, COUNTED_ROWS):
+                found: Counter[str] = Counter()
+                for text in part["text"].slice(start, COUNTED_ROWS):
+                    found.update(WORD.findall(text.as_py().lower().decode()))
+                words = [w for w in found if len(w) >= least_letters]
+                yield pa.RecordBatch.from_pydict({"word": words, "n": [found[w] for w in words]})
+
+    rows = spread(docs.select(F.col("text").cast("binary"))).filter(F.col("text").isNotNull())
+    return rows.mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
 def roots(forms: DataFrame, folder: str) -> DataFrame:
