@@ -10,7 +10,7 @@ from tillroll.operators.clean import clean
 from tillroll.operators.star import fact_transactions
 from tillroll.plans import layout, loads, merges
 from tillroll.schemas import BASIC, BATCH, CHECKED, RAW_RECORD
-from tillroll.sources.tables import read_stored, replace_table, stored_folder
+from tillroll.sources.versions import publish, read_stored, replace_table, stored_folders, write_version
 
 
 def valid(spark, **kw):
@@ -51,7 +51,7 @@ def test_star_load_order_rows_and_batches(spark, scratch):
     assert "GUEST" in {r[0] for r in read_stored(spark, os.path.join(scratch, "customers")).collect()}
     # Dimensions are written before the fact: compare the data files' times.
     def newest(name):
-        folder = stored_folder(spark, os.path.join(scratch, name))
+        (folder,) = (os.path.join(scratch, f) for f in stored_folders(spark, os.path.join(scratch, name)))
         return max(os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".parquet"))
 
     assert newest("customers") <= newest("products") <= newest("transactions")
@@ -60,9 +60,7 @@ def test_star_load_order_rows_and_batches(spark, scratch):
 def test_star_load_refuses_before_any_write(spark, scratch):
     with pytest.raises(loads.LoadRejected):
         loads.load_star_schema(clean(hand_raw(spark), BATCH), scratch)
-    # The typed tables are created first; the refused load adds no rows.
-    for name in ("customers", "products", "transactions"):
-        assert read_stored(spark, os.path.join(scratch, name)).count() == 0
+    assert os.listdir(scratch) == ["quality"]
     # Every key problem is kept for whoever mends the input.
     problems = spark.read.parquet(os.path.join(scratch, "quality", "*", "key_problems"))
     assert rows_of(problems.collect()) == rows_of(audit_primary_keys(clean(hand_raw(spark), BATCH)).where("table_name in ('transactions', 'products')").collect())
@@ -240,9 +238,11 @@ def test_unfinished_replacement_leaves_the_table_readable(spark, scratch):
     spark.range(3).write.parquet(path)
     replace_table(read_stored(spark, path).where("id > 0"), path)
     assert read_stored(spark, path).count() == 2
-    stopped = f"{path}.versions/000000002"
-    spark.range(9).write.parquet(stopped)
-    os.rename(os.path.join(stopped, "_SUCCESS"), os.path.join(scratch, "moved"))
+    write_version(spark.range(9), path)
+    assert read_stored(spark, path).count() == 2
+    # Stopped while writing the manifest.
+    publish(spark, scratch, {"t": write_version(spark.range(9), path)})
+    os.rename(os.path.join(scratch, "_manifests", "000000002", "_SUCCESS"), os.path.join(scratch, "moved"))
     assert read_stored(spark, path).count() == 2
     replace_table(spark.range(7), path)
     assert read_stored(spark, path).count() == 7

@@ -117,24 +117,28 @@ def _named(text: Column, shape: str, year: int, month: int, day: int) -> Column:
     )
 
 
-def _parse(text: Column) -> Column:
+def _parse(text: Column, day_first: bool = False) -> Column:
     """The first reading of ``text`` under the pattern list that is a valid
-    date, or null.
+    date, or null. With ``day_first``, the day-first patterns of year-last
+    text come before the month-first ones.
 
     Each shape of text is rewritten to year-month-day text and parsed once;
-    only a year-last shape has a second, day-first reading. This is the same
+    only a year-last shape has a second reading. This is the same
     as trying every pattern in order (shapes of different patterns never
     overlap), with two parses instead of twelve, which keeps the expression
     small enough for whole-stage code generation.
     """
+    month_day, day_month = "$4-$1-$3", "$4-$3-$1"
+    if day_first:
+        month_day, day_month = day_month, month_day
     first = (
         F.when(text.rlike(_YEAR_FIRST), F.regexp_replace(text, _YEAR_FIRST, "$1-$3-$4"))
         .when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3"))
-        .when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, "$4-$1-$3"))
+        .when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, month_day))
         .when(text.rlike(_NAME_FIRST), _named(text, _NAME_FIRST, 3, 1, 2))
         .when(text.rlike(_DAY_FIRST), _named(text, _DAY_FIRST, 3, 2, 1))
     )
-    second = F.when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, "$4-$3-$1"))
+    second = F.when(text.rlike(_YEAR_LAST), F.regexp_replace(text, _YEAR_LAST, day_month))
     return F.coalesce(F.try_to_date(first, "yyyy-M-d"), F.try_to_date(second, "yyyy-M-d"))
 
 
@@ -143,10 +147,14 @@ def _parse(text: Column) -> Column:
 _EDGE_SPACE_OR_TIME = r"^\s+|[T ]\d{1,2}:\d{2}.*$|\s+$"
 
 
-def standardize_date(c: Column) -> Column:
-    """Calendar date of a raw date text, or null when no pattern accepts it."""
+def standardize_date(c: Column, day_first: bool = False) -> Column:
+    """Calendar date of a raw date text, or null when no pattern accepts it.
+
+    ``day_first`` decides how a text such as 03/04/2023 or 3-4-2023 is read when
+    both readings are dates; whether a text has a date does not depend on it.
+    """
     core = F.regexp_replace(c, _EDGE_SPACE_OR_TIME, "")
-    return F.coalesce(_parse(core), _parse(strip_time(_repair(trim_space(c)))))
+    return F.coalesce(_parse(core, day_first), _parse(strip_time(_repair(trim_space(c))), day_first))
 
 
 def first_pass_date(c: Column) -> Column:

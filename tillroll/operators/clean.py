@@ -82,13 +82,15 @@ def clean(
     rules: CleaningRules = CHECKED,
     keep: Sequence[str] = (),
     any_unparseable: bool | None = None,
+    day_first: bool = False,
 ) -> DataFrame:
     """Clean raw records under a preset; one output row per input row.
 
     ``keep`` names extra input columns (such as ``src_file`` and
     ``ingested_at``) to carry through after the cleaned columns.
     ``any_unparseable`` may be passed by a caller that already knows it; the
-    ``batch`` preset computes it otherwise.
+    ``batch`` preset computes it otherwise. ``day_first`` reads dates that could
+    start with the month or the day as starting with the day.
     """
     raw_q = F.col("quantity")
     raw_customer = F.col("customer_id")
@@ -96,7 +98,7 @@ def clean(
 
     quantity = abs_quantity(raw_q)
     price = coerce_price(F.col("product.price"))
-    date_std = standardize_date(date)
+    date_std = standardize_date(date, day_first)
     total = (raw_q if rules.signed_total else quantity) * price
 
     if rules.sentinel is None:

@@ -93,18 +93,22 @@ def sql_repair(e: str) -> str:
     return rf"regexp_replace({joined}, '\s+', '-', 'g')"
 
 
-def sql_parse(e: str) -> str:
+def sql_parse(e: str, day_first: bool = False) -> str:
+    patterns = list(SQL_DATE_PATTERNS)
+    if day_first:
+        for month, day in ((1, 2), (5, 6)):
+            patterns[month], patterns[day] = patterns[day], patterns[month]
     tries = [
         f"CASE WHEN regexp_matches({e}, '{shape}') THEN try_strptime({e}, '{fmt}')::DATE END"
-        for fmt, shape in SQL_DATE_PATTERNS
+        for fmt, shape in patterns
     ]
     return "coalesce(" + ", ".join(tries) + ")"
 
 
-def sql_standard_date(e: str) -> str:
+def sql_standard_date(e: str, day_first: bool = False) -> str:
     """DuckDB expression of the standard date of date text ``e``."""
     t = sql_trim(e)
-    return f"coalesce({sql_parse(sql_strip_time(t))}, {sql_parse(sql_strip_time(sql_repair(t)))})"
+    return f"coalesce({sql_parse(sql_strip_time(t), day_first)}, {sql_parse(sql_strip_time(sql_repair(t)), day_first)})"
 
 
 def sql_price(e: str) -> str:

@@ -26,19 +26,10 @@ from tillroll.operators.clean import any_unparseable_date, clean, conform_violat
 from tillroll.operators.keys import KeyAuditError, audit_primary_keys
 from tillroll.operators.quality import quality_check_counts, quality_summary
 from tillroll.plans.inputs import raw_sales
-from tillroll.plans.layout import PERIOD, layout_by_month, with_period
+from tillroll.plans.layout import layout_by_month
 from tillroll.schemas import BASIC, BATCH, CHECKED, SALES_COLUMNS
-from tillroll.sources.tables import (
-    append_counted,
-    batches_for,
-    ensure_table,
-    path_exists,
-    read_stored,
-    replace_counted,
-    replace_table,
-    run_dir,
-    spread,
-)
+from tillroll.sources.tables import batches_for, path_exists, run_dir, spread
+from tillroll.sources.versions import append_counted, ensure_table, publish, read_stored, replace_table, write_counted, write_version
 
 log = logging.getLogger(__name__)
 
@@ -91,12 +82,15 @@ def audit_before_load(cleaned: DataFrame, tables=("transactions", "products"), s
     Only a sample of the problems is brought to the driver; with ``warehouse``,
     all key problems of a refused load are stored beside its quality counts.
     """
-    keys = audit_primary_keys(cleaned, stored).where(F.col("table_name").isin(*tables))
+    # Kept, since a refusal reads them twice.
+    keys = audit_primary_keys(cleaned, stored).where(F.col("table_name").isin(*tables)).persist()
     problems = keys.limit(REPORTED_PROBLEMS).collect()
     if problems:
         if warehouse:
             keys.write.parquet(os.path.join(_load_folder(warehouse, "quality"), "key_problems"))
+        keys.unpersist()
         raise LoadRejected("key audit failed", [tuple(r) for r in problems])
+    keys.unpersist()
     if not types:
         return
     bad_types = conform_violations(cleaned).limit(REPORTED_PROBLEMS).collect()
@@ -180,20 +174,25 @@ class StarTables:
         return [("customers", self.customers), ("products", self.products), ("transactions", self.transactions)]
 
 
-def create_star(tables: StarTables, warehouse: str) -> None:
-    """Create the typed star tables (empty) unless they exist."""
-    for name, df in tables.in_order():
-        ensure_table(df.sparkSession, os.path.join(warehouse, name), df.schema)
-
+def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000, write_fact=None) -> list[tuple[int, str, int, int]]:
+    """Replace customers, products and transactions, written in that order and
+    published in one step; rows and batches of each. A stopped load leaves the old
+    tables, and a repeated one leaves the same tables as one.
 
-def write_star(tables: StarTables, warehouse: str, batch_size: int = 1000) -> list[tuple[int, str, int, int]]:
-    """Replace customers, then products, then transactions; rows and batches
-    of each. A repeated load leaves the same tables as one."""
-    out = []
+    ``write_fact`` may write the transactions to a given folder in a layout of its
+    own and return their number.
+    """
+    out, folders = [], {}
     for order, (name, df) in enumerate(tables.in_order(), start=1):
         path = os.path.join(warehouse, name)
-        rows = replace_counted(df, path)
+        if name == "transactions" and write_fact:
+            written = []
+            folders[name] = write_version(df, path, lambda folder: written.append(write_fact(folder)))
+            rows = written[0]
+        else:
+            folders[name], rows = write_counted(df, path)
         out.append((order, name, rows, batches_for(rows, batch_size)))
+    publish(tables.customers.sparkSession, warehouse, folders)
     return out
 
 
@@ -203,7 +202,6 @@ def load_star_schema(cleaned_batch: DataFrame, warehouse: str, batch_size: int =
     tables = StarTables(
         star.dim_customers(cleaned_batch), star.dim_products(cleaned_batch), star.fact_transactions(cleaned_batch)
     )
-    create_star(tables, warehouse)
     audit_before_load(cleaned_batch, types=False, warehouse=warehouse)
     return spark.createDataFrame(write_star(tables, warehouse, batch_size), LOAD_RESULT)
 
@@ -271,7 +269,6 @@ def checked_etl_load(raw: DataFrame, warehouse: str, batch_size: int = 1000, run
     spark = raw.sparkSession
     cleaned = staged(clean(raw, CHECKED))
     tables = StarTables(star.dim_customers_unknown(cleaned), star.dim_products(cleaned), checked_fact(cleaned))
-    create_star(tables, warehouse)
     write_quality(quality_check_counts(cleaned), warehouse)
     audit_before_load(cleaned, types=False, warehouse=warehouse)
     result = write_star(tables, warehouse, batch_size)
@@ -287,20 +284,12 @@ def normalize_sales_to_star(sales: DataFrame, warehouse: str) -> DataFrame:
     month, region and product filters read less data.
     """
     spark = sales.sparkSession
-    customers = star.dim_customers_unknown(sales)
-    products = star.dim_products(sales)
     fact = star.fact_from_sales(sales)
-    fact_path = os.path.join(warehouse, "transactions")
-    for name, df in [("customers", customers), ("products", products)]:
-        ensure_table(spark, os.path.join(warehouse, name), df.schema)
-    ensure_table(spark, fact_path, with_period(fact).schema, partition_by=PERIOD)
+    tables = StarTables(star.dim_customers_unknown(sales), star.dim_products(sales), fact)
     audit_before_load(sales, types=False, warehouse=warehouse)
-    out = []
-    for order, (name, df) in enumerate([("customers", customers), ("products", products)], start=1):
-        out.append((order, name, replace_counted(df, os.path.join(warehouse, name))))
-    replace_table(fact, fact_path, lambda staging: out.append((3, "transactions", layout_by_month(fact, staging))))
+    out = write_star(tables, warehouse, write_fact=lambda folder: layout_by_month(fact, folder))
     write_reports(stored_reports(warehouse, spark, positive=False), warehouse)
-    return spark.createDataFrame(out, NORMALIZE_RESULT)
+    return spark.createDataFrame([row[:3] for row in out], NORMALIZE_RESULT)
 
 
 # --- Jobs over the stored tables --------------------------------------------

@@ -10,10 +10,13 @@ each field under the fixed record schema: text fields only from JSON strings,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import RAW_RECORD, RECORD_FIELDS
+from tillroll.sources.tables import hadoop_path
 
 _TEXT_FIELDS = ["transaction_id", "customer_id", "date", "region"]
 
@@ -28,7 +31,6 @@ def _string_at(v: Column, path: str) -> Column:
     return F.when(_kind(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
-_END = "end of line"
 _NUMBER_KINDS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 
@@ -64,14 +66,25 @@ def parse_line(body: Column) -> Column:
 
     The parser stops after the first value of a text, so the line is parsed as
     the first element of an array that ends in a marker: anything after the
-    value breaks the array or moves the marker.
+    value breaks the array or moves the marker. The marker is the line's own hash,
+    which a line cannot hold.
     """
-    row = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
-    whole = (F.try_variant_get(row, "$[1]", "string") == _END) & F.variant_get(row, "$[2]", "variant").isNull()
+    end = F.sha2(body, 256)
+    row = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(row, "$[1]", "string") == end) & F.variant_get(row, "$[2]", "variant").isNull()
     return F.when(whole, F.variant_get(row, "$[0]", "variant"))
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a name; the last value counts.
+
+    Spark refuses them by default, and looks at this setting when a query runs.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parsed(lines: DataFrame, body: str) -> DataFrame:
+    allow_repeated_names(lines.sparkSession)
     return lines.withColumn("_v", parse_line(F.col(body)))
 
 
@@ -117,6 +130,39 @@ def quarantine_malformed_json(lines: DataFrame, body: str = "body", keep=()) ->
     )
 
 
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The path of a row's file below ``folder``."""
+    start = hadoop_path(spark, folder)[1].toUri().getPath().rstrip("/")
+    return F.regexp_replace(F.url_decode("_metadata.file_path"), f"^.*?{re.escape(start)}/+", "")
+
+
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, body, arrived_at) for every line of the files under ``folder``;
+    ``arrived_at`` is when the file was last modified."""
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return lines.select(_file_name(spark, folder).alias("file_name"), F.col("value").alias("body"), arrived.alias("arrived_at"))
+
+
+def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(src_file, array) for every file under ``folder``: the JSON array that the
+    file holds, or null if it is not one complete array.
+
+    Whether an array is complete shows only at its end, so a file is read by one
+    task; large inputs should arrive as many files.
+    """
+    allow_repeated_names(spark)
+    files = spark.read.option("recursiveFileLookup", True).option("wholetext", True).text(folder)
+    parsed = files.select(_file_name(spark, folder).alias("src_file"), parse_line(F.col("value")).alias("v"))
+    return parsed.select("src_file", F.when(_kind(F.col("v")).startswith("ARRAY"), F.col("v")).alias("array"))
+
+
+def array_records(files: DataFrame) -> DataFrame:
+    """The record fields and ``src_file`` of every object in the files' arrays."""
+    elements = files.select("src_file", F.explode(F.col("array").cast("array<variant>")).alias("_v"))
+    return elements.where(_is_object(F.col("_v"))).select(*records_from_variant(F.col("_v")), "src_file")
+
+
 def read_json_files(spark, paths, array_files: bool = False) -> DataFrame:
     """Read files of sale records with the fixed record schema.
 

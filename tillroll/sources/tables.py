@@ -1,4 +1,4 @@
-"""Stored tables: reading, writing and run folders."""
+"""Input tables, and the shared folder that runs write to."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -61,15 +60,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "tillroll", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-# --- Writing stored tables -------------------------------------------------
-#
-# Tables are Parquet folders addressed by path, read with ``read_stored``. A
-# full replacement is written as a new version beside the table and counts from
-# the moment Spark marks the write as finished, so a stop at any point leaves
-# the old or the new content.
-
-
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system has it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -77,73 +69,10 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
-def _version_folders(spark: SparkSession, path: str, inside: str = "") -> list[str]:
-    fs, root = _hadoop_path(spark, f"{path.rstrip('/')}.versions")
-    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "*" + inside)) or []
-    return sorted(str((s.getPath().getParent() if inside else s.getPath()).getName()) for s in found)
-
-
-def stored_folder(spark: SparkSession, path: str) -> str:
-    """The folder with the current content of the table at ``path``: its newest
-    finished version, or ``path`` itself if it was never replaced."""
-    finished = _version_folders(spark, path, "/_SUCCESS")
-    return f"{path.rstrip('/')}.versions/{finished[-1]}" if finished else path
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of the stored table at ``path``."""
-    return spark.read.parquet(stored_folder(spark, path))
-
-
-def ensure_table(spark: SparkSession, path: str, schema, partition_by: str | None = None) -> None:
-    """Create an empty table with ``schema`` at ``path`` unless one exists."""
-    if not path_exists(spark, path):
-        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str, write=None) -> None:
-    """Replace the content of the table at ``path`` with ``df`` in one step.
-
-    ``df`` may read the table it replaces. Older versions stay for readers that
-    still use them; removing them is left to the retention policy of whoever
-    owns the table. ``write`` may write ``df`` to a given folder in a layout of
-    its own.
-    """
-    taken = _version_folders(df.sparkSession, path)
-    version = f"{path.rstrip('/')}.versions/{int(taken[-1]) + 1 if taken else 1:09d}"
-    (write or df.write.mode("errorifexists").parquet)(version)
-
-
-def replace_counted(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df`` and return the rows written."""
-    if df.isEmpty():
-        replace_table(df, path)
-        return 0
-    obs = Observation()
-    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get["rows"])
-
-
-def append_counted(df: DataFrame, path: str) -> int:
-    """Append ``df`` to the table at ``path`` and return the rows written.
-
-    Rows are counted while they are written (``observe``), without a second
-    pass. File sizes follow the data's partitions: a load's batch size is a
-    unit of reporting, not of files, since capping files at a batch's rows
-    would turn a large load into a flood of tiny files.
-    """
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(stored_folder(df.sparkSession, path))
-    return int(obs.get["rows"])
-
-
 def batches_for(rows: int, batch_size: int) -> int:
     """Number of fixed-size batches that hold ``rows`` rows."""
     return -(-rows // batch_size) if rows > 0 else 0
