@@ -2,8 +2,8 @@
 
 Row totals are rounded half up to cents before summing (a total that does not
 fit decimal(12,2) counts as null), so sums are decimal(22,2). Aggregations use
-Spark's partial aggregation; the one join attaches the product dimension,
-broadcast only after its size is checked.
+Spark's partial aggregation; joins attach the product dimension, and Spark
+chooses how.
 """
 
 from __future__ import annotations
@@ -90,6 +90,71 @@ def sales_by_region_month(cleaned: DataFrame, from_text: bool = True) -> DataFra
     return _by_month(cleaned, ["region"], "total_sales", from_text)
 
 
+def monthly_sales_by_date_order(cleaned: DataFrame) -> DataFrame:
+    """Monthly sales with dates such as 03/04/2023 read month-first and day-first.
+
+    ``rows_out`` and ``rows_in`` count the rows that only the first or only the
+    second reading puts in the month. Totals are summed per date text, so each
+    text is read once both ways.
+    """
+    per_text = cleaned.groupBy("date").agg(F.sum(_row_total()).alias("t"), F.count(F.lit(1)).alias("n"))
+    # One reading at a time: the code of both would be too long to compile.
+    first, second = (per_text.select("date", "t", "n", F.date_format(standardize_date(F.col("date"), order), "yyyy-MM").alias("month"), F.lit(order).alias("day_first")) for order in (False, True))
+    months = [F.max(F.when(F.col("day_first") == order, F.col("month"))).alias(name) for name, order in (("first", False), ("second", True))]
+    read = first.unionByName(second).groupBy("date", "t", "n").agg(*months).where(F.col("first").isNotNull())
+    moved = F.when(F.col("first") != F.col("second"), F.col("n")).otherwise(0)
+    nothing, none = F.lit(None).cast("decimal(22,2)"), F.lit(0).cast("bigint")
+
+    def side(month: str, *values) -> F.Column:
+        return F.struct(F.col(month).alias("month"), *[v.alias(a) for v, a in zip(values, ("t1", "t2", "out", "into"), strict=True)])
+
+    sides = F.array(side("first", F.col("t"), nothing, moved, none), side("second", nothing, F.col("t"), none, moved))
+    return (
+        read.select(F.inline(sides))
+        .groupBy("month")
+        .agg(_sum_total(F.col("t1"), "month_first_sales"), _sum_total(F.col("t2"), "day_first_sales"), F.sum("out").alias("rows_out"), F.sum("into").alias("rows_in"))
+    )
+
+
+def customer_sales(cleaned: DataFrame) -> DataFrame:
+    """Sales, units, total and first and last month of sale per customer."""
+    return cleaned.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum("quantity").alias("units"),
+        _sum_total(_row_total(), "total_sales"),
+        F.date_format(F.min("date_std"), "yyyy-MM").alias("first_month"),
+        F.date_format(F.max("date_std"), "yyyy-MM").alias("last_month"),
+    )
+
+
+def sales_cube(cleaned: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, units, rows and distinct customers by region, category and month,
+    with every subtotal; ``by_*`` tell which of the three a row is for.
+
+    Rows are first summed per combination and customer: only those sums, not the
+    sales, are multiplied by the eight groupings.
+    """
+    categories = products.select("product_id", F.col("category").alias("listed"))
+    sales = cleaned.join(categories, "product_id", "left").select(
+        "region",
+        F.col("listed").alias("category"),
+        F.date_format("date_std", "yyyy-MM").alias("month"),
+        F.when(~F.col("has_missing_customer"), F.col("customer_id")).alias("customer"),
+        _row_total().alias("t"),
+        "quantity",
+    )
+    levels = ["region", "category", "month"]
+    sums = sales.groupBy(*levels, "customer").agg(F.sum("t").alias("t"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n"))
+    cube = sums.cube(*levels).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels],
+        _sum_total(F.col("t"), "total_sales"),
+        F.sum("units").alias("units"),
+        F.sum("n").alias("n_sales"),
+        F.count_distinct("customer").alias("n_customers"),
+    )
+    return cube.select(*[f"by_{c}" for c in levels], *levels, "total_sales", "units", "n_sales", "n_customers")
+
+
 def enrich_fact_with_products(cleaned: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale with its catalogue attributes; unknown or null ids drop out."""
     catalog = products.select(

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import reports
 from tillroll.operators.keys import sales_without_product
 from tillroll.plans import merges
 from tillroll.plans.layout import PERIOD
@@ -23,7 +22,7 @@ REPORT_COLUMNS = {
 }
 
 
-def incremental_etl_load(raw: DataFrame, warehouse: str, n: int = reports.TOP_N) -> DataFrame:
+def incremental_etl_load(raw: DataFrame, warehouse: str, n: int = 5) -> DataFrame:
     """Merge a raw batch into ``customers``, ``products`` and ``transactions`` of a
     warehouse, then report over the merged tables.
 

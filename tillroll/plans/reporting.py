@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports as ops
-from tillroll.plans.inputs import BATCH_SALES_SQL, CHECKED_SALES_SQL, batch_sales, checked_sales, product_catalog, raw_sales
+from tillroll.plans.inputs import BATCH_SALES_SQL, CHECKED_SALES_SQL, batch_sales, checked_sales, product_catalog, raw_sales, sql_standard_date
+from tillroll.sources.tables import run_dir
+from tillroll.sources.versions import read_stored, replace_table
 
 
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,6 +57,24 @@ def sales_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.sales_by_region_month(checked_sales(spark, base_dir, keep=()))
 
 
+def monthly_sales_by_date_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales with ambiguous dates read month-first and day-first, to see
+    what the day-first option would change."""
+    return ops.monthly_sales_by_date_order(checked_sales(spark, base_dir, keep=()))
+
+
+def customer_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per customer, Unknown included, to see how the dimension is used."""
+    return ops.customer_sales(checked_sales(spark, base_dir, keep=(), per_row=True))
+
+
+def dashboard_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary table behind the sales dashboard, written and read back."""
+    path = os.path.join(run_dir(spark, "dashboard_sales_cube"), "sales_cube")
+    replace_table(ops.sales_cube(checked_sales(spark, base_dir, keep=(), per_row=True), product_catalog(spark, base_dir)), path)
+    return read_stored(spark, path)
+
+
 def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales, units and sale count per catalogue category."""
     return ops.category_sales(_enriched(spark, base_dir))
@@ -153,3 +175,31 @@ FILTER_POSITIVE_SALES_SQL = f"""
 SELECT region, t AS total_value
 FROM (SELECT region, {_ROW_TOTAL} AS t FROM ({BATCH_SALES_SQL}) c) x WHERE t > 0
 """
+
+MONTHLY_SALES_BY_DATE_ORDER_SQL = f"""
+WITH read AS (SELECT strftime(date_std, '%Y-%m') AS m, strftime({sql_standard_date("date", day_first=True)}, '%Y-%m') AS d,
+                     try_cast(total_value AS DECIMAL(12,2)) AS t
+              FROM ({CHECKED_SALES_SQL}) c WHERE date_std IS NOT NULL)
+SELECT month, CAST(sum(t1) AS DECIMAL(22,2)) AS month_first_sales, CAST(sum(t2) AS DECIMAL(22,2)) AS day_first_sales,
+       sum(o)::BIGINT AS rows_out, sum(i)::BIGINT AS rows_in
+FROM (SELECT m AS month, t AS t1, NULL AS t2, (m <> d)::INT AS o, 0 AS i FROM read
+      UNION ALL SELECT d, NULL, t, 0, (m <> d)::INT FROM read) s
+GROUP BY month
+"""
+
+CUSTOMER_SALES_SUMMARY_SQL = f"""
+SELECT customer_id, count(*) AS n_sales, sum(quantity)::BIGINT AS units,
+       CAST(sum(try_cast(total_value AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_sales,
+       strftime(min(date_std), '%Y-%m') AS first_month, strftime(max(date_std), '%Y-%m') AS last_month
+FROM ({CHECKED_SALES_SQL}) c GROUP BY customer_id
+"""
+
+DASHBOARD_SALES_CUBE_SQL = f"""
+SELECT grouping(region) = 0 AS by_region, grouping(category) = 0 AS by_category, grouping(month) = 0 AS by_month,
+       region, category, month, CAST(sum(t) AS DECIMAL(22,2)) AS total_sales, sum(quantity)::BIGINT AS units,
+       count(*) AS n_sales, count(DISTINCT customer) AS n_customers
+FROM (SELECT c.region, p.category, strftime(c.date_std, '%Y-%m') AS month, try_cast(c.total_value AS DECIMAL(12,2)) AS t,
+             c.quantity, CASE WHEN NOT c.has_missing_customer THEN c.customer_id END AS customer
+      FROM ({CHECKED_SALES_SQL}) c LEFT JOIN product_catalog p ON c.product_id = p.product_id) s
+GROUP BY CUBE (region, category, month)
+"""

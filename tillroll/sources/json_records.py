@@ -139,7 +139,7 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, body, arrived_at) for every line of the files under ``folder``;
     ``arrived_at`` is when the file was last modified."""
-    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    lines = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
     arrived = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return lines.select(_file_name(spark, folder).alias("file_name"), F.col("value").alias("body"), arrived.alias("arrived_at"))
 
@@ -152,7 +152,7 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     task; large inputs should arrive as many files.
     """
     allow_repeated_names(spark)
-    files = spark.read.option("recursiveFileLookup", True).option("wholetext", True).text(folder)
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
     parsed = files.select(_file_name(spark, folder).alias("src_file"), parse_line(F.col("value")).alias("v"))
     return parsed.select("src_file", F.when(_kind(F.col("v")).startswith("ARRAY"), F.col("v")).alias("array"))
 
