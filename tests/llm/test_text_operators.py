@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -309,3 +310,12 @@ def test_page_model_on_new_layouts():
             if node.chars:
                 right, total = right + ((sure >= 0.5) == node.main), total + 1
     assert right >= 0.94 * total
+
+
+@pytest.mark.parametrize("start,piece", [("", "<a "), ("<div>" * 60_000, "</b></p>"), ("", "<a \"'>"), ("", "<b"), ("", "<!")])
+def test_broken_pages_take_no_longer_than_whole_ones(start, piece):
+    """A megabyte of tags and quotes that are never closed."""
+    page = "<article><p>Kept text of the article, long enough to count.</p></article>" + start + piece * (700_000 // len(piece))
+    begin = time.process_time()
+    assert "Kept text" in pages.main_text(page)
+    assert time.process_time() - begin < 10

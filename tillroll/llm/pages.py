@@ -9,6 +9,7 @@ give each node's marginal; text of nodes that are more likely article is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.layouts import labelled_pages
 from tillroll.llm.tables import read_table, spread
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+START = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)|<[!?/]")
+QUOTE_OR_END = re.compile("[\"'>]")
 NAMED = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LETTERS = re.compile(r"[a-z]+")
 # Elements whose content is not text of the page.
@@ -60,12 +62,48 @@ class Node:
         self.main = "data-main" in attributes
 
 
+class Markup:
+    """Finds a page's comments and tags in time proportional to its length,
+    also where tags and quotes are never closed."""
+
+    def __init__(self, html: str):
+        self.html, self.last = html, html.rfind(">")
+        # How many characters may be read in vain for the ends of quotes.
+        self.patience = 4 * len(html)
+
+    def _tag_end(self, at: int) -> int:
+        """Where a tag ends: at the first ``>`` outside quotes, or if its quotes do not close at the first."""
+        place = at
+        while self.patience > 0 and (found := QUOTE_OR_END.search(self.html, place)):
+            if found[0] == ">":
+                return found.start()
+            place = self.html.find(found[0], found.end()) + 1
+            if not place:
+                self.patience -= len(self.html) - at
+                break
+        return self.html.find(">", at)
+
+    def find(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """The next markup from ``at``: start, end, ``/`` for an end tag, the tag
+        (empty for comments and declarations) and its attributes."""
+        while found := START.search(self.html, at):
+            start, at = found.span()
+            if found[0] == "<!--":
+                end = self.html.find("-->", at)
+                return start, len(self.html) if end < 0 else end + 3, "", "", ""
+            if start < self.last:
+                end = self._tag_end(at) if found[2] else self.html.find(">", at)
+                return start, end + 1, found[1] or "", (found[2] or "").lower(), self.html[at:end]
+        return None
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its blocks of text as
     (node, text). Tags may be missing, crossed or unclosed."""
     nodes, open_, blocks = [Node("html", -1)], [0], []
     text: list[str] = []
     links, at = 0, 0
+    markup, unclosed = Markup(html), Counter()
 
     def close_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
@@ -74,23 +112,26 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             blocks.append((open_[-1], joined))
             nodes[open_[-1]].chars += len(joined)
 
+    def leave() -> str:
+        tag = nodes[open_.pop()].tag
+        unclosed[tag] -= 1
+        return tag
+
     def shut(tag: str) -> None:
-        for depth in range(len(open_) - 1, 0, -1):
-            if nodes[open_[depth]].tag == tag:
-                close_block()
-                del open_[depth:]
-                return
-
-    while found := MARKUP.search(html, at):
-        piece = html[at : found.start()]
+        if unclosed[tag]:
+            close_block()
+            while leave() != tag:
+                pass
+
+    while found := markup.find(at):
+        start, end_at, end, tag, attributes = found
+        piece = html[at:start]
         text.append(piece)
         if links:
             nodes[open_[-1]].linked += len(piece)
-        at = found.end()
-        end, tag, attributes = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
+        at = end_at
         if not tag:
             continue
-        tag = tag.lower()
         if tag in RAW and not end:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = close.end() if close else len(html)
@@ -105,8 +146,9 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         else:
             close_block()
             if nodes[open_[-1]].tag == "p" or tag in REPEATED and nodes[open_[-1]].tag == tag:
-                open_.pop()
+                leave()
             if tag not in EMPTY:
+                unclosed[tag] += 1
                 nodes.append(Node(tag, open_[-1], attributes))
                 open_.append(len(nodes) - 1)
     text.append(html[at:])
