@@ -4,7 +4,7 @@ Generation is a distributed job: ``spark.range`` numbers the new rows and
 every random choice is a hash of ``(seed, transaction number, field)``, so the
 same seed gives the same rows however the work is split, and repeated
 expansions never reuse a draw. Products and regions are picked by joining a
-row index to the (size-checked, broadcast) product and region lists.
+row index to the numbered product and region lists.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import PRODUCT, RECORD_FIELDS
+from tillroll.sources.tables import shared_dir
 
 # Products added to the sample's own products: id, name, category, price.
 EXTRA_PRODUCTS = [
@@ -98,8 +99,19 @@ def _chance(seed: int, field: str, p: float) -> Column:
 
 
 def _indexed(df: DataFrame, order: list[str]) -> DataFrame:
-    w = Window.orderBy(*[F.asc_nulls_first(c) for c in order])
-    return df.withColumn("idx", F.row_number().over(w) - 1)
+    """``df`` with its rows numbered from 0 in ``idx``, in ``order``.
+
+    Rows are dealt out by range and numbered within each partition, after as many
+    as the partitions before it have; no task sorts the whole list.
+    """
+    keys = [F.asc_nulls_first(c) for c in order]
+    shared_dir(df.sparkSession)
+    # The ranges are sampled, so they are fixed before they are read twice.
+    dealt = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*keys))
+    return dealt.withColumn("_place", place).join(before, "_part").select(*df.columns, (F.col("_before") + F.col("_place") - 1).alias("idx"))
 
 
 def generate_sales_records(sample: DataFrame, num_records: int = 500, seed: int = 0) -> DataFrame:

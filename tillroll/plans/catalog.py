@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.clean import clean
 from tillroll.plans.inputs import raw_sales
-from tillroll.plans.loads import LoadRejected, audit_before_load, log
+from tillroll.plans.loads import LoadRejected, audit_before_load, log, staged
 from tillroll.schemas import BASIC
 from tillroll.sources.tables import run_dir, spread
 
@@ -85,7 +85,7 @@ def run_insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
     database = "tillroll_" + os.path.basename(location).replace("-", "_")
     create_star_tables(spark, database, location)
     try:
-        insert_select(clean(spread(raw_sales(spark, base_dir)), BASIC), database)
+        insert_select(staged(clean(spread(raw_sales(spark, base_dir)), BASIC)), database)
     except LoadRejected as err:
         log.warning("load refused, tables left empty: %s", err)
     return table_rows(spark, database)
