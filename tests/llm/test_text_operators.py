@@ -218,7 +218,7 @@ def test_toxicity_learns_terms_and_misspellings(spark, empty):
 def test_words_under_a_beginning_match_misspelt():
     # Made-up counts.
     found = [("insult", 100, 0), ("insults", 100, 0), ("insulted", 100, 0), ("insu*", 300, 0), ("idiot", 90, 0), ("idiot*", 200, 0)]
-    lexicon = toxicity.Lexicon(toxicity.choose_terms(found, 1000, 9000))
+    lexicon = toxicity.Lexicon(toxicity.choose_terms(found, 1000, 9000, 100_000))
     assert {w: lexicon.match(w)[1] for w in ("imsult", "inslted", "insulting", "idjot", "idiotic")} == {"imsult": 1, "inslted": 1, "insulting": 0, "idjot": 1, "idiotic": 0}
 
 

@@ -25,11 +25,12 @@ FOLDS, HELD_OUT_FOLD = 5, 0
 SAMPLE_ROWS = 40_000
 # A term occurs in at least so many toxic documents.
 LEAST_DOCUMENTS = 5
-# Least likelihood-ratio statistic of a term's toxic and clean counts: chance
-# alone reaches it about once in 10,000 terms.
-LEAST_SIGNIFICANCE = 15.0
+# How many terms may be expected to enter the lexicon by chance, of all tested.
+CHANCE_TERMS = 0.01
 # A term's least log ratio between its shares in toxic and in other documents.
-LEAST_WEIGHT = 3.5
+LEAST_WEIGHT = 2.0
+# A beginning stands for many words: none of them has this share of its toxic documents.
+LARGEST_SHARE = 0.8
 LEAST_FUZZY_LENGTH = 5
 PREFIXES = range(4, 8)
 CACHED_WORDS = 400_000
@@ -175,24 +176,31 @@ def significance(a: int, b: int, toxic: int, clean: int) -> float:
     return 2 * sum(n * float(np.log(n / e)) for n, e in zip((a, b), expected, strict=True) if n)
 
 
-def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Lexicon of (term, toxic documents, clean documents) rows: a word
-    beginning stands for all its extensions, unless a purer extension has most
-    of its toxic documents. Whole words stay beside their beginning, since only
-    they also match misspelt."""
+def choose_terms(found: list[tuple[str, int, int]], toxic: int, clean: int, tested: int) -> dict[str, float]:
+    """Lexicon of the likely ones of ``tested`` terms, given as (term, toxic
+    documents, clean documents).
+
+    A term is chosen if chance hardly explains its counts, however many terms were
+    tested. Of beginnings of one another the most significant is taken. Whole words
+    stay beside their beginning, with its weight, since only they also match misspelt.
+    """
+    # Chance alone gives one term a statistic above x with a probability of about exp(-x / 2).
+    least = 2 * float(np.log(max(1, tested) / CHANCE_TERMS))
     weight = {t: float(np.log((a + 0.5) / (toxic + 1)) - np.log((b + 0.5) / (clean + 1))) for t, a, b in found}
-    counts = {t: (a, b) for t, a, b in found}
-    better = set()
-    for term, (a, b) in counts.items():
-        letters = term.rstrip("*")
-        for k in PREFIXES:
-            short = letters[:k] + "*"
-            if short != term and len(letters) >= k and short in counts and a >= 0.8 * counts[short][0] and (b < 0.5 * counts[short][1] or "*" not in term and b <= counts[short][1]):
-                better.add(short)
-    kept: dict[str, float] = {}
-    for term in sorted(weight, key=lambda t: (len(t.rstrip("*")), "*" not in t, t)):
-        if weight[term] >= LEAST_WEIGHT and significance(*counts[term], toxic, clean) >= LEAST_SIGNIFICANCE and term not in better and not ("*" in term and any(term[:k] + "*" in kept for k in PREFIXES)):
-            kept[term] = weight[term]
+    sure = {t: (g, a) for t, a, b in found if weight[t] >= LEAST_WEIGHT and (g := significance(a, b, toxic, clean)) >= least}
+    largest: Counter[str] = Counter()
+    for term, a, _ in found:
+        if "*" not in term:
+            for k in PREFIXES:
+                largest[term[:k]] = max(largest[term[:k]], a)
+    beginnings: list[str] = []
+    for term in sorted((t for t in sure if "*" in t), key=lambda t: (-sure[t][0], t)):
+        letters = term[:-1]
+        if largest[letters] < LARGEST_SHARE * sure[term][1] and not any(letters.startswith(b) or b.startswith(letters) for b in beginnings):
+            beginnings.append(letters)
+    kept = {b + "*": weight[b + "*"] for b in beginnings}
+    for term in (t for t in sure if "*" not in t):
+        kept[term] = next((weight[b + "*"] for b in beginnings if term.startswith(b) and term != b), weight[term])
     return kept
 
 
@@ -221,7 +229,9 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
     terms = terms.persist()
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
     likely = terms.filter((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= float(np.exp(LEAST_WEIGHT - 1))))
-    chosen = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in likely.collect()], toxic, clean)
+    # Rarer terms could not be chosen whatever their labels, so they are no tests.
+    tested = terms.filter(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS).count()
+    chosen = choose_terms([(r["term"], r["toxic"], r["clean"]) for r in likely.collect()], toxic, clean, tested)
     lexicon = Lexicon(chosen)
 
     def near(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -229,8 +239,8 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
             yield part[[(m := lexicon.match(t)) is not None and m[1] > 0 for t in part["term"]]]
 
     # Words one edit from a term, as many as there are edits at most, are ordinary if
-    # several clean documents have them and toxic ones have them less than twice as often.
-    usual = terms.filter((F.col("clean") >= 2) & (ratio < 2) & ~F.col("term").endswith("*")).select("term").mapInPandas(near, "term string").collect()
+    # several clean documents have them and their own counts would not make them terms.
+    usual = terms.filter((F.col("clean") >= 2) & (ratio < float(np.exp(LEAST_WEIGHT))) & ~F.col("term").endswith("*")).select("term").mapInPandas(near, "term string").collect()
     lexicon = Lexicon(chosen, frozenset(r["term"] for r in usual))
 
     def measured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -246,9 +256,10 @@ def fit(docs: DataFrame, labels: DataFrame, training=None, max_rows: int = SAMPL
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression drawn to weights that hold without any data."""
+    """Logistic regression drawn to weights that hold without any data; most for
+    misspelt terms, which are rare."""
     start = np.array([-3.0, 1.0, 0.9, 0.1])
-    pull = np.diag([1.0, 20.0, 20.0, 20.0])
+    pull = np.diag([1.0, 20.0, 60.0, 20.0])
     x, w = np.column_stack([np.ones(len(x)), x]), start.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-(x @ w)))
