@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import to_cents
-from tillroll.operators.clean import clean
-from tillroll.operators.dedup import latest_record_per_transaction
-from tillroll.schemas import CHECKED, RECORD_FIELDS
+from tillroll.operators.clean import clean, storable
+from tillroll.operators.dedup import epoch_micros, latest_record_per_transaction
+from tillroll.schemas import CHECKED, RECORD_FIELDS, SUM_TOTAL
 
 # Days from the sale to the arrival from which a row is late.
 LATE_DAYS = 30
@@ -69,6 +69,46 @@ def resent_file_overlap(raw: DataFrame) -> DataFrame:
     )
 
 
+# What became of a raw row when its batch was merged, in the order in which outcomes apply.
+OUTCOMES = ["loaded", "repeated", "superseded", "tied", "null_key", "type_violation"]
+
+
+def reconcile_load(raw: DataFrame) -> DataFrame:
+    """What a merge of ``raw`` into the stored transactions did with the rows of
+    each ``src_file``, and the sales that it loaded from the file.
+
+    A row without an id or one that cannot be stored is rejected. Of an id's other
+    rows the latest is loaded, from the first of several files; its record's other
+    rows are repeated, and older records superseded. If the latest rows disagree,
+    all rows of the id are tied. Equal rows are counted before ids are compared, so
+    an id on very many rows is short when its versions meet.
+    """
+    record = F.struct(*RECORD_FIELDS)
+    cleaned = clean(raw.withColumn("_record", record), CHECKED, keep=("src_file", "ingested_at", "_record"))
+    rejected = F.when(F.col("transaction_id").isNull(), "null_key").when(~storable(cleaned), "type_violation")
+    at = epoch_micros(F.col("ingested_at"), raw.schema["ingested_at"].dataType)
+    rows = cleaned.select("src_file", "transaction_id", rejected.alias("rejected"), at.alias("at"), F.col("_record").alias("record"), to_cents(F.col("total_value")).alias("total"))
+    counts = rows.where("rejected is null").groupBy("transaction_id", "record", "src_file", "at").agg(F.count(F.lit(1)).alias("n"), F.max("total").alias("total"))
+    per_id = counts.groupBy("transaction_id").agg(F.max(F.struct("at", "record")).alias("hi"), F.min(F.struct((-F.col("at")).alias("at"), "record", "src_file")).alias("lo"))
+    n = F.col("n")
+    tied = ~F.col("hi.record").eqNullSafe(F.col("lo.record"))
+    same = F.col("record").eqNullSafe(F.col("hi.record"))
+    first = same & (F.col("at") == F.col("hi.at")) & (F.col("src_file") == F.col("lo.src_file"))
+    judged = counts.join(per_id, "transaction_id").select(
+        "src_file",
+        n.alias("n_rows"),
+        F.when(~tied & first, 1).otherwise(0).alias("loaded"),
+        F.when(~tied & first, n - 1).when(~tied & same, n).otherwise(0).alias("repeated"),
+        F.when(~tied & ~same, n).otherwise(0).alias("superseded"),
+        F.when(tied, n).otherwise(0).alias("tied"),
+        *[F.lit(0).alias(c) for c in OUTCOMES[4:]],
+        F.when(~tied & first, F.col("total")).alias("loaded_sales"),
+    )
+    others = rows.where("rejected is not null").select("src_file", F.lit(1).alias("n_rows"), *[F.lit(0).alias(c) for c in OUTCOMES[:4]], *[(F.col("rejected") == c).cast("int").alias(c) for c in OUTCOMES[4:]], F.lit(None).cast("decimal(12,2)").alias("loaded_sales"))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ["n_rows", *OUTCOMES]]
+    return judged.unionByName(others).groupBy("src_file").agg(*sums, F.sum("loaded_sales").cast(SUM_TOTAL).alias("loaded_sales"))
+
+
 def stale_transactions(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored transactions that differ from the latest record of their id, with
     the names of the columns that differ.

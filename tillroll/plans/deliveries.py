@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import deliveries
-from tillroll.plans.inputs import CHECKED_SALES_SQL, checked_sales, checked_sales_sql, raw_sales, stored_fact
+from tillroll.plans.inputs import CHECKED_SALES_SQL, SQL_TYPE_VIOLATIONS, checked_sales, checked_sales_sql, raw_sales, stored_fact
 from tillroll.plans.records import LATEST_RECORD_PER_TRANSACTION_SQL
+from tillroll.sources.tables import spread
 
 
 def arrival_delay_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,6 +22,12 @@ def resent_file_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.resent_file_overlap(raw_sales(spark, base_dir))
 
 
+def reconcile_load_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a merge did with every raw row of each inbound file, so that the load
+    can be signed off."""
+    return deliveries.reconcile_load(spread(raw_sales(spark, base_dir)))
+
+
 def stale_stored_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored transactions that no longer match the latest record received, so
     that they can be loaded again."""
@@ -46,6 +53,21 @@ FROM resent r LEFT JOIN recs o ON o.src_file = r.original_file AND o.record = r.
 GROUP BY r.src_file, r.original_file
 """
 
+RECONCILE_LOAD_BY_FILE_SQL = f"""
+WITH c AS ({checked_sales_sql(extra=", {'c': raw_customer_id, 'p': product, 'q': raw_quantity, 'd': date, 'r': region} AS record")}),
+     judged AS (SELECT *, CASE WHEN transaction_id IS NULL THEN 'null_key' WHEN len({SQL_TYPE_VIOLATIONS}) > 0 THEN 'type_violation' END AS rejected FROM c),
+     good AS (SELECT *, max(ingested_at) OVER (PARTITION BY transaction_id) AS top_at FROM judged WHERE rejected IS NULL),
+     ids AS (SELECT transaction_id, count(DISTINCT record) AS n_latest, any_value(record) AS latest FROM good WHERE ingested_at = top_at GROUP BY transaction_id),
+     ranked AS (SELECT g.*, i.n_latest, g.record = i.latest AS same,
+                       row_number() OVER (PARTITION BY g.transaction_id ORDER BY g.ingested_at DESC, g.src_file) AS place
+                FROM good g JOIN ids i ON g.transaction_id = i.transaction_id),
+     outcomes AS (SELECT src_file, total_value, CASE WHEN n_latest > 1 THEN 'tied' WHEN place = 1 THEN 'loaded' WHEN same THEN 'repeated' ELSE 'superseded' END AS outcome FROM ranked
+                  UNION ALL SELECT src_file, total_value, rejected FROM judged WHERE rejected IS NOT NULL)
+SELECT src_file, count(*) AS n_rows, {", ".join(f"count(*) FILTER (outcome = '{o}') AS {o}" for o in deliveries.OUTCOMES)},
+       CAST(sum(try_cast(total_value AS DECIMAL(12,2))) FILTER (outcome = 'loaded') AS DECIMAL(22,2)) AS loaded_sales
+FROM outcomes GROUP BY src_file
+"""
+
 _COMPARED = ", ".join(
     f"CASE WHEN s.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in deliveries.COMPARED
 )
