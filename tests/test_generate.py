@@ -97,6 +97,6 @@ def test_uniform_cells_within_four_standard_errors(spark):
 def test_lists_are_numbered_in_order_over_several_partitions(spark):
     """Nulls come first, and equal rows have numbers of their own."""
     rows = [(i % 37 or None, str(i % 5)) for i in range(300)]
-    listed = ops._indexed(spark.createDataFrame(rows, "a int, b string").repartition(7), ["a", "b"]).orderBy("idx").collect()
+    listed = generate._indexed(spark.createDataFrame(rows, "a int, b string").repartition(7), ["a", "b"]).orderBy("idx").collect()
     assert [r["idx"] for r in listed] == list(range(300))
     assert [(r["a"], r["b"]) for r in listed] == sorted(rows, key=lambda r: (r[0] is not None, r))
