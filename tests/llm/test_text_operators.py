@@ -74,6 +74,30 @@ def test_one_of_each_group_with_int_ids(docs):
     assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, simhash.one_of_each_group(docs).collect()))
 
 
+def test_near_duplicate_groups_equal_brute_force(spark):
+    """Texts that differ in a few words of many, and unrelated ones."""
+    texts = []
+    for i in range(60):
+        tokens = words(i // 6 + 700, 400).split()
+        for place in random.Random(i).sample(range(400), i % 6 * 2):
+            tokens[place] = "changed"
+        texts.append((i, " ".join(tokens)))
+    prints = [simhash.fingerprint(t) for _, t in texts]
+    label = list(range(60))
+    for _ in range(60):
+        label = [min(label[j] for j in range(60) if (prints[i] ^ prints[j]).bit_count() <= 4) for i in range(60)]
+    assert 10 <= len(set(label)) < 60
+    rows = simhash.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(label))
+
+
+def test_columns_with_clashing_names_stay(docs):
+    clashing = docs.selectExpr("doc_id", "text", "'a' as kept_key", "'b' as KEPT_KEY_", "'c' as fingerprint", "'d' as row_key")
+    kept = simhash.one_of_each_group(clashing)
+    assert kept.columns == clashing.columns
+    assert {tuple(r)[2:] for r in kept.collect()} == {("a", "b", "c", "d")}
+
+
 def test_tiles_lose_no_link():
     chance = np.random.default_rng(3)
     start = chance.integers(0, 1 << 63, 300, dtype=np.uint64)
@@ -174,6 +198,24 @@ def test_secrets_base_kinds_and_masking(spark, empty):
     assert credentials.secret_spans(empty).count() == 0
 
 
+def test_base_secrets_equal_a_plain_search():
+    """Texts put together from parts of made-up credentials."""
+    plain = {
+        "assign": (r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIkey", "\u017fecret", "to\u212aen", '"', "'", " ", "\t", "\n", ":", "=", "AKIA", "Z9Q8", "0a1b2c", "deadbeef", "é", "x.y-z/", "AKIA" + "B2" * 8]
+    chance = random.Random(8)
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(3000)]
+    total = 0
+    for text, found in zip(texts, credentials.find(texts), strict=True):
+        want = [(m.start(), order, m.end(), kind) for order, (kind, (pattern, group, least)) in enumerate(plain.items()) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        assert [s for s in found if s[2] in plain] == [(start, end, kind) for start, _, end, kind in sorted(want)]
+        total += len(want)
+    assert total > 1000
+
+
 def test_whole_private_keys_are_masked():
     # Made-up keys.
     body = "\n".join(["MIIEow+/" * 8] * 3 + ["Qk9="])
@@ -286,6 +328,35 @@ def test_benchmark_items_in_long_documents(spark, docs, empty):
     assert decontamination.contained_items(empty, items).count() == 0
 
 
+def test_contained_items_equal_brute_force(spark):
+    """Items with more and more words changed, in long documents; one document
+    holds them all."""
+    chance = random.Random(4)
+    items = {i: words(800 + i, chance.choice([3, 6, 12, 40, 90])) for i in range(40)}
+    texts = {}
+    for i, item in items.items():
+        tokens = item.split()
+        for place in chance.sample(range(len(tokens)), min(len(tokens), i % 4)):
+            tokens[place] = "changed"
+        texts[i] = words(900 + i, 300) + " " + " ".join(tokens) + " " + words(950 + i, 20)
+    texts[99] = " ".join(items.values())
+
+    def runs(text: str, size: int) -> set:
+        tokens = text.split()
+        return {tuple(tokens[p : p + size]) for p in range(max(1, len(tokens) - size + 1))}
+
+    want = {}
+    for i, item in items.items():
+        size = min(5, len(item.split()))
+        for doc_id, text in texts.items():
+            share = len(runs(item, size) & runs(text, size)) / len(runs(item, size))
+            if share >= 0.8:
+                want[doc_id, i] = pytest.approx(share)
+    assert 60 > len(want) > 45
+    found = decontamination.contained_items(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"), spark.createDataFrame([*items.items()], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["containment"] for r in found.collect()} == want
+
+
 def test_short_and_unspaced_benchmark_items(spark):
     # Made-up items and documents.
     question = "水の沸点は何度ですか"

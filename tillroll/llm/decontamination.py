@@ -81,12 +81,13 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     # Spark broadcasts the sketches while they are small, and shuffles otherwise.
     seen = spread(rows).select("row_key", F.explode(shingles(F.col("text"), shorter=shorter)).alias("shingle"))
     near = seen.join(hashes, "shingle").distinct().groupBy("row_key", "item_id").agg(F.count(F.lit(1)).alias("hits"), F.max("needed").alias("needed"))
-    near = near.filter("hits >= needed").groupBy("row_key").agg(F.collect_set("item_id").alias("items"))
-    near = cut(near, folder, "candidates")
-    found = rows.join(near, "row_key").dropDuplicates(["row_key"]).select("row_key", "doc_id", "items", shingles(F.col("text"), shorter=shorter).alias("shingles"))
-    pairs = found.select("row_key", "doc_id", "shingles", F.explode("items").alias("item_id")).join(items, "item_id")
-    share = F.size(F.array_intersect("item", "shingles")) / F.col("size")
-    return pairs.select("row_key", "doc_id", "item_id", share.alias("containment")).filter(F.col("containment") >= containment - 1e-9)
+    near = cut(near.filter("hits >= needed").select("row_key", "item_id"), folder, "candidates")
+    # Shingles meet one by one, so a document is not copied for each of its candidates.
+    found = rows.join(near.select("row_key").distinct(), "row_key").dropDuplicates(["row_key"])
+    held = found.select("row_key", "doc_id", F.explode(shingles(F.col("text"), shorter=shorter)).alias("shingle"))
+    wanted = near.join(items, "item_id").select("row_key", "item_id", "size", F.explode("item").alias("shingle"))
+    shared = held.join(wanted, ["row_key", "shingle"]).groupBy("row_key", "doc_id", "item_id", "size").agg(F.count(F.lit(1)).alias("shared"))
+    return shared.select("row_key", "doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment")).filter(F.col("containment") >= containment - 1e-9)
 
 
 def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:

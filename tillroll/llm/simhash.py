@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.tables import cut, read_table, run_dir, spread
+from tillroll.llm.tables import cut, free_name, read_table, run_dir, spread
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -160,11 +160,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the
-    smallest id; all columns stay."""
+    smallest id; all columns stay, whatever their names."""
+    key = free_name("kept_key", docs.columns)
     groups = near_duplicates(docs, shingle_words, distance)
-    first = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("kept_key")).select("kept_key")
-    kept = docs.withColumn("kept_key", F.xxhash64(F.col("doc_id").cast("bigint"), "text")).join(first, "kept_key")
-    return kept.dropDuplicates(["kept_key"]).select(*(kept[c] for c in docs.columns))
+    first = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias(key)).select(key)
+    kept = docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("bigint"), "text")).join(first, key)
+    return kept.dropDuplicates([key]).select(*(kept[c] for c in docs.columns))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

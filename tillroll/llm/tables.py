@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import read_table, run_dir, spread
 
-__all__ = ["cut", "held_out", "labelled_sample", "read_table", "run_dir", "spread"]
+__all__ = ["cut", "free_name", "held_out", "labelled_sample", "read_table", "run_dir", "spread"]
 
 
 def cut(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -22,6 +22,14 @@ def cut(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, or a longer one where ``columns`` has it in whatever case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to the held-out fold: the CRC-32 of its id
     as text, modulo ``folds``, equals ``fold``. A null id is never held out."""

@@ -268,8 +268,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a ``toxicity`` column, 0 to 1, from the whole text alone.
+def toxicity(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
+    """``docs`` with its toxicity, 0 to 1, in a new ``column``, from the whole text alone.
 
     Null and empty texts have no evidence and score as a text without a term.
     Repeated rows and all columns stay; an existing column of that name is
@@ -280,7 +280,7 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(model.score)
 
-    return spread(docs).withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
+    return spread(docs).withColumn(column, score(F.coalesce("text", F.lit(""))))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
