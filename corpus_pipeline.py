@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import credentials, decontamination, packing, simhash, toxicity
-from tillroll.llm.tables import cut, read_table, run_dir
+from tillroll.llm.tables import cut, free_name, read_table, run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half, learnt from the stored labels."""
     model = toxicity.fit(docs, read_table(spark, base_dir, "labels"))
-    return toxicity.toxicity(docs, model).filter("toxicity < 0.5").select(docs.columns)
+    score = free_name("toxicity", docs.columns)
+    return toxicity.toxicity(docs, model, score).filter(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
