@@ -2,7 +2,11 @@
 
 import os
 
-from tillroll.plans import cleaning, quality, reporting
+from rows import landed, landed_df, valid_rows
+from tillroll.operators import deliveries, quality as checks, reports
+from tillroll.operators.clean import clean
+from tillroll.operators.dedup import record_digest
+from tillroll.plans import cleaning, merges, quality, reporting
 
 
 def plan_text(df):
@@ -45,3 +49,22 @@ def test_cleaning_is_one_narrow_stage(spark, data_dir):
     plan = cleaning.clean_checked(spark, base)._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) <= 1 and all("RoundRobinPartitioning" in line for line in exchanges)
+
+
+CATALOGUE = "product_id string, product_name string, category string, price decimal(10,2), updated_at timestamp_ntz"
+
+
+def sales(spark):
+    return landed_df(spark, landed(valid_rows()))
+
+
+def test_digest_tells_nulls_from_texts(spark):
+    made_up = [("T1", None, None, 1, "", "N"), ("T1", "", None, 1, None, "N"), ("T1", None, (None, None, None, None), 1, "", "N"), ("T1", None, None, 1, "", "N")]
+    schema = "transaction_id string, customer_id string, product struct<id: string, name: string, category: string, price: string>, quantity int, date string, region string"
+    digests = [bytes(r[0]) for r in spark.createDataFrame(made_up, schema).select(record_digest()).collect()]
+    assert len(set(digests)) == 3 and digests[0] == digests[3] and len(digests[0]) == 32
+
+
+def test_duplicate_ids_group_without_texts(spark):
+    keys = [line for line in plan_text(checks.list_duplicate_ids(sales(spark))).splitlines() if "Aggregate(keys=" in line]
+    assert keys and not any("product#" in line for line in keys)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import date_pattern, has_time_part, standardize_date
 from tillroll.functions.dates import first_pass_date, repaired_text, slash_readings
-from tillroll.schemas import QUALITY_ISSUES, RECORD_FIELDS, Thresholds
+from tillroll.operators.dedup import record_digest
+from tillroll.schemas import QUALITY_ISSUES, Thresholds
 
 # Row-level checks (all but duplicate ids), by issue name.
 ROW_ISSUES = [i for i in QUALITY_ISSUES if i != "duplicate_transactions"]
@@ -129,9 +130,9 @@ def list_duplicate_ids(raw: DataFrame) -> DataFrame:
     """Transaction ids on two or more rows, with rows and distinct records.
 
     Two-level aggregation: first per (id, record), which collapses replays
-    map-side, then per id.
+    map-side, then per id. Tasks hold the digests of records, not their texts.
     """
-    per_record = raw.groupBy(*RECORD_FIELDS).agg(F.count(F.lit(1)).alias("rows"))
+    per_record = raw.groupBy("transaction_id", record_digest().alias("record")).agg(F.count(F.lit(1)).alias("rows"))
     return (
         per_record.groupBy("transaction_id")
         .agg(F.sum("rows").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_records"))
