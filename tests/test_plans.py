@@ -68,3 +68,9 @@ def test_digest_tells_nulls_from_texts(spark):
 def test_duplicate_ids_group_without_texts(spark):
     keys = [line for line in plan_text(checks.list_duplicate_ids(sales(spark))).splitlines() if "Aggregate(keys=" in line]
     assert keys and not any("product#" in line for line in keys)
+
+
+
+
+def test_product_merge_combines_equal_sightings_first(spark):
+    assert "HashAggregate" in plan_text(merges.merged_products(sales(spark), spark.createDataFrame([], CATALOGUE)))
