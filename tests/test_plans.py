@@ -74,3 +74,7 @@ def test_duplicate_ids_group_without_texts(spark):
 
 def test_product_merge_combines_equal_sightings_first(spark):
     assert "HashAggregate" in plan_text(merges.merged_products(sales(spark), spark.createDataFrame([], CATALOGUE)))
+
+
+def test_cube_does_not_multiply_rows_in_a_task(spark):
+    assert "Expand" not in plan_text(reports.sales_cube(clean(sales(spark)), spark.createDataFrame([], CATALOGUE)))

@@ -8,6 +8,9 @@ chooses how.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,8 +134,9 @@ def sales_cube(cleaned: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, units, rows and distinct customers by region, category and month,
     with every subtotal; ``by_*`` tell which of the three a row is for.
 
-    Rows are first summed per combination and customer: only those sums, not the
-    sales, are multiplied by the eight groupings.
+    Rows are first summed per combination and customer, and the eight groupings
+    read those sums. Each grouping has tasks of its own, so that none has to hold
+    the customers of all eight.
     """
     categories = products.select("product_id", F.col("category").alias("listed"))
     sales = cleaned.join(categories, "product_id", "left").select(
@@ -145,14 +149,19 @@ def sales_cube(cleaned: DataFrame, products: DataFrame) -> DataFrame:
     )
     levels = ["region", "category", "month"]
     sums = sales.groupBy(*levels, "customer").agg(F.sum("t").alias("t"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n"))
-    cube = sums.cube(*levels).agg(
-        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels],
-        _sum_total(F.col("t"), "total_sales"),
-        F.sum("units").alias("units"),
-        F.sum("n").alias("n_sales"),
-        F.count_distinct("customer").alias("n_customers"),
-    )
-    return cube.select(*[f"by_{c}" for c in levels], *levels, "total_sales", "units", "n_sales", "n_customers")
+
+    def grouped(by: tuple[str, ...]) -> DataFrame:
+        # A constant groups all rows, and no rows into no group.
+        totals = sums.groupBy(*by, F.lit(0).alias("all")).agg(
+            _sum_total(F.col("t"), "total_sales"),
+            F.sum("units").alias("units"),
+            F.sum("n").alias("n_sales"),
+            F.count_distinct("customer").alias("n_customers"),
+        )
+        names = [F.col(c) if c in by else F.lit(None).cast("string").alias(c) for c in levels]
+        return totals.select(*[F.lit(c in by).alias(f"by_{c}") for c in levels], *names, "total_sales", "units", "n_sales", "n_customers")
+
+    return reduce(DataFrame.unionByName, [grouped(by) for n in range(len(levels), -1, -1) for by in combinations(levels, n)])
 
 
 def enrich_fact_with_products(cleaned: DataFrame, products: DataFrame) -> DataFrame:
