@@ -70,6 +70,9 @@ def test_duplicate_ids_group_without_texts(spark):
     assert keys and not any("product#" in line for line in keys)
 
 
+def test_reconciliation_compares_digests(spark):
+    assert "sha2(" in plan_text(deliveries.reconcile_load(sales(spark)))
+
 
 
 def test_product_merge_combines_equal_sightings_first(spark):

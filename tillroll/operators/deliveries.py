@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import to_cents
 from tillroll.operators.clean import clean, storable
-from tillroll.operators.dedup import epoch_micros, latest_record_per_transaction
+from tillroll.operators.dedup import epoch_micros, latest_record_per_transaction, record_digest
 from tillroll.schemas import CHECKED, RECORD_FIELDS, SUM_TOTAL
 
 # Days from the sale to the arrival from which a row is late.
@@ -83,8 +83,7 @@ def reconcile_load(raw: DataFrame) -> DataFrame:
     all rows of the id are tied. Equal rows are counted before ids are compared, so
     an id on very many rows is short when its versions meet.
     """
-    record = F.struct(*RECORD_FIELDS)
-    cleaned = clean(raw.withColumn("_record", record), CHECKED, keep=("src_file", "ingested_at", "_record"))
+    cleaned = clean(raw.withColumn("_record", record_digest()), CHECKED, keep=("src_file", "ingested_at", "_record"))
     rejected = F.when(F.col("transaction_id").isNull(), "null_key").when(~storable(cleaned), "type_violation")
     at = epoch_micros(F.col("ingested_at"), raw.schema["ingested_at"].dataType)
     rows = cleaned.select("src_file", "transaction_id", rejected.alias("rejected"), at.alias("at"), F.col("_record").alias("record"), to_cents(F.col("total_value")).alias("total"))
