@@ -74,6 +74,11 @@ def test_reconciliation_compares_digests(spark):
     assert "sha2(" in plan_text(deliveries.reconcile_load(sales(spark)))
 
 
+def test_merge_compares_digests(spark, monkeypatch):
+    monkeypatch.setattr(merges, "materialize", lambda df: df)
+    stored = spark.createDataFrame([], "transaction_id string, loaded_at timestamp_ntz")
+    assert "sha2(" in plan_text(merges.fact_winners(sales(spark), stored.schema))
+
 
 def test_product_merge_combines_equal_sightings_first(spark):
     assert "HashAggregate" in plan_text(merges.merged_products(sales(spark), spark.createDataFrame([], CATALOGUE)))
