@@ -58,6 +58,19 @@ def test_partly_written_file_is_redone_without_duplicates(spark, scratch):
     assert out["inbound/f0.json"] == 6 and sum(out.values()) == raw.count()
 
 
+def test_many_commits_share_a_pass_over_the_input(spark, scratch):
+    """Each file has its commit, but the input is read only a few times; several
+    commits that a stopped run wrote without recording them are written anew."""
+    raw = raw_files(spark, n_files=12)
+    target, ledger = os.path.join(scratch, "t"), os.path.join(scratch, "t.ledger")
+    resume_stopped_load(raw, target, os.path.join(scratch, "lost.ledger"), files_per_commit=1, max_commits=3)
+    out = resume_stopped_load(raw, target, ledger, files_per_commit=1).collect()
+    assert len(out) == 12 and sum(r["n_rows"] for r in out) == raw.count()
+    recorded = spark.read.parquet(ledger)
+    assert recorded.select("src_file").distinct().count() == recorded.count() == 12
+    assert recorded.select("commit").distinct().count() > recorded.select("committed_at").distinct().count()
+
+
 def drop_file(df, folder, name):
     """Write ``df`` as one Parquet file ``name`` directly inside ``folder``,
     the way an inbound file lands."""

@@ -5,8 +5,8 @@ started again:
 
 * ``resume_stopped_load`` writes each commit's inbound files to a numbered
   folder of the target and then records the files in a ledger. A restart skips
-  recorded files and writes an unrecorded commit's folder anew, so redoing a
-  partly written file never duplicates rows.
+  recorded files and first empties the folders of unrecorded commits, so redoing
+  a partly written file never duplicates rows.
 * ``ingest_landing_json`` is a Structured Streaming query. Its checkpoint
   records which source offsets each micro-batch covered, and the batch writes
   go to ``batch_id=<n>`` folders that a replay of the same batch overwrites.
@@ -23,12 +23,16 @@ from pyspark.sql import types as T
 from tillroll.operators.clean import clean, storable
 from tillroll.operators.star import fact_transactions
 from tillroll.plans.inputs import SQL_TYPE_VIOLATIONS, checked_sales_sql, raw_sales
+from tillroll.plans.loads import staged
 from tillroll.plans.records import READ_SALES_JSON_SQL
 from tillroll.schemas import CHECKED, RECORD_FIELDS
 from tillroll.sources import json_records
 from tillroll.sources.tables import path_exists, run_dir, shared_dir, spread
+from tillroll.sources.versions import value_folders
 
 FILE_COLUMN = "src_file"
+# How often a file-by-file load reads its input at most.
+PASSES = 10
 
 
 def _same_file() -> Column:
@@ -48,55 +52,60 @@ def resume_stopped_load(
     Rows that do not fit the stored types are left out; repeated rows load as
     often as they occur; there is no key check. Files already in ``ledger``
     are skipped. Pending files are written in commits of about
-    ``files_per_commit`` files (all at once when None), each recorded in the
-    ledger once its rows are written.
+    ``files_per_commit`` files (all at once when None), which are recorded in the
+    ledger once their rows are written. A load of many commits writes several of
+    them together, so that ``raw`` is read :data:`PASSES` times at most; a stop
+    loses the work of one pass.
     ``max_commits`` stops after that many commits, as a stopped run would.
     Returns the rows per file now in the target.
     """
     spark = raw.sparkSession
-    cleaned = clean(raw, CHECKED, keep=(FILE_COLUMN,))
-    rows = fact_transactions(cleaned.where(storable(cleaned)), keep=(FILE_COLUMN,))
     pending = raw.select(FILE_COLUMN).distinct()
-    done = spark.read.parquet(ledger) if path_exists(spark, ledger) else None
     number = 1
-    pending = raw.select(FILE_COLUMN).distinct()
-    if done is not None:
+    if path_exists(spark, ledger):
+        done = spark.read.parquet(ledger)
         number += done.agg(F.max("commit")).first()[0]
         pending = pending.join(done.select(F.col(FILE_COLUMN).alias("_file")), _same_file(), "left_anti")
-    ranges = _file_ranges(pending, files_per_commit)
-    for commit, in_chunk in enumerate(ranges[:max_commits], start=number):
-        chunk = pending.where(in_chunk)
-        part = rows.where(in_chunk)
-        if done is not None:
-            part = part.join(chunk.withColumnRenamed(FILE_COLUMN, "_file"), _same_file(), "left_semi")
-        part.write.mode("overwrite").parquet(os.path.join(target, f"commit={commit}"))
-        committed = chunk.select(FILE_COLUMN, F.lit(commit).alias("commit"), F.localtimestamp().alias("committed_at"))
-        committed.write.mode("append").parquet(ledger)
+    files = _numbered_files(staged(pending), files_per_commit, number)
+    name = F.col(FILE_COLUMN)
+    commits = files.groupBy("commit").agg(F.min(name).alias("first"), F.max(name).alias("last")).orderBy("commit").collect()[:max_commits]
+    if not commits:
+        return loaded_files(spark, target)
+
+    # Commits that a stopped run wrote but did not record are emptied. In a new
+    # target, the empty file keeps the columns even if no row can be stored.
+    found = value_folders(spark, target, "commit", [os.path.basename(target.rstrip("/"))])
+    for part in [p for p in found if int(p.partition("=")[2]) >= number] or ([] if found else [f"commit={number}"]):
+        _file_rows(raw.limit(0)).write.mode("overwrite").parquet(os.path.join(target, part))
+
+    at_once = -(-len(commits) // PASSES)
+    for start in range(0, len(commits), at_once):
+        group = commits[start : start + at_once]
+        chunk = files.where(F.col("commit").between(group[0]["commit"], group[-1]["commit"]))
+        names = [c[end] for c in group for end in ("first", "last") if c[end] is not None]
+        # The range reaches the Parquet scan, which skips the row groups of other files.
+        near = name.isNull() | name.between(min(names, default=None), max(names, default=None))
+        part = raw.where(near).join(chunk.withColumnRenamed(FILE_COLUMN, "_file"), _same_file())
+        _file_rows(part, "commit").hint("rebalance", "commit").write.mode("append").partitionBy("commit").parquet(target)
+        chunk.withColumn("committed_at", F.localtimestamp()).write.mode("append").parquet(ledger)
     return loaded_files(spark, target)
 
 
-def _file_ranges(pending: DataFrame, files_per_commit: int | None) -> list[Column]:
-    """Conditions on the file column, one per commit, that split the pending
-    files into contiguous name ranges of about ``files_per_commit`` files.
+def _file_rows(raw: DataFrame, *keep: str) -> DataFrame:
+    """The checked-clean fact rows that can be stored, with their file."""
+    cleaned = clean(raw, CHECKED, keep=(FILE_COLUMN, *keep))
+    return fact_transactions(cleaned.where(storable(cleaned)), keep=(FILE_COLUMN, *keep))
+
+
+def _numbered_files(pending: DataFrame, files_per_commit: int | None, number: int) -> DataFrame:
+    """The pending files with the ``commit`` each belongs to, from ``number`` on.
 
-    Spark's range partitioning finds the boundaries, so only one name per
-    commit reaches the driver. A range condition reaches the Parquet scan, and
-    when inbound files are stored in arrival order its min/max statistics let
-    each commit skip the row groups of other files.
+    A commit is a contiguous range of names with about ``files_per_commit`` files;
+    Spark's range partitioning finds the ranges.
     """
-    n_pending = pending.count()
-    if not n_pending:
-        return []
-    if not files_per_commit or n_pending <= files_per_commit:
-        return [F.lit(True)]
-    f = F.col(FILE_COLUMN)
-    dealt = pending.where(f.isNotNull()).repartitionByRange(-(-n_pending // files_per_commit), f)
-    firsts = dealt.select(f, F.spark_partition_id().alias("part")).groupBy("part").agg(F.min(f).alias("first"))
-    bounds = sorted(r["first"] for r in firsts.collect())[1:]
-    if not bounds:
-        return [F.lit(True)]
-    inner = [(f >= lo) & (f < hi) for lo, hi in zip(bounds[:-1], bounds[1:])]
-    return [f.isNull() | (f < bounds[0]), *inner, f >= bounds[-1]]
+    n_commits = -(-pending.count() // files_per_commit) if files_per_commit else 1
+    dealt = pending.repartitionByRange(max(1, n_commits), FILE_COLUMN)
+    return staged(dealt.select(FILE_COLUMN, (F.spark_partition_id() + number).alias("commit")).repartition(FILE_COLUMN))
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
