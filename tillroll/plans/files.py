@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import coerce_price
@@ -82,6 +82,11 @@ def import_json_array_files(spark: SparkSession, folder: str, target: str) -> Da
     records = json_records.array_records(files)
     if records.isEmpty():
         raise EmptyInput(f"no sale record in the files under {folder}")
-    contents = {"records": records, "unreadable_files": files.where("array is null").select("src_file")}
-    publish(spark, target, {name: write_version(df, os.path.join(target, name)) for name, df in contents.items()})
+    # Unreadable files are counted on the way, and read again only if there are any.
+    seen = Observation()
+    counted = files.observe(seen, F.count_if(F.col("array").isNull()).alias("unreadable"))
+    changed = {"records": write_version(json_records.array_records(counted), os.path.join(target, "records"))}
+    names = files.where("array is null").select("src_file") if seen.get["unreadable"] else spark.createDataFrame([], "src_file string")
+    changed["unreadable_files"] = write_version(names, os.path.join(target, "unreadable_files"))
+    publish(spark, target, changed)
     return read_stored(spark, os.path.join(target, "records"))

@@ -25,40 +25,35 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _string_at(v: Column, path: str) -> Column:
-    """The value at ``path`` if it is a JSON string, else null."""
-    node = F.variant_get(v, path, "variant")
+def _string(node: Column) -> Column:
+    """The text of a JSON string; null for anything else."""
     return F.when(_kind(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
 _NUMBER_KINDS = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 
-def _scalar_text(v: Column, path: str) -> Column:
+def _scalar_text(node: Column) -> Column:
     """A JSON string as is, or a JSON number as the text of its value; null
     for anything else."""
-    node = F.variant_get(v, path, "variant")
     kind = _kind(node)
     return F.when((kind == "STRING") | kind.rlike(_NUMBER_KINDS), F.variant_get(node, "$", "string"))
 
 
-def _quantity(v: Column) -> Column:
-    text = F.try_variant_get(v, "$.quantity", "string")
-    number = F.trim(text).try_cast("decimal(38,27)")
+def _quantity(node: Column) -> Column:
+    number = F.trim(F.try_variant_get(node, "$", "string")).try_cast("decimal(38,27)")
     return F.when(number == F.floor(number), number.try_cast("int"))
 
 
-def _product(v: Column) -> Column:
-    node = F.variant_get(v, "$.product", "variant")
-    return F.when(
-        _kind(node).startswith("OBJECT"),
-        F.struct(
-            _string_at(node, "$.id").alias("id"),
-            _string_at(node, "$.name").alias("name"),
-            _string_at(node, "$.category").alias("category"),
-            _scalar_text(node, "$.price").alias("price"),
-        ),
-    )
+def _members(v: Column, names: list[str]) -> Column:
+    """The JSON values under ``names`` of an object, found in one pass; null for anything else."""
+    return F.try_variant_get(v, "$", f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+
+
+def _product(node: Column) -> Column:
+    found = _members(node, ["id", "name", "category", "price"])
+    texts = [_string(found[name]).alias(name) for name in ("id", "name", "category")]
+    return F.when(found.isNotNull(), F.struct(*texts, _scalar_text(found["price"]).alias("price")))
 
 
 def parse_line(body: Column) -> Column:
@@ -94,9 +89,10 @@ def _is_object(v: Column) -> Column:
 
 def records_from_variant(v: Column) -> list[Column]:
     """The six record fields of a parsed JSON object, in record order."""
-    fields = {name: _string_at(v, f"$.{name}") for name in _TEXT_FIELDS}
-    fields["product"] = _product(v)
-    fields["quantity"] = _quantity(v)
+    found = _members(v, RECORD_FIELDS)
+    fields = {name: _string(found[name]) for name in _TEXT_FIELDS}
+    fields["product"] = _product(found["product"])
+    fields["quantity"] = _quantity(found["quantity"])
     return [fields[name].cast(RAW_RECORD[name].dataType).alias(name) for name in RECORD_FIELDS]
 
 
