@@ -91,6 +91,19 @@ def body(tid):
     return '{"transaction_id": "%s", "customer_id": "C1", "product": {"id": "P1", "price": 1.5}, "quantity": 1, "date": "2024-01-01", "region": "N"}' % tid
 
 
+def test_feed_ingest_stores_the_keys_of_a_bucket_together(spark, scratch):
+    # Inbound lines made up for the test, all of one file; every task gets some of them.
+    landing, raw = os.path.join(scratch, "landing"), os.path.join(scratch, "raw")
+    landing_file(spark, landing, "part1", [("a.jsonl", n, body(f"T{n}")) for n in range(100)], 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert ingest_landing_json(spark, landing, raw, os.path.join(scratch, "quarantine"), os.path.join(scratch, "ckpt")).count() == 100
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    keys = [name for _, _, names in os.walk(f"{raw}.line_keys") for name in names if name.endswith(".parquet")]
+    assert len(keys) == 1
+
+
 def test_feed_ingest_restarts_without_duplicates(spark, scratch):
     landing = os.path.join(scratch, "landing")
     raw, quarantine, ckpt = (os.path.join(scratch, x) for x in ("raw", "quarantine", "ckpt"))

@@ -137,8 +137,8 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
-LINE_KEY = ["file_name", "line_no", "body"]
-# How loaded lines are remembered: the text only as its SHA-256.
+# What tells a line from others, and how loaded lines are remembered: the text only
+# as its SHA-256.
 STORED_KEY = ["file_name", "line_no", "body_sha256"]
 
 
@@ -148,36 +148,36 @@ def _ingest_batch(raw_path: str, quarantine_path: str, keys_path: str):
     def step(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         part = f"batch_id={batch_id}"
-        quarantined = json_records.quarantine_malformed_json(
-            lines, keep=("msg_offset", "file_name", "line_no")
+        # Each line is parsed once, by all tasks of the cluster however few files arrived.
+        json_records.allow_repeated_names(spark)
+        parsed = spread(lines).withColumn("_v", json_records.parse_line(F.col("body")))
+        read = parsed.select(
+            "msg_offset", "file_name", "line_no", "body", F.sha2("body", 256).alias("body_sha256"), "arrived_at",
+            json_records.line_reason(F.col("body"), F.col("_v")).alias("reason"), *json_records.records_from_variant(F.col("_v")),
         )
+        read = read.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))).checkpoint(eager=True)
+        quarantined = read.where(F.col("reason").isNotNull()).select("msg_offset", "file_name", "line_no", "body", "reason")
         quarantined.write.mode("overwrite").parquet(os.path.join(quarantine_path, part))
 
-        parsed = lines.withColumn("_v", json_records.parse_line(F.col("body")))
-        accepted = parsed.where(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
-        firsts = accepted.groupBy(*LINE_KEY).agg(F.min(F.struct("msg_offset", "arrived_at")).alias("_first"))
+        first = F.min(F.struct("msg_offset", "arrived_at", *RECORD_FIELDS)).alias("first")
+        firsts = read.where(F.col("reason").isNull()).groupBy(*STORED_KEY).agg(first)
         # Only lines of files in this batch can be second deliveries. The
         # loaded keys are stored by file bucket and sorted by file name, so
         # little more than the keys of this batch's files is read.
-        files = lines.agg(F.min("file_name"), F.max("file_name"), F.collect_set(_file_bucket())).first()
-        firsts = firsts.withColumn("body_sha256", F.sha2("body", 256))
+        files = read.agg(F.min("file_name"), F.max("file_name"), F.collect_set(_file_bucket())).first()
         earlier = _earlier_keys(spark, keys_path, batch_id, *files)
         if earlier is not None:
             firsts = firsts.join(earlier, STORED_KEY, "left_anti")
-        firsts = firsts.select(
-            F.col("_first.msg_offset").alias("msg_offset"),
-            *LINE_KEY,
-            "body_sha256",
-            F.col("_first.arrived_at").alias("arrived_at"),
-        ).checkpoint(eager=True)
-        records = json_records.read_sales_json(firsts, keep_before=("msg_offset",), keep_after=("file_name", "arrived_at"))
-        records.select(
-            "msg_offset",
-            *RECORD_FIELDS,
+        firsts = firsts.checkpoint(eager=True)
+        firsts.select(
+            "first.msg_offset",
+            *[f"first.{name}" for name in RECORD_FIELDS],
             F.col("file_name").alias("src_file"),
-            F.col("arrived_at").alias("ingested_at"),
+            F.col("first.arrived_at").alias("ingested_at"),
         ).write.mode("overwrite").parquet(os.path.join(raw_path, part))
-        keys = firsts.select(*STORED_KEY, _file_bucket().alias("file_bucket")).sortWithinPartitions("file_bucket", "file_name")
+        # Rebalanced, a bucket gets few files, not one from each task.
+        keys = firsts.select(*STORED_KEY, _file_bucket().alias("file_bucket")).hint("rebalance", "file_bucket")
+        keys = keys.sortWithinPartitions("file_bucket", "file_name")
         keys.write.mode("overwrite").partitionBy("file_bucket").parquet(os.path.join(keys_path, part))
 
     return step
