@@ -5,7 +5,7 @@ import os
 from rows import landed, landed_df, valid_rows
 from tillroll.operators import deliveries, quality as checks, reports
 from tillroll.operators.clean import clean
-from tillroll.operators.dedup import record_digest
+from tillroll.operators.dedup import drop_exact_duplicates, record_digest
 from tillroll.plans import cleaning, merges, quality, reporting
 
 
@@ -86,3 +86,8 @@ def test_product_merge_combines_equal_sightings_first(spark):
 
 def test_cube_does_not_multiply_rows_in_a_task(spark):
     assert "Expand" not in plan_text(reports.sales_cube(clean(sales(spark)), spark.createDataFrame([], CATALOGUE)))
+
+
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    below = plan_text(drop_exact_duplicates(sales(spark))).rpartition("Aggregate")[2]
+    assert "REBALANCE_PARTITIONS_BY_COL" in below
