@@ -3,7 +3,7 @@
 import os
 
 from rows import landed, landed_df, valid_rows
-from tillroll.operators import deliveries, quality as checks, reports
+from tillroll.operators import deliveries, history, quality as checks, reports
 from tillroll.operators.clean import clean
 from tillroll.operators.dedup import drop_exact_duplicates, record_digest
 from tillroll.plans import cleaning, merges, quality, reporting
@@ -89,5 +89,20 @@ def test_cube_does_not_multiply_rows_in_a_task(spark):
 
 
 def test_rows_are_dealt_out_before_they_are_sorted(spark):
-    below = plan_text(drop_exact_duplicates(sales(spark))).rpartition("Aggregate")[2]
-    assert "REBALANCE_PARTITIONS_BY_COL" in below
+    catalogue = spark.createDataFrame([], CATALOGUE)
+    for df in (drop_exact_duplicates(sales(spark)), history.product_sightings(sales(spark), catalogue)):
+        below = plan_text(df).rpartition("Aggregate")[2]
+        assert "REBALANCE_PARTITIONS_BY_COL" in below
+
+
+def test_stored_sightings_are_dealt_out_before_they_are_summed_up(spark):
+    stored = "product_id string, hour bigint, at timestamp_ntz, steady boolean, product_name string, category string, price decimal(10,2), n_sales bigint"
+    reads = []
+
+    def store(df):
+        reads.append(plan_text(df))
+        return spark.createDataFrame([], stored if len(reads) == 1 else df.schema)
+
+    history.product_history(spark.createDataFrame([], stored), store)
+    below = reads[1].rpartition("Aggregate")[2]
+    assert "REPARTITION_BY_COL" in below

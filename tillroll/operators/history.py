@@ -12,6 +12,7 @@ from tillroll.functions.numbers import price_to_cents, to_cents
 from tillroll.operators.clean import clean
 from tillroll.operators.dedup import epoch_micros
 from tillroll.schemas import CHECKED, RECORD_FIELDS, SUM_TOTAL
+from tillroll.sources.tables import dealt
 
 ATTRIBUTES = ["product_name", "category", "price"]
 HOUR = 3_600_000_000
@@ -29,7 +30,7 @@ def product_sightings(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     stored = catalog.select("product_id", F.col("updated_at").alias("at"), *ATTRIBUTES, F.lit(0).alias("n")).where(F.col("product_id").isNotNull())
     rows = sales.withColumn("price", price_to_cents(F.col("price"))).unionByName(stored.withColumn("price", price_to_cents(F.col("price"))))
     seen = F.struct(*ATTRIBUTES)
-    found = rows.groupBy("product_id", "at").agg(F.min(seen).alias("low"), F.max(seen).alias("high"), F.sum("n").alias("n_sales"))
+    found = dealt(rows, "product_id", "at").groupBy("product_id", "at").agg(F.min(seen).alias("low"), F.max(seen).alias("high"), F.sum("n").alias("n_sales"))
     hour = F.floor(epoch_micros(F.col("at"), rows.schema["at"].dataType) / HOUR)
     return found.select("product_id", hour.alias("hour"), "at", F.col("low").eqNullSafe(F.col("high")).alias("steady"), "low.*", "n_sales")
 
@@ -45,7 +46,9 @@ def product_history(sightings: DataFrame, store: Callable[[DataFrame], DataFrame
     One product can have a large share of all sales, so no window holds all of its
     instants: each hour is ordered by itself, and what an hour takes over from
     earlier and later ones comes from a summary with one row an hour. ``store``
-    writes rows that are read twice and reads them back.
+    writes rows that are read twice and reads them back. They are dealt out by hour
+    before they are summed up, so that no task has to sort all rows of a stored file,
+    and the summary and the join share that one shuffle.
     """
     keys = ["product_id", "hour"]
     hours = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +58,7 @@ def product_history(sightings: DataFrame, store: Callable[[DataFrame], DataFrame
     later = Window.partitionBy(*keys).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
 
     # The last known attributes before each instant; "steady" tells whether there are any.
-    sightings = store(sightings)
+    sightings = store(sightings).repartition(*keys)
     state = ["steady", *ATTRIBUTES]
     given = {c: F.when(F.col("steady"), F.col(c)) for c in state}
     ends = sightings.groupBy(*keys).agg(*[F.max_by(c, F.when(given[c].isNotNull(), F.col("at"))).alias(c) for c in state])
@@ -69,7 +72,7 @@ def product_history(sightings: DataFrame, store: Callable[[DataFrame], DataFrame
     for c in ATTRIBUTES:
         same = same & filled[c].eqNullSafe(F.col(f"{c}_before"))
     begins = F.col("steady").isNotNull() & ~same
-    marked = store(known.select(*keys, "at", "n_sales", F.when(begins, F.col("at")).alias("start"), F.when(begins, F.struct(*[filled[c].alias(c) for c in ATTRIBUTES])).alias("version")))
+    marked = store(known.select(*keys, "at", "n_sales", F.when(begins, F.col("at")).alias("start"), F.when(begins, F.struct(*[filled[c].alias(c) for c in ATTRIBUTES])).alias("version"))).repartition(*keys)
 
     # The version that each instant belongs to, and the start of the next one.
     starts = marked.groupBy(*keys).agg(F.min("start").alias("first"), F.max("start").alias("last"))
