@@ -22,6 +22,8 @@ CASES = [
     ("2023/7/2", dt.date(2023, 7, 2)),
     ("2023-07-22 08:15", dt.date(2023, 7, 22)),
     ("2023-02-30", None),
+    ("2023-02-30T10:00:00Z", None),
+    ("2023-07-22 8:15\n", dt.date(2023, 7, 22)),
     ("31/31/2023", None),
     ("not a date", None),
     ("", None),

@@ -88,6 +88,13 @@ def test_cube_does_not_multiply_rows_in_a_task(spark):
     assert "Expand" not in plan_text(reports.sales_cube(clean(sales(spark)), spark.createDataFrame([], CATALOGUE)))
 
 
+def test_merge_reads_dates_of_winners_only(spark, monkeypatch):
+    monkeypatch.setattr(merges, "materialize", lambda df: df)
+    stored = spark.createDataFrame([], "transaction_id string, loaded_at timestamp_ntz")
+    above, _, below = plan_text(merges.fact_winners(sales(spark), stored.schema)).partition("Aggregate")
+    assert "yyyy-M-d" in above and "yyyy-M-d" not in below
+
+
 def test_rows_are_dealt_out_before_they_are_sorted(spark):
     catalogue = spark.createDataFrame([], CATALOGUE)
     for df in (drop_exact_duplicates(sales(spark)), history.product_sightings(sales(spark), catalogue)):
