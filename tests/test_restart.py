@@ -170,6 +170,17 @@ def test_streams_count_each_row_once_across_restarts(spark, scratch):
     assert late == expected
 
 
+def test_quality_counts_keep_no_state_for_each_id(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    for number in range(2):  # every id comes again in the second delivery
+        stream_source(spark, src, number, landed(valid_rows(n=6, prefix="A", day=3), start=dt.datetime(2023, 3 + number, 1)))
+        jobs.stream_quality_counts(jobs.read_raw_stream(spark, src), out, ckpt)
+        found = {r["issue"]: r["n"] for r in jobs.quality_counts(spark, out).collect()}
+        assert found["duplicate_transactions"] == 12 * number
+    kept = [os.path.join(scratch, name) for name in os.listdir(scratch) if os.path.isdir(os.path.join(scratch, name, "state"))]
+    assert sum(spark.read.format("statestore").load(path).count() for path in kept) == 1
+
+
 def test_closed_months_are_emitted_once(spark, scratch):
     """A month closes when a later arrival shows that its time is over; what
     arrives afterwards does not change it, also after a restart."""

@@ -69,7 +69,7 @@ def _row_level_counts(cleaned: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _duplicate_rows(cleaned: DataFrame, keys: list[str]) -> DataFrame:
+def duplicate_rows(cleaned: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose transaction id (null as one value) repeats, per ``keys``.
 
     Only (keys, id, count) is shuffled, after map-side combining.
@@ -85,7 +85,7 @@ def quality_check_counts(cleaned: DataFrame) -> DataFrame:
     rows = _row_level_counts(cleaned, []).select(
         *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in ROW_ISSUES]
     )
-    dups = _duplicate_rows(cleaned, [])
+    dups = duplicate_rows(cleaned, [])
     counts = _stack_counts(
         rows.select(*[F.col(n) for n in ROW_ISSUES], F.lit(None).cast("bigint").alias("duplicate_transactions"))
     ).where(F.col("issue") != "duplicate_transactions")
@@ -107,7 +107,7 @@ def quality_summary(counts: DataFrame) -> DataFrame:
 def quality_counts_by_source_file(cleaned: DataFrame) -> DataFrame:
     """Check counts per inbound file; duplicates are counted within a file."""
     rows = _row_level_counts(cleaned, ["src_file"])
-    dups = _duplicate_rows(cleaned, ["src_file"])
+    dups = duplicate_rows(cleaned, ["src_file"])
     joined = rows.join(dups, "src_file", "left")
     return joined.select(
         "src_file",
